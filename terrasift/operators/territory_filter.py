@@ -1,0 +1,167 @@
+"""Territorial filtering of many files at once, each with its own role columns.
+
+A role map (`role -> header`) per file says which columns carry geography. For each
+row, exactly one predicate decides, picked from the roles by a fixed priority; a
+blank cell is false and never falls through to the next role. A code column is
+judged together with the nature voted over its whole file, so the per-file votes
+are aggregated first and joined back (a per-file table, broadcast after a size
+check); no file is ever gathered into one task.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from terrasift.functions.codes import company_siren, constituency_code, is_department, keep_class, with_code_class
+from terrasift.functions.geometry import geometry_any_vertex_in_box, parse_decimal
+from terrasift.operators.cells import (
+    cell, first_present, is_address_in, is_epci, is_member_name_postal, is_member_postal, is_member_town,
+    nature_votes, not_blank,
+)
+from terrasift.plans.joins import sized_join
+from terrasift.plans.select import distinct_rows
+from terrasift.territory import Territory
+
+# Priority used when harvesting and profiling accepted datasets.
+HARVEST_ORDER = ("code", "postal+town", "town", "postal", "department")
+# Priority of the general dispatcher (all roles).
+FULL_ORDER = ("code", "address", "company", "epci", "lat+lon", "constituency", "department",
+              "postal+town", "town", "postal")
+
+
+def _role(name: str) -> Column:
+    return F.try_element_at(F.col("roles"), F.lit(name))
+
+
+def _present(choice: str) -> Column:
+    if choice == "postal+town":
+        return _role("postal").isNotNull() & _role("town").isNotNull()
+    if choice == "lat+lon":
+        return _role("lat").isNotNull()
+    return _role(choice).isNotNull()
+
+
+def chosen_role(order=HARVEST_ORDER) -> Column:
+    """The role that decides for a row, from its `roles` map; null when none applies."""
+    expr = None
+    for choice in order:
+        expr = F.when(_present(choice), F.lit(choice)) if expr is None else expr.when(_present(choice), F.lit(choice))
+    return expr
+
+
+def _department_cell() -> Column:
+    dep_h = F.coalesce(_role("department"), first_present("dep", "departement"))
+    return F.when(dep_h.isNotNull(), cell(dep_h))
+
+
+def code_natures(rows: DataFrame, terr: Territory) -> DataFrame:
+    """Nature of the code column of every file whose roles have one (copies counted once)."""
+    coded = rows.filter(_role("code").isNotNull()).select("file_id", "row_no", cell(_role("code")).alias("_v"))
+    return nature_votes(distinct_rows(coded), F.col("_v"), terr).select("file_id", "nature")
+
+
+def _predicate(role: str, terr: Territory) -> Column:
+    if role == "code":
+        return keep_class(F.col("_class"), F.col("nature"))
+    if role == "address":
+        return is_address_in(cell(_role("address")), terr)
+    if role == "epci":
+        return is_epci(cell(_role("epci")), terr)
+    if role == "lat+lon":
+        lat_v = cell(_role("lat"))
+        point = terr.in_bbox(parse_decimal(lat_v), parse_decimal(cell(_role("lon"))))
+        return F.when(_role("lon").isNotNull(), point).otherwise(geometry_any_vertex_in_box(lat_v, terr))
+    if role == "constituency":
+        return F.coalesce(terr._in(constituency_code(cell(_role("constituency"))), terr.constituencies), F.lit(False))
+    if role == "department":
+        return F.coalesce(is_department(cell(_role("department")), terr), F.lit(False))
+    if role == "postal+town":
+        return is_member_name_postal(cell(_role("town")), cell(_role("postal")), terr)
+    if role == "town":
+        return is_member_town(cell(_role("town")), terr)
+    if role == "postal":
+        return is_member_postal(cell(_role("postal")), terr)
+    raise ValueError(role)
+
+
+def kept_rows(rows: DataFrame, terr: Territory, order=HARVEST_ORDER, registry: DataFrame | None = None,
+              natures: DataFrame | None = None) -> DataFrame:
+    """Rows (with a `roles` map column) that lie in the territory, tagged with the deciding role.
+
+    Copies are not removed here. `registry` (column `siren`) is needed only when
+    `order` holds the company role.
+    """
+    if natures is None:
+        natures = code_natures(rows, terr)
+    rows = rows.withColumn("_role", chosen_role(order)).filter(F.col("_role").isNotNull())
+    passthrough = [c for c in rows.columns if c not in ("_role",)]
+
+    coded = rows.filter((F.col("_role") == "code") & not_blank(cell(_role("code"))))
+    town = F.when(_role("town").isNotNull(), cell(_role("town")))
+    coded = with_code_class(coded, cell(_role("code")), terr, town, _department_cell(), out="_class")
+    coded = sized_join(coded, natures, "file_id", "left")
+    parts = [coded.filter(_predicate("code", terr)).select(*passthrough, "_role")]
+
+    others = [r for r in order if r not in ("code", "company")]
+    if others:
+        rest = rows.filter(F.col("_role").isin(others))
+        pred = None
+        for r in others:
+            p = (F.col("_role") == r) & _predicate(r, terr)
+            pred = p if pred is None else pred | p
+        parts.append(rest.filter(pred).select(*passthrough, "_role"))
+
+    if "company" in order:
+        if registry is None:
+            raise ValueError("the company role needs a registry")
+        comp = rows.filter(F.col("_role") == "company").withColumn("_siren", company_siren(cell(_role("company"))))
+        comp = comp.filter(F.col("_siren").isNotNull()).join(
+            registry.select(F.col("siren").alias("_siren")).distinct(), "_siren", "left_semi")
+        parts.append(comp.select(*passthrough, "_role"))
+
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.withColumnRenamed("_role", "role")
+
+
+def accepted_roles(triage_log: DataFrame) -> DataFrame:
+    """Roles of each dataset: the roles map of its latest accept decision (ts, then event_id)."""
+    from terrasift.plans.select import first_per_key
+
+    acc = triage_log.filter(F.lower(F.trim(F.col("decision"))) == "accept")
+    acc = first_per_key(acc, ["dataset_id"], [F.col("ts").desc(), F.col("event_id").desc()])
+    return acc.select("dataset_id", F.coalesce(F.col("roles"), F.create_map().cast("map<string,string>")).alias("roles"))
+
+
+def is_archive_junk(member: Column) -> Column:
+    return F.coalesce(member.contains("__MACOSX"), F.lit(False))
+
+
+def harvest_files(landed_files: DataFrame, roles: DataFrame) -> DataFrame:
+    """Files to harvest: every landed file of a dataset with accepted roles, archive junk skipped."""
+    files = landed_files.filter(~is_archive_junk(F.col("member"))).select("file_id", "dataset_id", "resource_id")
+    return files.join(roles, "dataset_id")
+
+
+def file_rows(cells: DataFrame, files: DataFrame) -> DataFrame:
+    """Cells rows of the given files, carrying each file's dataset, resource and roles."""
+    return sized_join(cells, files, "file_id")
+
+
+def harvest_rows(cells: DataFrame, landed_files: DataFrame, triage_log: DataFrame, terr: Territory) -> DataFrame:
+    """Every landed row of an accepted dataset that lies in the territory, copies once."""
+    rows = file_rows(cells, harvest_files(landed_files, accepted_roles(triage_log)))
+    kept = kept_rows(rows, terr, HARVEST_ORDER)
+    return distinct_rows(kept.select("dataset_id", "resource_id", "file_id", "row_no", "record"))
+
+
+def coverage(rows: DataFrame, terr: Territory, order=HARVEST_ORDER, registry: DataFrame | None = None) -> DataFrame:
+    """Per file: distinct rows, rows kept, and the code nature (null without a code role)."""
+    natures = code_natures(rows, terr)
+    totals = distinct_rows(rows.select("file_id", "row_no")).groupBy("file_id").agg(F.count("*").alias("total"))
+    kept = kept_rows(rows, terr, order, registry, natures)
+    matched = distinct_rows(kept.select("file_id", "row_no")).groupBy("file_id").agg(F.count("*").alias("matched"))
+    out = totals.join(matched, "file_id", "left").join(natures, "file_id", "left")
+    return out.select("file_id", "total", F.coalesce("matched", F.lit(0)).alias("matched"), "nature")
