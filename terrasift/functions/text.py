@@ -9,8 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # White space as str.strip() sees it: Unicode white space plus the ASCII separators.
-_WS = r"[\s\x1c-\x1f]"
-_TRIM_RE = rf"(?U)^{_WS}+|{_WS}+$"
+WS = r"[\t\n\x{0b}\f\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_TRIM_RE = rf"^{WS}+|{WS}+$"
 
 
 @lru_cache(maxsize=1)
@@ -57,7 +57,7 @@ def name_norm(c: Column) -> Column:
 
 def town_norm(c: Column) -> Column:
     """`name_norm` without a trailing `cedex` word and its optional office number."""
-    return F.regexp_replace(name_norm(c), r"(?U)\s+cedex(\s+\d+)?$", "")
+    return F.regexp_replace(name_norm(c), rf"{WS}+cedex({WS}*[0-9]+)?$", "")
 
 
 def fold_ascii(c: Column) -> Column:

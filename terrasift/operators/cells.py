@@ -8,6 +8,8 @@ so the de-duplicating shuffle only carries the rows that are kept.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -134,16 +136,15 @@ def address_key() -> Column:
 
 
 def is_address_in(v: Column, terr: Territory, whole_words: bool = False) -> Column:
-    """A member postal code as a whole 5-digit word, or a member name inside the text."""
-    codes = F.regexp_extract_all(F.coalesce(v, F.lit("")), F.lit(r"(?<![0-9])([0-9]{5})(?![0-9])"), 1)
-    by_code = F.exists(codes, lambda c: terr.is_member_postal(c))
+    """A member postal code as a whole 5-digit run, or a member name inside the normalised text."""
+    runs = F.split(F.coalesce(v, F.lit("")), r"[^0-9]+")
+    by_code = F.exists(runs, lambda r: (F.length(r) == 5) & terr.is_member_postal(r))
     norm = name_norm(F.coalesce(v, F.lit("")))
     names = sorted(n for n in terr.member_names if n)
     if not names:
         by_name = F.lit(False)
     elif whole_words:
-        import re as _re
-        alt = "|".join(_re.escape(n) for n in names)
+        alt = "|".join(re.escape(n) for n in names)
         by_name = norm.rlike(rf"(?<!\p{{L}})({alt})(?!\p{{L}})")
     else:
         by_name = F.exists(F.array(*[F.lit(n) for n in names]), lambda n: F.instr(norm, n) > 0)
@@ -281,10 +282,11 @@ def filter_dictionary_rows(cells: DataFrame, var_key: str = "COD_VAR", mod_key:
     return _keep(cells, pred)
 
 
-def search_rows(cells: DataFrame, file_id: int, text: str) -> DataFrame:
-    """Rows of one file where some cell contains the text, ignoring case (accents kept)."""
+def search_rows(cells: DataFrame, file_id: int | None, text: str) -> DataFrame:
+    """Rows (of one file, or of all files when `file_id` is None) where some cell contains
+    the text, ignoring case; accents are not folded and an empty text keeps every row."""
     q = text.lower()
-    rows = cells.filter(F.col("file_id") == file_id)
+    rows = cells if file_id is None else cells.filter(F.col("file_id") == file_id)
     if q:
         rows = rows.filter(F.exists(F.map_values(_rec()), lambda v: F.coalesce(F.instr(F.lower(v), q) > 0, F.lit(False))))
     return distinct_rows(rows.select("file_id", "row_no"))

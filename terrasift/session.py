@@ -3,28 +3,28 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 from pyspark.sql import SparkSession
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, setting a scratch one only when none is set.
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder named by `spark.checkpoint.dir`, registered with the context.
 
-    On a cluster `spark.checkpoint.dir` names a shared folder and is used as is.
+    Jobs that cut lineage write there. The setting must name storage that every
+    executor can reach (HDFS, object storage); it is never invented here.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        spark.sparkContext.setCheckpointDir(current)
-        return current
-    path = tempfile.mkdtemp(prefix="terrasift-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    if not current:
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+    spark.sparkContext.setCheckpointDir(current)
+    return current
 
 
-def local_session(app: str = "terrasift", cores: str = "*") -> SparkSession:
-    """A local session with the settings the jobs expect (UTC, AQE, no UI)."""
+def local_session(app: str = "terrasift", cores: str = "*", checkpoint: str | None = None) -> SparkSession:
+    """A local session with the settings the jobs expect (UTC, AQE, no UI).
+
+    `checkpoint` is used for `spark.checkpoint.dir` only when the session has none.
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -40,4 +40,6 @@ def local_session(app: str = "terrasift", cores: str = "*") -> SparkSession:
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    if checkpoint and not spark.conf.get("spark.checkpoint.dir", None):
+        spark.conf.set("spark.checkpoint.dir", checkpoint)
     return spark
