@@ -1,11 +1,12 @@
 """Territorial filtering of many files at once, each with its own role columns.
 
 A role map (`role -> header`) per file says which columns carry geography. For each
-row, exactly one predicate decides, picked from the roles by a fixed priority; a
+row exactly one predicate decides, picked from the roles by a fixed priority; a
 blank cell is false and never falls through to the next role. A code column is
 judged together with the nature voted over its whole file, so the per-file votes
-are aggregated first and joined back (a per-file table, broadcast after a size
-check); no file is ever gathered into one task.
+are aggregated first (partial aggregation, so a file holding a third of all rows
+costs one small record per map task) and joined back as a per-file table that is
+broadcast after a size check. No file is ever gathered into one task.
 """
 
 from __future__ import annotations
@@ -15,12 +16,13 @@ from pyspark.sql import functions as F
 
 from terrasift.functions.codes import company_siren, constituency_code, is_department, keep_class, with_code_class
 from terrasift.functions.geometry import geometry_any_vertex_in_box, parse_decimal
+from terrasift.functions.text import strip_ws
 from terrasift.operators.cells import (
     cell, first_present, is_address_in, is_epci, is_member_name_postal, is_member_postal, is_member_town,
     nature_votes, not_blank,
 )
 from terrasift.plans.joins import sized_join
-from terrasift.plans.select import distinct_rows
+from terrasift.plans.select import distinct_rows, first_per_key
 from terrasift.territory import Territory
 
 # Priority used when harvesting and profiling accepted datasets.
@@ -30,16 +32,17 @@ FULL_ORDER = ("code", "address", "company", "epci", "lat+lon", "constituency", "
               "postal+town", "town", "postal")
 
 
-def _role(name: str) -> Column:
+def role(name: str) -> Column:
+    """Header configured for a role in the row's `roles` map, else null."""
     return F.try_element_at(F.col("roles"), F.lit(name))
 
 
 def _present(choice: str) -> Column:
     if choice == "postal+town":
-        return _role("postal").isNotNull() & _role("town").isNotNull()
+        return role("postal").isNotNull() & role("town").isNotNull()
     if choice == "lat+lon":
-        return _role("lat").isNotNull()
-    return _role(choice).isNotNull()
+        return role("lat").isNotNull()
+    return role(choice).isNotNull()
 
 
 def chosen_role(order=HARVEST_ORDER) -> Column:
@@ -51,75 +54,87 @@ def chosen_role(order=HARVEST_ORDER) -> Column:
 
 
 def _department_cell() -> Column:
-    dep_h = F.coalesce(_role("department"), first_present("dep", "departement"))
+    dep_h = F.coalesce(role("department"), first_present("dep", "departement"))
     return F.when(dep_h.isNotNull(), cell(dep_h))
 
 
+def _town_cell() -> Column:
+    """Town cell that helps settle code collisions: the town role, else a `commune` column."""
+    return cell(F.coalesce(role("town"), F.lit("commune")))
+
+
 def code_natures(rows: DataFrame, terr: Territory) -> DataFrame:
     """Nature of the code column of every file whose roles have one (copies counted once)."""
-    coded = rows.filter(_role("code").isNotNull()).select("file_id", "row_no", cell(_role("code")).alias("_v"))
+    coded = rows.filter(role("code").isNotNull()).select("file_id", "row_no", cell(role("code")).alias("_v"))
     return nature_votes(distinct_rows(coded), F.col("_v"), terr).select("file_id", "nature")
 
 
-def _predicate(role: str, terr: Territory) -> Column:
-    if role == "code":
+def _predicate(choice: str, terr: Territory) -> Column:
+    if choice == "code":
         return keep_class(F.col("_class"), F.col("nature"))
-    if role == "address":
-        return is_address_in(cell(_role("address")), terr)
-    if role == "epci":
-        return is_epci(cell(_role("epci")), terr)
-    if role == "lat+lon":
-        lat_v = cell(_role("lat"))
-        point = terr.in_bbox(parse_decimal(lat_v), parse_decimal(cell(_role("lon"))))
-        return F.when(_role("lon").isNotNull(), point).otherwise(geometry_any_vertex_in_box(lat_v, terr))
-    if role == "constituency":
-        return F.coalesce(terr._in(constituency_code(cell(_role("constituency"))), terr.constituencies), F.lit(False))
-    if role == "department":
-        return F.coalesce(is_department(cell(_role("department")), terr), F.lit(False))
-    if role == "postal+town":
-        return is_member_name_postal(cell(_role("town")), cell(_role("postal")), terr)
-    if role == "town":
-        return is_member_town(cell(_role("town")), terr)
-    if role == "postal":
-        return is_member_postal(cell(_role("postal")), terr)
-    raise ValueError(role)
+    if choice == "address":
+        return is_address_in(cell(role("address")), terr)
+    if choice == "epci":
+        return is_epci(cell(role("epci")), terr)
+    if choice == "lat+lon":
+        lat_v = cell(role("lat"))
+        point = terr.in_bbox(parse_decimal(lat_v), parse_decimal(cell(role("lon"))))
+        return F.when(role("lon").isNotNull(), point).otherwise(geometry_any_vertex_in_box(lat_v, terr))
+    if choice == "constituency":
+        return F.coalesce(terr._in(constituency_code(cell(role("constituency"))), terr.constituencies), F.lit(False))
+    if choice == "department":
+        return F.coalesce(is_department(cell(role("department")), terr), F.lit(False))
+    if choice == "postal+town":
+        return is_member_name_postal(cell(role("town")), cell(role("postal")), terr)
+    if choice == "town":
+        return is_member_town(cell(role("town")), terr)
+    if choice == "postal":
+        return is_member_postal(cell(role("postal")), terr)
+    raise ValueError(choice)
 
 
 def kept_rows(rows: DataFrame, terr: Territory, order=HARVEST_ORDER, registry: DataFrame | None = None,
               natures: DataFrame | None = None) -> DataFrame:
     """Rows (with a `roles` map column) that lie in the territory, tagged with the deciding role.
 
-    Copies are not removed here. `registry` (column `siren`) is needed only when
-    `order` holds the company role.
+    One pass over the rows. Every per-row value (the rebuilt code, its class, the
+    verdict of the other roles) is projected once, below the broadcast join to the
+    per-file natures; the final filter needs both sides of that join, so the
+    optimizer keeps it above and never inlines those values into it again. Copies
+    are not removed here. `registry` (column `siren`) is needed only when `order`
+    holds the company role; that branch is a semi-join.
     """
-    if natures is None:
-        natures = code_natures(rows, terr)
+    keep_cols = rows.columns
     rows = rows.withColumn("_role", chosen_role(order)).filter(F.col("_role").isNotNull())
-    passthrough = [c for c in rows.columns if c not in ("_role",)]
-
-    coded = rows.filter((F.col("_role") == "code") & not_blank(cell(_role("code"))))
-    town = F.when(_role("town").isNotNull(), cell(_role("town")))
-    coded = with_code_class(coded, cell(_role("code")), terr, town, _department_cell(), out="_class")
-    coded = sized_join(coded, natures, "file_id", "left")
-    parts = [coded.filter(_predicate("code", terr)).select(*passthrough, "_role")]
-
-    others = [r for r in order if r not in ("code", "company")]
-    if others:
-        rest = rows.filter(F.col("_role").isin(others))
-        pred = None
-        for r in others:
-            p = (F.col("_role") == r) & _predicate(r, terr)
-            pred = p if pred is None else pred | p
-        parts.append(rest.filter(pred).select(*passthrough, "_role"))
-
+    parts = []
+    simple = [r for r in order if r not in ("company", "code")]
+    if simple or "code" in order:
+        main = rows.filter(F.col("_role") != "company") if "company" in order else rows
+        ok = None
+        for r in simple:
+            ok = (F.when(F.col("_role") == r, F.coalesce(_predicate(r, terr), F.lit(False))) if ok is None
+                  else ok.when(F.col("_role") == r, F.coalesce(_predicate(r, terr), F.lit(False))))
+        main = main.withColumn("_ok", ok.otherwise(F.lit(False)) if ok is not None else F.lit(False))
+        if "code" in order:
+            if natures is None:
+                natures = code_natures(rows, terr)
+            is_code = F.col("_role") == "code"
+            code_v = F.when(is_code & not_blank(cell(role("code"))), cell(role("code")))
+            main = with_code_class(main, code_v, terr, F.when(is_code, _town_cell()),
+                                   F.when(is_code, _department_cell()), out="_class")
+            main = sized_join(main, natures, "file_id", "left")
+            keep = (is_code & (F.col("_code") != "") & keep_class(F.col("_class"), F.col("nature"))) | (
+                ~is_code & F.col("_ok"))
+        else:
+            keep = F.col("_ok")
+        parts.append(main.filter(keep).select(*keep_cols, "_role"))
     if "company" in order:
         if registry is None:
             raise ValueError("the company role needs a registry")
-        comp = rows.filter(F.col("_role") == "company").withColumn("_siren", company_siren(cell(_role("company"))))
+        comp = rows.filter(F.col("_role") == "company").withColumn("_siren", company_siren(cell(role("company"))))
         comp = comp.filter(F.col("_siren").isNotNull()).join(
             registry.select(F.col("siren").alias("_siren")).distinct(), "_siren", "left_semi")
-        parts.append(comp.select(*passthrough, "_role"))
-
+        parts.append(comp.select(*keep_cols, "_role"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -127,10 +142,11 @@ def kept_rows(rows: DataFrame, terr: Territory, order=HARVEST_ORDER, registry: D
 
 
 def accepted_roles(triage_log: DataFrame) -> DataFrame:
-    """Roles of each dataset: the roles map of its latest accept decision (ts, then event_id)."""
-    from terrasift.plans.select import first_per_key
+    """Roles of each dataset: the roles map of its latest accept decision (ts, then event_id).
 
-    acc = triage_log.filter(F.lower(F.trim(F.col("decision"))) == "accept")
+    A null roles map counts as an empty one (nothing is kept).
+    """
+    acc = triage_log.filter(F.lower(strip_ws(F.col("decision"))) == "accept")
     acc = first_per_key(acc, ["dataset_id"], [F.col("ts").desc(), F.col("event_id").desc()])
     return acc.select("dataset_id", F.coalesce(F.col("roles"), F.create_map().cast("map<string,string>")).alias("roles"))
 
@@ -146,7 +162,11 @@ def harvest_files(landed_files: DataFrame, roles: DataFrame) -> DataFrame:
 
 
 def file_rows(cells: DataFrame, files: DataFrame) -> DataFrame:
-    """Cells rows of the given files, carrying each file's dataset, resource and roles."""
+    """Cells rows of the given files, carrying each file's dataset, resource and roles.
+
+    `files` is a per-file table, broadcast when its size allows, so the large
+    `cells` side is never shuffled for this join.
+    """
     return sized_join(cells, files, "file_id")
 
 
@@ -164,4 +184,31 @@ def coverage(rows: DataFrame, terr: Territory, order=HARVEST_ORDER, registry: Da
     kept = kept_rows(rows, terr, order, registry, natures)
     matched = distinct_rows(kept.select("file_id", "row_no")).groupBy("file_id").agg(F.count("*").alias("matched"))
     out = totals.join(matched, "file_id", "left").join(natures, "file_id", "left")
-    return out.select("file_id", "total", F.coalesce("matched", F.lit(0)).alias("matched"), "nature")
+    return out.select("file_id", "total", F.coalesce("matched", F.lit(0)).cast("bigint").alias("matched"), "nature")
+
+
+def write_by_resource(kept: DataFrame, out_dir: str, fmt: str = "json") -> None:
+    """Write kept rows as one folder per resource id (`resource_id=<id>/`).
+
+    Partitioning by the resource id, never by a slug of its title, keeps two
+    resources with the same title apart.
+    """
+    (kept.repartition("resource_id", "file_id")
+     .write.mode("overwrite").partitionBy("resource_id").format(fmt).save(out_dir))
+
+
+def resource_counts(files: DataFrame, cells: DataFrame, kept: DataFrame) -> DataFrame:
+    """Per (dataset, resource): distinct rows read and rows kept, for the saved state."""
+    total = distinct_rows(file_rows(cells, files).select("dataset_id", "resource_id", "file_id", "row_no"))
+    total = total.groupBy("dataset_id", "resource_id").agg(F.count("*").alias("total_rows"))
+    got = kept.groupBy("dataset_id", "resource_id").agg(F.count("*").alias("kept_rows"))
+    res = files.select("dataset_id", "resource_id").distinct()
+    return (res.join(total, ["dataset_id", "resource_id"], "left").join(got, ["dataset_id", "resource_id"], "left")
+            .select("dataset_id", "resource_id", F.coalesce("total_rows", F.lit(0)).alias("total_rows"),
+                    F.coalesce("kept_rows", F.lit(0)).alias("kept_rows")))
+
+
+def failed_datasets(files: DataFrame, cells: DataFrame) -> DataFrame:
+    """Datasets with a file that has no readable row (no row in cells): their state must not advance."""
+    readable = cells.select("file_id").distinct()
+    return files.join(readable, "file_id", "left_anti").select("dataset_id").distinct()
