@@ -67,7 +67,7 @@ def fold_ascii(c: Column) -> Column:
 
 def collapse_ws(c: Column) -> Column:
     """Runs of white space become one space; outer white space is removed."""
-    return strip_ws(F.regexp_replace(c, r"(?U)\s+", " "))
+    return strip_ws(F.regexp_replace(c, f"{WS}+", " "))
 
 
 def slugify(title: Column, default: str = "fichier", max_len: int = 50) -> Column:
@@ -123,17 +123,22 @@ def fallback_email(name: Column, domain: str = "example.org") -> Column:
 
 
 def summarize_text(description: Column, fallback: Column, max_len: int = 150, min_len: int = 40) -> Column:
-    """Short synopsis: the fallback when the text is nearly empty, else cleaned and cut at a word."""
+    """Short synopsis of a Markdown description.
+
+    Under `min_len` trimmed characters the fallback (a title) is used as is. Otherwise
+    links keep their text, emphasis marks (* _ # `) go, white space collapses; over
+    `max_len` the text is cut there, back to the last space, trailing , ; : . removed,
+    and an ellipsis added.
+    """
     t = strip_ws(F.coalesce(description, F.lit("")))
-    v = F.regexp_replace(t, r"\[([^\]]+)\]\([^)]+\)", "$1")
-    v = F.regexp_replace(v, r"[*_#`]+", "")
+    v = F.regexp_replace(t, r"\[([^\]]*)\]\([^)]*\)", "$1")
+    v = F.regexp_replace(v, r"[*_#`]", "")
     v = collapse_ws(v)
     head = F.substring(v, 1, max_len)
     cut = F.when(F.instr(head, " ") > 0, F.regexp_extract(head, r"^(.*) ", 1)).otherwise(head)
     cut = F.regexp_replace(cut, r"[,;:. ]+$", "")
-    cut = F.when(cut == "", head).otherwise(cut)
-    long_form = F.when(F.length(v) > max_len, F.concat(cut, F.lit("…"))).otherwise(v)
-    return F.when(F.length(t) < min_len, F.substring(F.coalesce(fallback, F.lit("")), 1, max_len)).otherwise(long_form)
+    long_form = F.when(F.length(v) > max_len, F.concat(cut, F.lit("\u2026"))).otherwise(v)
+    return F.when(F.length(t) < min_len, fallback).otherwise(long_form)
 
 
 PREAMBLE_RE = r"(?s)(?:Jeu de données source[^\n]*|Source\s*:\s*\S+)\n*(.*)"
