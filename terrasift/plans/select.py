@@ -31,3 +31,22 @@ def latest_state(harvest_state: DataFrame) -> DataFrame:
 def distinct_rows(cells: DataFrame) -> DataFrame:
     """Rows equal in (file_id, row_no) are copies: keep one of each."""
     return cells.dropDuplicates(["file_id", "row_no"])
+
+
+def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
+    """Add a 1-based rank over the whole frame in `order`, without a single-partition window.
+
+    The frame is range-partitioned and sorted; a row's position inside its sorted
+    partition comes from `monotonically_increasing_id` (partition index in the upper
+    bits), and partition offsets from per-partition counts (one small row per
+    partition), joined back by broadcast. The sort's shuffle is reused by both uses.
+    """
+    part = F.spark_partition_id()
+    ordered = df.orderBy(*order).select(
+        "*", part.alias("_part"),
+        (F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33) + 1).alias("_pos"))
+    counts = ordered.groupBy("_part").agg(F.count("*").alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    ranked = ordered.join(F.broadcast(offsets), "_part")
+    return ranked.withColumn(name, (F.col("_offset") + F.col("_pos")).cast("bigint")).drop("_part", "_pos", "_offset")
