@@ -94,7 +94,7 @@ def department_code(value: Column) -> Column:
 
 def is_department(value: Column, terr: Territory) -> Column:
     v = F.coalesce(strip_ws(value), F.lit(""))
-    return (v != "") & terr._in(department_code(value), terr.department_codes)
+    return (v != "") & terr.is_in(department_code(value), terr.department_codes)
 
 
 def constituency_code(value: Column) -> Column:

@@ -29,7 +29,7 @@ def harvest_territory_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     resource; `operators.harvest.resource_counts` gives the counts kept in state.
     """
     t, terr = load(spark, tables_dir)
-    return H.harvest_rows(t.cells, t.landed_files, t.triage_log, terr)
+    return H.harvest_rows(t.cells, t.landed_files, t.triage_log, terr, t.file_count)
 
 
 _ACCEPTED_SQL = f"""
@@ -115,8 +115,8 @@ SELECT dataset_id, resource_id, file_id, row_no, record FROM ({_HARVEST_KEPT_SQL
 def profile_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file with accepted roles: distinct rows, rows in the territory, code nature."""
     t, terr = load(spark, tables_dir)
-    rows = H.file_rows(t.cells, H.harvest_files(t.landed_files, H.accepted_roles(t.triage_log)))
-    return H.coverage(rows, terr, H.HARVEST_ORDER)
+    rows = H.file_rows(t.cells, H.harvest_files(t.landed_files, H.accepted_roles(t.triage_log)), t.file_count)
+    return H.coverage(rows, terr, H.HARVEST_ORDER, file_count=t.file_count)
 
 
 PROFILE_COVERAGE_SQL = f"""
@@ -148,9 +148,9 @@ def filter_territory(spark: SparkSession, tables_dir: str, roles: DataFrame | No
         files = H.harvest_files(t.landed_files, H.accepted_roles(t.triage_log))
     else:
         files = roles.select("file_id", "roles")
-    rows = H.file_rows(t.cells, files)
+    rows = H.file_rows(t.cells, files, t.file_count)
     registry = C.build_registry(t.establishments, terr)
-    kept = H.kept_rows(rows, terr, H.FULL_ORDER, registry=registry)
+    kept = H.kept_rows(rows, terr, H.FULL_ORDER, registry=registry, file_count=t.file_count)
     return distinct_rows(kept.select("file_id", "row_no", "role"))
 
 
@@ -168,7 +168,7 @@ def harvest_flows(spark: SparkSession, tables_dir: str, plain_or: bool = False)
     nat_b = C.nature_votes(distinct_rows(rows.select("file_id", "row_no", C.cell("DCLT").alias("v"))),
                            F.col("v"), terr).select("file_id", F.col("nature").alias("nature_b"))
     natures = nat_a.join(nat_b, "file_id", "full")
-    rows = sized_join(rows, natures, "file_id", "left")
+    rows = sized_join(rows, natures, "file_id", "left", bound=t.file_count)
     rows = with_code_class(rows, C.cell("COMMUNE"), terr, out="_cls_a").withColumnRenamed("_code", "_code_a")
     rows = with_code_class(rows, C.cell("DCLT"), terr, out="_cls_b").withColumnRenamed("_code", "_code_b")
     a = (F.col("_code_a") != "") & keep_class(F.col("_cls_a"), F.col("nature_a"))
@@ -278,8 +278,8 @@ def audit_false_positives(spark: SparkSession, tables_dir: str, min_removed: int
                                                    F.lit("town"), H.role("town"),
                                                    F.lit("department"), H.role("department")))
     files = files.withColumn("roles", F.map_filter("roles", lambda k, v: v.isNotNull()))
-    rows = H.file_rows(t.cells, files)
-    cov = H.coverage(rows, terr, ("code",))
+    rows = H.file_rows(t.cells, files, t.file_count)
+    cov = H.coverage(rows, terr, ("code",), file_count=t.file_count)
     per_file = cov.join(files.select("file_id", "dataset_id"), "file_id")
     ds = per_file.groupBy("dataset_id").agg(
         F.sum("total").alias("rows_before"), F.sum("matched").alias("rows_after"),
@@ -360,7 +360,7 @@ def retype_code_role(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t, terr = load(spark, tables_dir)
     files = H.harvest_files(t.landed_files, H.accepted_roles(t.triage_log))
-    rows = H.file_rows(t.cells, files.filter(H.role("code").isNotNull()))
+    rows = H.file_rows(t.cells, files.filter(H.role("code").isNotNull()), t.file_count)
     natures = H.code_natures(rows, terr)
     f = files.join(F.broadcast(natures), "file_id", "left")
     cp = H.role("code").isNotNull() & (F.coalesce(F.col("nature"), F.lit("")) == "cp")

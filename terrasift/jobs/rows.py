@@ -163,7 +163,7 @@ INFER_CODE_NATURE_SQL = _nature_sql("record['code_insee']", "map_contains(record
 def filter_by_code(spark, tables_dir):
     """Rows whose code is in the territory once collisions are settled."""
     t, terr = load(spark, tables_dir)
-    return C.filter_by_code(t.cells, terr)
+    return C.filter_by_code(t.cells, terr, file_count=t.file_count)
 
 
 def _rebuilt_code_sql(code: str, dep: str) -> str:

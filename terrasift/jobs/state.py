@@ -410,7 +410,7 @@ def backfill_synopses(spark: SparkSession, tables_dir: str, old: DataFrame | Non
 
 def _harvest_outcome(spark, tables_dir, t, terr):
     files = H.harvest_files(t.landed_files, H.accepted_roles(t.triage_log))
-    kept = H.kept_rows(H.file_rows(t.cells, files), terr, H.HARVEST_ORDER)
+    kept = H.kept_rows(H.file_rows(t.cells, files, t.file_count), terr, H.HARVEST_ORDER, file_count=t.file_count)
     kept = distinct_rows(kept.select("dataset_id", "resource_id", "file_id", "row_no"))
     return files, kept
 

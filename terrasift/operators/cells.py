@@ -127,7 +127,7 @@ def filter_by_constituency(cells: DataFrame, terr: Territory, key: str | None =
     """Rows whose constituency, normalised to DDD-CC, is one of the territory's."""
     k = F.lit(key) if key else constituency_key()
     code = constituency_code(cell(k))
-    return _keep(cells, F.coalesce(terr._in(code, terr.constituencies), F.lit(False)),
+    return _keep(cells, F.coalesce(terr.is_in(code, terr.constituencies), F.lit(False)),
                  code.alias("constituency"))
 
 
@@ -223,7 +223,7 @@ def infer_code_nature(cells: DataFrame, terr: Territory, code_key: str = "code_i
 
 
 def filter_by_code(cells: DataFrame, terr: Territory, code_key: str = "code_insee",
-                   town_key: str | None = "commune") -> DataFrame:
+                   town_key: str | None = "commune", file_count: int | None = None) -> DataFrame:
     """Rows whose code lies in the territory, collisions settled by class and file nature.
 
     The class is computed before the join to the per-file natures, and the filter that
@@ -233,7 +233,7 @@ def filter_by_code(cells: DataFrame, terr: Territory, code_key: str = "code_inse
     rows = cells.filter(has_key(code_key) & not_blank(cell(code_key)))
     dep = F.when(department_key().isNotNull(), cell(department_key()))
     rows = with_code_class(rows, cell(code_key), terr, cell(town_key) if town_key else None, dep, out="_class")
-    rows = sized_join(rows, natures, "file_id", "left")
+    rows = sized_join(rows, natures, "file_id", "left", bound=file_count)
     kept = rows.filter(keep_class(F.col("_class"), F.col("nature")))
     return distinct_rows(kept.select("file_id", "row_no", "record"))
 

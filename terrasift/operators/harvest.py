@@ -81,7 +81,7 @@ def _predicate(choice: str, terr: Territory) -> Column:
         point = terr.in_bbox(parse_decimal(lat_v), parse_decimal(cell(role("lon"))))
         return F.when(role("lon").isNotNull(), point).otherwise(geometry_any_vertex_in_box(lat_v, terr))
     if choice == "constituency":
-        return F.coalesce(terr._in(constituency_code(cell(role("constituency"))), terr.constituencies), F.lit(False))
+        return F.coalesce(terr.is_in(constituency_code(cell(role("constituency"))), terr.constituencies), F.lit(False))
     if choice == "department":
         return F.coalesce(is_department(cell(role("department")), terr), F.lit(False))
     if choice == "postal+town":
@@ -94,7 +94,7 @@ def _predicate(choice: str, terr: Territory) -> Column:
 
 
 def kept_rows(rows: DataFrame, terr: Territory, order=HARVEST_ORDER, registry: DataFrame | None = None,
-              natures: DataFrame | None = None) -> DataFrame:
+              natures: DataFrame | None = None, file_count: int | None = None) -> DataFrame:
     """Rows (with a `roles` map column) that lie in the territory, tagged with the deciding role.
 
     One pass over the rows. Every per-row value (the rebuilt code, its class, the
@@ -122,7 +122,7 @@ def kept_rows(rows: DataFrame, terr: Territory, order=HARVEST_ORDER, registry: D
             code_v = F.when(is_code & not_blank(cell(role("code"))), cell(role("code")))
             main = with_code_class(main, code_v, terr, F.when(is_code, _town_cell()),
                                    F.when(is_code, _department_cell()), out="_class")
-            main = sized_join(main, natures, "file_id", "left")
+            main = sized_join(main, natures, "file_id", "left", bound=file_count)
             keep = (is_code & (F.col("_code") != "") & keep_class(F.col("_class"), F.col("nature"))) | (
                 ~is_code & F.col("_ok"))
         else:
@@ -161,27 +161,29 @@ def harvest_files(landed_files: DataFrame, roles: DataFrame) -> DataFrame:
     return files.join(roles, "dataset_id")
 
 
-def file_rows(cells: DataFrame, files: DataFrame) -> DataFrame:
+def file_rows(cells: DataFrame, files: DataFrame, file_count: int | None = None) -> DataFrame:
     """Cells rows of the given files, carrying each file's dataset, resource and roles.
 
     `files` is a per-file table, broadcast when its size allows, so the large
     `cells` side is never shuffled for this join.
     """
-    return sized_join(cells, files, "file_id")
+    return sized_join(cells, files, "file_id", bound=file_count)
 
 
-def harvest_rows(cells: DataFrame, landed_files: DataFrame, triage_log: DataFrame, terr: Territory) -> DataFrame:
+def harvest_rows(cells: DataFrame, landed_files: DataFrame, triage_log: DataFrame, terr: Territory,
+                 file_count: int | None = None) -> DataFrame:
     """Every landed row of an accepted dataset that lies in the territory, copies once."""
-    rows = file_rows(cells, harvest_files(landed_files, accepted_roles(triage_log)))
-    kept = kept_rows(rows, terr, HARVEST_ORDER)
+    rows = file_rows(cells, harvest_files(landed_files, accepted_roles(triage_log)), file_count)
+    kept = kept_rows(rows, terr, HARVEST_ORDER, file_count=file_count)
     return distinct_rows(kept.select("dataset_id", "resource_id", "file_id", "row_no", "record"))
 
 
-def coverage(rows: DataFrame, terr: Territory, order=HARVEST_ORDER, registry: DataFrame | None = None) -> DataFrame:
+def coverage(rows: DataFrame, terr: Territory, order=HARVEST_ORDER, registry: DataFrame | None = None,
+             file_count: int | None = None) -> DataFrame:
     """Per file: distinct rows, rows kept, and the code nature (null without a code role)."""
     natures = code_natures(rows, terr)
     totals = distinct_rows(rows.select("file_id", "row_no")).groupBy("file_id").agg(F.count("*").alias("total"))
-    kept = kept_rows(rows, terr, order, registry, natures)
+    kept = kept_rows(rows, terr, order, registry, natures, file_count)
     matched = distinct_rows(kept.select("file_id", "row_no")).groupBy("file_id").agg(F.count("*").alias("matched"))
     out = totals.join(matched, "file_id", "left").join(natures, "file_id", "left")
     return out.select("file_id", "total", F.coalesce("matched", F.lit(0)).cast("bigint").alias("matched"), "nature")
@@ -197,9 +199,9 @@ def write_by_resource(kept: DataFrame, out_dir: str, fmt: str = "json") -> None:
      .write.mode("overwrite").partitionBy("resource_id").format(fmt).save(out_dir))
 
 
-def resource_counts(files: DataFrame, cells: DataFrame, kept: DataFrame) -> DataFrame:
+def resource_counts(files: DataFrame, cells: DataFrame, kept: DataFrame, file_count: int | None = None) -> DataFrame:
     """Per (dataset, resource): distinct rows read and rows kept, for the saved state."""
-    total = distinct_rows(file_rows(cells, files).select("dataset_id", "resource_id", "file_id", "row_no"))
+    total = distinct_rows(file_rows(cells, files, file_count).select("dataset_id", "resource_id", "file_id", "row_no"))
     total = total.groupBy("dataset_id", "resource_id").agg(F.count("*").alias("total_rows"))
     got = kept.groupBy("dataset_id", "resource_id").agg(F.count("*").alias("kept_rows"))
     res = files.select("dataset_id", "resource_id").distinct()

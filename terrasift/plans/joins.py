@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,13 +15,15 @@ def sized_join(
     on,
     how: str = "inner",
     max_rows: int = DEFAULT_BROADCAST_ROWS,
+    bound: int | None = None,
 ) -> DataFrame:
     """Join `big` to `small`, broadcasting `small` only when it holds at most `max_rows` rows.
 
-    The small side is persisted and counted first, so the broadcast decision rests on
-    its real size; above the bound the join stays a shuffle join (AQE may still adapt it).
+    `bound` is a known upper bound of the small side's rows (for a per-file table,
+    the number of landed files, read from Parquet metadata); without it the small
+    side is counted. Above the limit the join stays a shuffle join, which AQE may
+    still turn into a broadcast or split for skew at run time.
     """
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
-    n = small.count()
+    n = small.count() if bound is None else bound
     side = F.broadcast(small) if n <= max_rows else small
     return big.join(side, on, how)

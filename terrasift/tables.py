@@ -12,6 +12,13 @@ class Tables:
         self.spark = spark
         self.folder = folder.rstrip("/")
 
+    @property
+    def file_count(self) -> int:
+        """Rows of `landed_files`: an upper bound of every per-file table (read from metadata)."""
+        if "_file_count" not in self.__dict__:
+            self.__dict__["_file_count"] = self.spark.read.parquet(f"{self.folder}/landed_files.parquet").count()
+        return self.__dict__["_file_count"]
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)

@@ -44,6 +44,8 @@ class Territory:
     # lon_min, lat_min, lon_max, lat_max
     bbox: tuple[float, float, float, float] = (-180.0, -90.0, 180.0, 90.0)
     region_zone: str | None = None
+    # Literal columns built once per set (building hundreds of literals is slow on the driver).
+    _literals: dict = field(default_factory=dict, compare=False, hash=False, repr=False)
 
     @staticmethod
     def from_gazetteer(
@@ -104,41 +106,51 @@ class Territory:
 
     # Literal helpers -------------------------------------------------------
 
-    @staticmethod
-    def _in(c: Column, values) -> Column:
-        values = sorted(values)
-        if not values:
+    def _lits(self, values) -> list[Column]:
+        key = values if isinstance(values, (frozenset, tuple)) else tuple(values)
+        got = self._literals.get(key)
+        if got is None:
+            got = [F.lit(v) for v in sorted(values)]
+            self._literals[key] = got
+        return got
+
+    def is_in(self, c: Column, values) -> Column:
+        """Membership in a literal set; Spark evaluates it as a hash-set lookup (InSet)."""
+        lits = self._lits(values)
+        if not lits:
             return F.lit(False)
-        return F.coalesce(c.isin(values), F.lit(False))
+        return F.coalesce(c.isin(*lits), F.lit(False))
 
     def is_member_code(self, c: Column) -> Column:
-        return self._in(c, self.member_codes)
+        return self.is_in(c, self.member_codes)
 
     def is_member_postal(self, c: Column) -> Column:
-        return self._in(c, self.member_postal)
+        return self.is_in(c, self.member_postal)
 
     def is_any_code(self, c: Column) -> Column:
-        return self._in(c, self.all_codes)
+        return self.is_in(c, self.all_codes)
 
     def is_any_postal(self, c: Column) -> Column:
-        return self._in(c, self.all_postal)
+        return self.is_in(c, self.all_postal)
 
     def is_member_name(self, norm: Column) -> Column:
-        return self._in(norm, self.member_names)
+        return self.is_in(norm, self.member_names)
 
     def code_of_name(self, norm: Column) -> Column:
         """Commune code of a normalised name anywhere in the gazetteer, else null."""
-        keys = sorted(self.name_to_code)
-        m = F.map_from_arrays(
-            F.array(*[F.lit(k) for k in keys]), F.array(*[F.lit(self.name_to_code[k]) for k in keys])
-        )
+        m = self._literals.get("name_to_code")
+        if m is None:
+            keys = sorted(self.name_to_code)
+            m = F.map_from_arrays(F.array(*[F.lit(k) for k in keys]),
+                                  F.array(*[F.lit(self.name_to_code[k]) for k in keys]))
+            self._literals["name_to_code"] = m
         return F.try_element_at(m, norm)
 
     def is_code_postal_pair(self, code: Column, postal: Column) -> Column:
-        return self._in(F.concat(code, F.lit("|"), postal), self.code_postal_pairs)
+        return self.is_in(F.concat(code, F.lit("|"), postal), self.code_postal_pairs)
 
     def is_member_name_postal(self, norm: Column, postal: Column) -> Column:
-        return self._in(F.concat(norm, F.lit("|"), postal), self.member_name_postal)
+        return self.is_in(F.concat(norm, F.lit("|"), postal), self.member_name_postal)
 
     def in_bbox(self, lat: Column, lon: Column) -> Column:
         lon_min, lat_min, lon_max, lat_max = self.bbox
