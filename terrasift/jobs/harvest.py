@@ -8,7 +8,7 @@ drop copies, so a file holding a large share of all rows is spread over tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrasift.functions.codes import keep_class, with_code_class
@@ -163,25 +163,21 @@ def harvest_flows(spark: SparkSession, tables_dir: str, plain_or: bool = False)
     """
     t, terr = load(spark, tables_dir)
     rows = t.cells.filter(C.has_key("COMMUNE") & C.has_key("DCLT"))
-    nat_a = C.nature_votes(distinct_rows(rows.select("file_id", "row_no", C.cell("COMMUNE").alias("v"))),
-                           F.col("v"), terr).select("file_id", F.col("nature").alias("nature_a"))
-    nat_b = C.nature_votes(distinct_rows(rows.select("file_id", "row_no", C.cell("DCLT").alias("v"))),
-                           F.col("v"), terr).select("file_id", F.col("nature").alias("nature_b"))
-    natures = nat_a.join(nat_b, "file_id", "full")
-    rows = sized_join(rows, natures, "file_id", "left", bound=t.file_count)
+    ends = distinct_rows(rows.select("file_id", "row_no", C.cell("COMMUNE").alias("a"), C.cell("DCLT").alias("b")))
+    natures = C.nature_votes_pair(ends, F.col("a"), F.col("b"), terr)
     rows = with_code_class(rows, C.cell("COMMUNE"), terr, out="_cls_a").withColumnRenamed("_code", "_code_a")
     rows = with_code_class(rows, C.cell("DCLT"), terr, out="_cls_b").withColumnRenamed("_code", "_code_b")
+    rows = sized_join(rows, natures, "file_id", "left", bound=t.file_count)
     a = (F.col("_code_a") != "") & keep_class(F.col("_cls_a"), F.col("nature_a"))
     b = (F.col("_code_b") != "") & keep_class(F.col("_cls_b"), F.col("nature_b"))
-    rows = rows.select("file_id", "row_no", "record", a.alias("_a"), b.alias("_b"))
+    kept = rows.filter(a | b).select("file_id", "row_no", "record", a.alias("_a"))
+    side = F.when(F.col("_a"), "origin").otherwise("destination_only")
     if plain_or:
-        out = rows.filter(F.col("_a") | F.col("_b")).withColumn(
-            "side", F.when(F.col("_a"), "origin").otherwise("destination_only"))
-        return out.select("file_id", "row_no", "side", "record")
-    origin = rows.filter("_a").select("file_id", "row_no", F.lit("origin").alias("side"), "record")
-    dest = distinct_rows(rows.filter(~F.col("_a") & F.col("_b")).select(
-        "file_id", "row_no", F.lit("destination_only").alias("side"), "record"))
-    return origin.unionByName(dest)
+        return kept.select("file_id", "row_no", side.alias("side"), "record")
+    # Destination-only rows are kept once: rank the copies of each row; origin rows keep them all.
+    w = Window.partitionBy("file_id", "row_no").orderBy(F.col("_a").desc())
+    kept = kept.withColumn("_copy", F.row_number().over(w))
+    return kept.filter(F.col("_a") | (F.col("_copy") == 1)).select("file_id", "row_no", side.alias("side"), "record")
 
 
 def _flows_sql() -> str:

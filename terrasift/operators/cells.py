@@ -136,19 +136,24 @@ def address_key() -> Column:
 
 
 def is_address_in(v: Column, terr: Territory, whole_words: bool = False) -> Column:
-    """A member postal code as a whole 5-digit run, or a member name inside the normalised text."""
-    runs = F.split(F.coalesce(v, F.lit("")), r"[^0-9]+")
-    by_code = F.exists(runs, lambda r: (F.length(r) == 5) & terr.is_member_postal(r))
-    norm = name_norm(F.coalesce(v, F.lit("")))
+    """A member postal code as a whole 5-digit run, or a member name inside the normalised text.
+
+    Both tests are single compiled expressions (a regex extraction meeting a literal
+    array, and one regex alternation of the names), so they stay in generated code.
+    """
+    text = F.coalesce(v, F.lit(""))
+    runs = F.regexp_extract_all(text, F.lit(r"(?<![0-9])([0-9]{5})(?![0-9])"), 1)
+    postal = sorted(terr.member_postal)
+    by_code = (F.coalesce(F.arrays_overlap(runs, F.array(*terr._lits(terr.member_postal))), F.lit(False))
+               if postal else F.lit(False))
     names = sorted(n for n in terr.member_names if n)
     if not names:
         by_name = F.lit(False)
-    elif whole_words:
-        alt = "|".join(re.escape(n) for n in names)
-        by_name = norm.rlike(rf"(?<!\p{{L}})({alt})(?!\p{{L}})")
     else:
-        by_name = F.exists(F.array(*[F.lit(n) for n in names]), lambda n: F.instr(norm, n) > 0)
-    return not_blank(v) & F.coalesce(by_code | by_name, F.lit(False))
+        alt = "|".join(re.escape(n) for n in names)
+        pattern = rf"(?<!\p{{L}})({alt})(?!\p{{L}})" if whole_words else f"({alt})"
+        by_name = name_norm(text).rlike(pattern)
+    return not_blank(v) & (by_code | by_name)
 
 
 def filter_by_address(cells: DataFrame, terr: Territory, key: str | None = None,
@@ -216,6 +221,24 @@ def nature_votes(rows: DataFrame, value: Column, terr: Territory, group: list[st
     )
 
 
+def _verdict(i: Column, p: Column) -> Column:
+    return (F.when(i >= 3 * F.greatest(p, F.lit(1)), "insee")
+            .when(p >= 3 * F.greatest(i, F.lit(1)), "cp").otherwise("inconnue"))
+
+
+def nature_votes_pair(rows: DataFrame, a: Column, b: Column, terr: Territory) -> DataFrame:
+    """Natures of two code columns of the same files, voted separately in one aggregation."""
+    def counts(value):
+        v = F.coalesce(strip_ws(value), F.lit(""))
+        return (terr.is_any_code(v) & ~terr.is_any_postal(v), terr.is_any_postal(v) & ~terr.is_any_code(v))
+
+    (ia, pa), (ib, pb) = counts(a), counts(b)
+    agg = rows.groupBy("file_id").agg(F.count_if(ia).alias("_ia"), F.count_if(pa).alias("_pa"),
+                                      F.count_if(ib).alias("_ib"), F.count_if(pb).alias("_pb"))
+    return agg.select("file_id", _verdict(F.col("_ia"), F.col("_pa")).alias("nature_a"),
+                      _verdict(F.col("_ib"), F.col("_pb")).alias("nature_b"))
+
+
 def infer_code_nature(cells: DataFrame, terr: Territory, code_key: str = "code_insee") -> DataFrame:
     """Per file with a code column: counts of commune-only and postal-only values and the nature."""
     rows = distinct_rows(cells.filter(has_key(code_key)).select("file_id", "row_no", cell(code_key).alias("v")))

@@ -180,12 +180,28 @@ def harvest_rows(cells: DataFrame, landed_files: DataFrame, triage_log: DataFram
 
 def coverage(rows: DataFrame, terr: Territory, order=HARVEST_ORDER, registry: DataFrame | None = None,
              file_count: int | None = None) -> DataFrame:
-    """Per file: distinct rows, rows kept, and the code nature (null without a code role)."""
-    natures = code_natures(rows, terr)
-    totals = distinct_rows(rows.select("file_id", "row_no")).groupBy("file_id").agg(F.count("*").alias("total"))
+    """Per file: distinct rows, rows kept, and the code nature (null without a code role).
+
+    Two passes over the rows: the first removes copies once and counts, per file, the
+    rows and the votes of the code column; the second keeps the rows in the territory
+    (natures broadcast) and counts the kept ones.
+    """
+    has_code = role("code").isNotNull()
+    base = distinct_rows(rows.select("file_id", "row_no", has_code.alias("_has"),
+                                     F.when(has_code, cell(role("code"))).alias("_v")))
+    v = F.coalesce(strip_ws(F.col("_v")), F.lit(""))
+    i = terr.is_any_code(v) & ~terr.is_any_postal(v)
+    p = terr.is_any_postal(v) & ~terr.is_any_code(v)
+    votes = base.groupBy("file_id").agg(
+        F.count("*").alias("total"), F.bool_or("_has").alias("_has"),
+        F.count_if(F.col("_has") & i).alias("_i"), F.count_if(F.col("_has") & p).alias("_p"))
+    verdict = (F.when(F.col("_i") >= 3 * F.greatest(F.col("_p"), F.lit(1)), "insee")
+               .when(F.col("_p") >= 3 * F.greatest(F.col("_i"), F.lit(1)), "cp").otherwise("inconnue"))
+    votes = votes.select("file_id", "total", F.when(F.col("_has"), verdict).alias("nature"))
+    natures = votes.filter(F.col("nature").isNotNull()).select("file_id", "nature")
     kept = kept_rows(rows, terr, order, registry, natures, file_count)
     matched = distinct_rows(kept.select("file_id", "row_no")).groupBy("file_id").agg(F.count("*").alias("matched"))
-    out = totals.join(matched, "file_id", "left").join(natures, "file_id", "left")
+    out = votes.join(matched, "file_id", "left")
     return out.select("file_id", "total", F.coalesce("matched", F.lit(0)).cast("bigint").alias("matched"), "nature")
 
 

@@ -28,9 +28,18 @@ def latest_state(harvest_state: DataFrame) -> DataFrame:
     return first_per_key(harvest_state, ["source", "key"], [F.col("saved_at").desc_nulls_last()])
 
 
-def distinct_rows(cells: DataFrame) -> DataFrame:
-    """Rows equal in (file_id, row_no) are copies: keep one of each."""
-    return cells.dropDuplicates(["file_id", "row_no"])
+def distinct_rows(cells: DataFrame, keys: Sequence[str] = ("file_id", "row_no")) -> DataFrame:
+    """Rows equal in (file_id, row_no) are copies: keep one of each.
+
+    When every column is atomic, a plain `distinct()` groups on all of them, which
+    Spark runs as a hash aggregation with a partial step before the shuffle; rows
+    carrying maps or arrays (which cannot be grouping keys) fall back to
+    `dropDuplicates` on the keys.
+    """
+    from pyspark.sql.types import ArrayType, MapType, StructType
+
+    nested = any(isinstance(f.dataType, (ArrayType, MapType, StructType)) for f in cells.schema.fields)
+    return cells.dropDuplicates(list(keys)) if nested else cells.distinct()
 
 
 def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
