@@ -23,6 +23,11 @@ class Settings:
     # Zone label used in media names and generated text.
     zone: str = "valmorin"
     zone_title: str = "Valmorin Métropole"
+    # Words that mark a publisher or title as the territory's own department, region or
+    # group of communes (in slugs or normalised names).
+    department_markers: tuple[str, ...] = ("61", "orvelle")
+    region_markers: tuple[str, ...] = ("armorique",)
+    metro_markers: tuple[str, ...] = ("valmorin",)
 
 
 SETTINGS = Settings()
