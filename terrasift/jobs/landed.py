@@ -111,3 +111,21 @@ SELECT dataset_id, count(*) AS files, count(*) FILTER (WHERE coalesce(bad, 0) >
        sum(coalesce(bad, 0))::BIGINT AS bad_chars
 FROM landed_files LEFT JOIN per_file USING (file_id) GROUP BY dataset_id
 """
+
+
+def scan_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The establishment export read as all-string columns, cut to member communes by a
+    guard that Spark pushes into the Parquet scan (its commune codes are clean)."""
+    from terrasift.sources.readers import scan_parquet as read
+
+    t, terr = load(spark, tables_dir)
+    return read(spark, f"{t.folder}/establishments.parquet", guard_column="commune_code",
+                guard_values=terr.member_codes)
+
+
+SCAN_PARQUET_SQL = f"""
+SELECT coalesce(siret, '') AS siret, coalesce(siren, '') AS siren, coalesce(name, '') AS name,
+       coalesce(commune_code, '') AS commune_code, coalesce(postal_code, '') AS postal_code,
+       coalesce(town, '') AS town, coalesce(status, '') AS status, coalesce(CAST(created_on AS VARCHAR), '') AS created_on
+FROM establishments WHERE commune_code IN {Q.MEMBER_CODES}
+"""

@@ -64,3 +64,10 @@ def harvest_services(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan.select("service_url", "layer_row_id", "layer_name", "reason", "service_status",
                        F.concat(layer_slug(F.col("layer_name")), F.lit(".geojson")).alias("file"),
                        action.alias("action"))
+
+
+def scan_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature rows parsed back from the FeatureCollections the geo sink writes."""
+    from terrasift.sources.readers import features_from_collections
+
+    return features_from_collections(sink_geojson(spark, tables_dir))

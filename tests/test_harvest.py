@@ -88,3 +88,20 @@ def test_screen_payloads_kinds(spark, sf_small):
             assert kind == "html"
         else:
             assert kind in ("dictionary", "data")
+
+
+def test_scan_parquet_pushes_guard(spark, sf_small):
+    from tests.compare import assert_same
+
+    df = LJ.scan_parquet(spark, sf_small)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [In(commune_code" in plan or "PushedFilters: [IsNotNull(commune_code), In(commune_code" in plan
+    assert_same(df, sf_small, LJ.SCAN_PARQUET_SQL)
+
+
+def test_scan_features_reads_back_sink(spark, odd_dir):
+    from terrasift.jobs import files as FJ
+    from terrasift.jobs import output as OJ
+
+    feats = OJ.scan_features(spark, odd_dir)
+    assert feats.count() == FJ.filter_features(spark, odd_dir).count() > 0
