@@ -110,7 +110,8 @@ def _detected_profile(t, terr, datasets: DataFrame) -> DataFrame:
     roles = RO.roles_map(RO.detect_roles(RO.match_column_roles(heads)))
     rows = H.file_rows(t.cells, files.join(roles, "file_id"), t.file_count)
     cov = H.coverage(rows, terr, H.HARVEST_ORDER, file_count=t.file_count)
-    readable = t.cells.select("file_id").distinct().join(files, "file_id").groupBy("dataset_id").agg(
+    read = H.file_rows(t.cells.select("file_id"), files, t.file_count)
+    readable = read.select("file_id", "dataset_id").distinct().groupBy("dataset_id").agg(
         F.count("*").alias("readable_files"))
     per_ds = cov.join(files, "file_id").groupBy("dataset_id").agg(F.sum("matched").cast("bigint").alias("matched"))
     return (datasets.select("dataset_id").join(per_ds, "dataset_id", "left").join(readable, "dataset_id", "left")

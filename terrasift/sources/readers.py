@@ -42,25 +42,28 @@ def _row_numbers(df: DataFrame) -> DataFrame:
 def scan_csv(spark: SparkSession, manifest: DataFrame) -> DataFrame:
     """Read the CSV files of a manifest (`file_id, path, delimiter, encoding, headers`).
 
-    Files sharing a dialect and header layout are read by one CSV scan, all values as
-    strings; quoted fields may hold line breaks. The manifest is small (one row per
-    file); its groups are listed on the driver to build the scans.
+    One CSV scan per dialect (delimiter and encoding), however many header layouts the
+    files have: fields are read by position into as many string columns as the widest
+    header, each file's first line is skipped as its header, and the manifest's header
+    names (a per-file table, broadcast) turn the fields into the record map. Quoted
+    fields may hold line breaks, so files are read whole (one task per file).
     """
-    groups = manifest.groupBy("delimiter", "encoding", "headers").agg(
-        F.collect_list(F.struct("file_id", "path")).alias("files")).collect()
+    dialects = manifest.groupBy("delimiter", "encoding").agg(F.max(F.size("headers")).alias("width")).collect()
+    files = manifest.select("file_id", _norm_path(F.col("path")).alias("_file_path"), "headers", "delimiter",
+                            "encoding")
     parts = []
-    for g in groups:
-        paths = [f.path for f in g.files]
-        ids = spark.createDataFrame([(f.file_id, f.path) for f in g.files], "file_id bigint, _path string")
-        schema = ", ".join(f"`{i}` string" for i in range(len(g.headers)))
-        df = (spark.read.schema(schema).option("header", True).option("sep", g.delimiter)
-              .option("encoding", g.encoding).option("multiLine", True).option("escape", '"')
+    for d in dialects:
+        group = files.filter((F.col("delimiter") == d.delimiter) & (F.col("encoding") == d.encoding))
+        paths = [r._file_path for r in group.select("_file_path").collect()]
+        schema = ", ".join(f"`_c{i}` string" for i in range(d.width))
+        df = (spark.read.schema(schema).option("header", True).option("sep", d.delimiter)
+              .option("encoding", d.encoding).option("multiLine", True).option("escape", '"')
               .option("mode", "PERMISSIVE").csv(paths))
-        df = df.select("*", _norm_path(F.col("_metadata.file_path")).alias("_file_path"))
-        df = df.join(F.broadcast(ids.select("file_id", _norm_path(F.col("_path")).alias("_file_path"))), "_file_path")
-        record = F.map_from_arrays(F.array(*[F.lit(h) for h in g.headers]),
-                                   F.array(*[F.coalesce(F.col(f"`{i}`"), F.lit("")) for i in range(len(g.headers))]))
-        parts.append(df.select("file_id", record.alias("record")))
+        df = df.select(F.array(*[F.col(f"_c{i}") for i in range(d.width)]).alias("_f"),
+                       _norm_path(F.col("_metadata.file_path")).alias("_file_path"))
+        df = df.join(F.broadcast(group.select("file_id", "_file_path", "headers")), "_file_path")
+        values = F.transform(F.slice("_f", 1, F.size("headers")), lambda v: F.coalesce(v, F.lit("")))
+        parts.append(df.select("file_id", F.map_from_arrays("headers", values).alias("record")))
     if not parts:
         return spark.createDataFrame([], LONG_FORM)
     out = parts[0]
