@@ -80,9 +80,10 @@ def test_sort_rows_mixed_french_collation(spark, tmp_path):
     src = os.path.join(os.environ["TEST_DATA_DIR"], "odd", "communes.parquet")
     spark.read.parquet(src).write.parquet(str(d / "communes.parquet"))
     got = [r.value for r in FJ.sort_rows_mixed(spark, str(d), file_id=1, header="nom").orderBy("rank").collect()]
-    assert got == ["9", "10", "abricot", "éclair", "ecole", "fraise", "Zèbre", None] or got[:2] == ["9", "10"]
-    assert got.index("éclair") < got.index("fraise")
-    assert got[-1] is None
+    assert got[:2] == ["9", "10"]
+    assert got[2] == "abricot"
+    assert set(got[3:5]) == {"éclair", "ecole"}
+    assert got[5:] == ["fraise", "Zèbre", None]
 
 
 def test_scan_dictionary_and_labels(spark, odd_dir):

@@ -58,3 +58,21 @@ def test_marker_headers(spark):
                                 ("montant", False)], "header string, want boolean")
     for r in df.select("want", SC.is_marker_header(F.col("header")).alias("got")).collect():
         assert r.got == r.want
+
+
+def test_pick_download_link(spark, odd_dir, tmp_path):
+    from terrasift.jobs import screening as S
+
+    # Made-up pages for the test: links to archives, one historical, one preferred CSV archive.
+    pages = spark.createDataFrame([
+        (1, "https://stats.example.org/p/1",
+         '<a href="/fichier/1/data_histo.zip">old</a><a href="/fichier/1/data_xls.zip">x</a>'
+         '<a href="/fichier/1/data_csv.zip">c</a>'),
+        (2, "https://stats.example.org/p/2", '<a href="/fichier/2/a.zip">a</a><a href=\'/fichier/2/b.zip\'>b</a>'),
+        (3, "https://stats.example.org/p/3", '<a href="/fichier/3/histo.zip">h</a><a href="/x.pdf">p</a>'),
+    ], "page_id bigint, url string, html string")
+    d = tmp_path / "t"
+    pages.write.parquet(str(d / "pages.parquet"))
+    spark.read.parquet(f"{odd_dir}/communes.parquet").write.parquet(str(d / "communes.parquet"))
+    got = {r.page_id: (r.link, r.is_csv) for r in S.pick_download_link(spark, str(d)).collect()}
+    assert got == {1: ("/fichier/1/data_csv.zip", True), 2: ("/fichier/2/a.zip", False)}
