@@ -80,3 +80,17 @@ def test_snapshots_never_overwrite(spark, odd_dir, tmp_path):
     assert got.count() == first.count()
     with pytest.raises(Exception):
         S.write_snapshot(first, root, run_id="0001")
+
+
+def test_harvest_run_writes_rows_counts_and_state(spark, odd_dir, tmp_path):
+    from terrasift.jobs import harvest as HJ
+    from terrasift.jobs.run import harvest_run
+    from terrasift.operators import state as S
+
+    paths = harvest_run(spark, odd_dir, str(tmp_path / "out"), str(tmp_path / "state"), run_id="r1")
+    rows = spark.read.parquet(paths["rows"])
+    assert rows.count() == HJ.harvest_territory_rows(spark, odd_dir).count() > 0
+    counts = spark.read.parquet(paths["resource_counts"])
+    assert counts.agg(F.sum("kept_rows")).first()[0] == rows.count()
+    assert counts.filter(F.col("kept_rows") > F.col("total_rows")).count() == 0
+    assert S.latest_snapshot(spark, str(tmp_path / "state")).count() > 0
