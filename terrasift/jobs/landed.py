@@ -85,6 +85,17 @@ def inventory_files(spark: SparkSession, tables_dir: str) -> DataFrame:
         "file_id", "dataset_id", fmt.alias("format"), "bytes", F.coalesce("records", F.lit(0)).alias("records"))
 
 
+INVENTORY_FILES_SQL = f"""
+WITH counts AS (SELECT file_id, count(*) AS records FROM {Q.dedup_cells()} GROUP BY file_id)
+SELECT l.file_id, l.dataset_id,
+  coalesce(lower(l.declared_format),
+           nullif(lower(regexp_extract(regexp_replace(l.url, '[?#].*$', ''), '\\.([A-Za-z0-9]+)$', 1)), '')) AS format,
+  l.bytes, coalesce(c.records, 0) AS records
+FROM landed_files l LEFT JOIN counts c USING (file_id)
+WHERE l.member IS NULL OR NOT contains(l.member, '__MACOSX')
+"""
+
+
 def audit_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per dataset: files, files with U+FFFD characters, and their total count.
 

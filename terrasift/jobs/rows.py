@@ -294,6 +294,51 @@ def filter_by_geometry(spark, tables_dir):
     return C.filter_by_geometry(t.cells, terr)
 
 
+_NUM = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_IN_BOX = (f"lat BETWEEN {Q.BBOX['lat_min']} AND {Q.BBOX['lat_max']} "
+           f"AND lon BETWEEN {Q.BBOX['lon_min']} AND {Q.BBOX['lon_max']}")
+
+
+def _any_pair_sql(lons: str, lats: str) -> str:
+    return (f"len(list_filter(list_zip({lons}, {lats}), lambda p: TRY_CAST(p[2] AS DOUBLE) BETWEEN "
+            f"{Q.BBOX['lat_min']} AND {Q.BBOX['lat_max']} AND TRY_CAST(p[1] AS DOUBLE) BETWEEN "
+            f"{Q.BBOX['lon_min']} AND {Q.BBOX['lon_max']})) > 0")
+
+
+def _geometry_sql(t: str) -> str:
+    coords = (f"CASE WHEN json_type({t}, '$.geometry') = 'OBJECT' THEN json_extract({t}, '$.geometry.coordinates')::VARCHAR "
+              f"ELSE json_extract({t}, '$.coordinates')::VARCHAR END")
+    pair = f"'\\[\\s*({_NUM})\\s*,\\s*({_NUM})'"
+    wkt_point = r"'(?i)^POINT\s*\(\s*(-?[0-9]+\.?[0-9]*)\s+(-?[0-9]+\.?[0-9]*)\s*\)$'"
+    wkt_pair = r"'(-?[0-9]+\.[0-9]+)\s+(-?[0-9]+\.[0-9]+)'"
+    parts = f"string_split(replace({t}, ';', ','), ',')"
+    num = r"'^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+    lat0 = f"CASE WHEN regexp_matches({Q.trim(parts + '[1]')}, {num}) THEN TRY_CAST({Q.trim(parts + '[1]')} AS DOUBLE) END"
+    lon0 = f"CASE WHEN regexp_matches({Q.trim(parts + '[2]')}, {num}) THEN TRY_CAST({Q.trim(parts + '[2]')} AS DOUBLE) END"
+    return f"""coalesce(CASE
+  WHEN {t} = '' THEN false
+  WHEN starts_with({t}, '{{') THEN CASE WHEN json_valid({t}) THEN
+      {_any_pair_sql(f"regexp_extract_all({coords}, {pair}, 1)", f"regexp_extract_all({coords}, {pair}, 2)")} END
+  WHEN starts_with({t}, '[') THEN false
+  WHEN regexp_matches({t}, {wkt_point}) THEN
+      TRY_CAST(regexp_extract({t}, {wkt_point}, 2) AS DOUBLE) BETWEEN {Q.BBOX['lat_min']} AND {Q.BBOX['lat_max']}
+      AND TRY_CAST(regexp_extract({t}, {wkt_point}, 1) AS DOUBLE) BETWEEN {Q.BBOX['lon_min']} AND {Q.BBOX['lon_max']}
+  WHEN upper(substr({t}, 1, 3)) IN ('POL', 'MUL', 'LIN', 'GEO') THEN
+      {_any_pair_sql(f"regexp_extract_all({t}, {wkt_pair}, 1)", f"regexp_extract_all({t}, {wkt_pair}, 2)")}
+  WHEN len({parts}) < 2 THEN false
+  ELSE ({lat0}) BETWEEN {Q.BBOX['lat_min']} AND {Q.BBOX['lat_max']}
+       AND ({lon0}) BETWEEN {Q.BBOX['lon_min']} AND {Q.BBOX['lon_max']}
+END, false)"""
+
+
+FILTER_BY_GEOMETRY_SQL = f"""
+SELECT file_id, row_no, record FROM (
+  SELECT file_id, row_no, record, coalesce({Q.trim("record[" + _first_key_sql("contains(k, 'geo')") + "]")}, '') AS t
+  FROM {Q.dedup_cells()})
+WHERE {_geometry_sql('t')}
+"""
+
+
 def filter_multilevel(spark, tables_dir):
     """Commune-level rows of members and EPCI-level rows of the territory."""
     t, terr = load(spark, tables_dir)

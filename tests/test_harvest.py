@@ -20,6 +20,7 @@ CASES = [
     (LJ.sniff_delimiter, LJ.SNIFF_DELIMITER_SQL),
     (LJ.preview_rows, LJ.PREVIEW_ROWS_SQL),
     (LJ.audit_encoding, LJ.AUDIT_ENCODING_SQL),
+    (LJ.inventory_files, LJ.INVENTORY_FILES_SQL),
 ]
 
 

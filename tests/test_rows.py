@@ -21,6 +21,7 @@ CASES = [
     (R.filter_by_constituency, R.FILTER_BY_CONSTITUENCY_SQL),
     (R.filter_by_address, R.FILTER_BY_ADDRESS_SQL),
     (R.filter_by_latlon, R.FILTER_BY_LATLON_SQL),
+    (R.filter_by_geometry, R.FILTER_BY_GEOMETRY_SQL),
     (R.filter_multilevel, R.FILTER_MULTILEVEL_SQL),
     (R.filter_dictionary_rows, R.FILTER_DICTIONARY_ROWS_SQL),
     (R.build_registry, R.BUILD_REGISTRY_SQL),
