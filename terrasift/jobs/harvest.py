@@ -256,7 +256,7 @@ WHERE record['batiment_groupe_id'] IN (SELECT batiment_groupe_id FROM parents)
 
 def write_buildings(kept: DataFrame, out_dir: str) -> None:
     """One output folder per parent or child table (`file_id=<id>/`)."""
-    kept.write.mode("overwrite").partitionBy("file_id").json(out_dir)
+    kept.write.mode("errorifexists").partitionBy("file_id").json(out_dir)
 
 
 def audit_false_positives(spark: SparkSession, tables_dir: str, min_removed: int = 50_000,

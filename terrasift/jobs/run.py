@@ -33,7 +33,7 @@ def harvest_run(spark: SparkSession, tables_dir: str, out_dir: str, state_root:
     counts = H.resource_counts(files, t.cells, written.select("dataset_id", "resource_id", "file_id", "row_no"),
                                t.file_count)
     counts_dir = f"{out_dir.rstrip('/')}/resource_counts"
-    counts.write.mode("overwrite").parquet(counts_dir)
+    counts.write.mode("errorifexists").parquet(counts_dir)
     new_state = ST.update_harvest_state(spark, tables_dir).withColumn("saved_at", F.current_timestamp())
     snapshot = S.write_snapshot(new_state, state_root, run_id)
     return {"rows": rows_dir, "resource_counts": counts_dir, "state": snapshot}

@@ -220,10 +220,10 @@ def write_by_resource(kept: DataFrame, out_dir: str, fmt: str = "json") -> None:
     """Write kept rows as one folder per resource id (`resource_id=<id>/`).
 
     Partitioning by the resource id, never by a slug of its title, keeps two
-    resources with the same title apart.
+    resources with the same title apart. `out_dir` must be new: nothing is overwritten.
     """
     (kept.repartition("resource_id", "file_id")
-     .write.mode("overwrite").partitionBy("resource_id").format(fmt).save(out_dir))
+     .write.mode("errorifexists").partitionBy("resource_id").format(fmt).save(out_dir))
 
 
 def resource_counts(files: DataFrame, cells: DataFrame, kept: DataFrame, file_count: int | None = None) -> DataFrame:

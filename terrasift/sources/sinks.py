@@ -3,7 +3,8 @@
 Kept rows are in long form (file_id, row_no, record map); each file keeps its own
 header order, taken from `file_headers`. Writers partition output by resource id, so
 two resources with the same title never overwrite each other, and no resource is
-gathered into one task: each output folder is a directory of part files.
+gathered into one task: each output folder is a directory of part files. Writers
+take a new folder and fail if it exists; they never delete anything.
 """
 
 from __future__ import annotations
@@ -54,7 +55,7 @@ def write_csv(lines: DataFrame, out_dir: str) -> None:
     """One folder per resource, file and part; each part file starts with the header line."""
     (lines.repartition("resource_id", "file_id", "part")
      .sortWithinPartitions("resource_id", "file_id", "part", "line_no")
-     .select("resource_id", "file_id", "part", "line").write.mode("overwrite")
+     .select("resource_id", "file_id", "part", "line").write.mode("errorifexists")
      .partitionBy("resource_id", "file_id", "part").text(out_dir))
 
 
@@ -64,7 +65,7 @@ def json_lines(kept: DataFrame) -> DataFrame:
 
 
 def write_json(lines: DataFrame, out_dir: str) -> None:
-    lines.write.mode("overwrite").partitionBy("resource_id").text(out_dir)
+    lines.write.mode("errorifexists").partitionBy("resource_id").text(out_dir)
 
 
 def geojson_collections(features: DataFrame, layer: str = "file_id", chunk_size: int = 50_000) -> DataFrame:
@@ -86,4 +87,4 @@ def geojson_collections(features: DataFrame, layer: str = "file_id", chunk_size:
 
 
 def write_geojson(collections: DataFrame, out_dir: str) -> None:
-    collections.select("layer", "text").write.mode("overwrite").partitionBy("layer").text(out_dir)
+    collections.select("layer", "text").write.mode("errorifexists").partitionBy("layer").text(out_dir)
