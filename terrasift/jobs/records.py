@@ -23,7 +23,6 @@ from terrasift.operators import state as S
 PORTAL_SOURCE = "data.gouv.fr"
 FALLBACK_CAPTION = "Producteur de données ouvertes"
 NEARLY_EMPTY = 40
-SERVICE_PARAMETERS = ("versions", "layer", "default_crs", "formats")
 DEFAULT_CRS = "EPSG:4326"
 
 

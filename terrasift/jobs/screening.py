@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrasift.functions.text import strip_ws
 from terrasift.jobs import discovery as D
 from terrasift.jobs.common import SETTINGS, load
 from terrasift.jobs.state import review_status

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from terrasift.functions.text import folder_name, strip_ws
 from terrasift.functions.text import summarize_text as synopsis_of
-from terrasift.jobs import harvest as HJ
 from terrasift.jobs import sql as Q
 from terrasift.jobs.common import load
 from terrasift.operators import harvest as H
