@@ -187,11 +187,27 @@ def changed_layer_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     sig = F.struct("title", "layers_sig", "layers")
     g = last2.groupBy("service_url").agg(F.count("*").alias("n"), F.max_by(sig, "fetched_at").alias("a"),
                                          F.min_by(sig, "fetched_at").alias("b"))
-    same = F.col("a.title").eqNullSafe(F.col("b.title")) & (F.col("a.layers_sig") == F.col("b.layers_sig"))
+    # Null-safe on the whole sorted list: a layer without a title or box is equal to itself.
+    same = F.col("a.title").eqNullSafe(F.col("b.title")) & F.col("a.layers_sig").eqNullSafe(F.col("b.layers_sig"))
     status = F.when(F.col("n") < 2, "new").when(same, "unchanged").otherwise("changed")
     return g.select("service_url", status.alias("status"), F.col("a.layers").alias("layers"))
 
 
+CHANGED_LAYER_SETS_SQL = """
+WITH f AS (SELECT service_url, fetched_at, min(service_title) AS title,
+                  list_sort(list({'n': layer_name, 't': layer_title, 'b': bbox})) AS sig, count(*) AS layers
+           FROM service_layers GROUP BY service_url, fetched_at),
+r AS (SELECT *, row_number() OVER (PARTITION BY service_url ORDER BY fetched_at DESC) AS rn,
+             count(*) OVER (PARTITION BY service_url) AS n FROM f)
+SELECT a.service_url,
+  CASE WHEN a.n < 2 THEN 'new'
+       WHEN a.title IS NOT DISTINCT FROM b.title AND a.sig IS NOT DISTINCT FROM b.sig THEN 'unchanged'
+       ELSE 'changed' END AS status,
+  a.layers
+FROM r a LEFT JOIN r b ON a.service_url = b.service_url AND b.rn = 2 WHERE a.rn = 1
+"""
+
+
 def union_state_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Output folder -> (source, key) over every saved state; the later save, then the later source, wins."""
     t, _ = load(spark, tables_dir)
@@ -334,6 +350,18 @@ def summarize_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.unionByName(tri.select(F.lit("triage").alias("source"), "entries", "published", "with_rows"))
 
 
+SUMMARIZE_STATE_SQL = f"""
+WITH st AS {_LATEST_STATE_SQL}
+SELECT source, count(*) AS entries, count(*) FILTER (WHERE coalesce(published, false)) AS published,
+       count(*) FILTER (WHERE coalesce(matched_rows, 0) > 0) AS with_rows
+FROM st GROUP BY source
+UNION ALL
+SELECT 'triage', (SELECT count(DISTINCT dataset_id) FROM triage_log),
+       (SELECT count(*) FROM ({APPLY_REVIEW_DECISIONS_SQL}) WHERE status = 'candidate'),
+       (SELECT count(*) FROM ({TRACK_FAILURES_SQL}) WHERE recommend_exclude)
+"""
+
+
 def publish_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Folders whose winning state is unpublished with rows (pending), and keys with no folder."""
     t, _ = load(spark, tables_dir)

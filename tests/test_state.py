@@ -17,6 +17,8 @@ CASES = [
     (ST.track_failures, ST.TRACK_FAILURES_SQL),
     (ST.apply_review_decisions, ST.APPLY_REVIEW_DECISIONS_SQL),
     (ST.publish_queue, ST.PUBLISH_QUEUE_SQL),
+    (ST.changed_layer_sets, ST.CHANGED_LAYER_SETS_SQL),
+    (ST.summarize_state, ST.SUMMARIZE_STATE_SQL),
 ]
 
 
