@@ -348,6 +348,22 @@ def resolve_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
                           (F.coalesce(F.col("_exact"), F.lit(False)) | F.col("_norm_hit").isNotNull()).alias("found"))
 
 
+RESOLVE_COLUMNS_SQL = f"""
+WITH files AS ({_HARVEST_FILES_SQL}),
+pairs AS (SELECT file_id, e.key AS role, e.value AS name FROM files, LATERAL (SELECT unnest(map_entries(roles)) AS e)),
+h AS (SELECT DISTINCT file_id, pos, header FROM file_headers),
+j AS (
+  SELECT p.file_id, p.role, p.name,
+    EXISTS (SELECT 1 FROM h WHERE h.file_id = p.file_id AND h.header = p.name) AS exact,
+    (SELECT arg_max(h.header, h.pos) FROM h WHERE h.file_id = p.file_id
+       AND {Q.name_norm('h.header')} = {Q.name_norm('p.name')}) AS by_norm
+  FROM pairs p)
+SELECT file_id, role, name, CASE WHEN exact THEN name ELSE coalesce(by_norm, name) END AS resolved,
+       exact OR by_norm IS NOT NULL AS found
+FROM j
+"""
+
+
 def retype_code_role(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Roles per file after moving a code column voted postal to the postal role.
 
@@ -366,3 +382,27 @@ def retype_code_role(spark: SparkSession, tables_dir: str) -> DataFrame:
         lambda k, v: v.isNotNull())
     f = f.withColumn("roles", F.when(cp, moved).otherwise(F.col("roles")))
     return f.select("file_id", F.explode("roles").alias("role", "header"))
+
+
+RETYPE_CODE_ROLE_SQL = f"""
+WITH files AS ({_HARVEST_FILES_SQL}),
+nat AS (
+  SELECT file_id, CASE WHEN i >= 3 * greatest(p, 1) THEN 'insee' WHEN p >= 3 * greatest(i, 1) THEN 'cp'
+                       ELSE 'inconnue' END AS nature
+  FROM (SELECT file_id,
+          count(*) FILTER (WHERE v IN {Q.ALL_CODES} AND v NOT IN {Q.ALL_POSTAL}) AS i,
+          count(*) FILTER (WHERE v IN {Q.ALL_POSTAL} AND v NOT IN {Q.ALL_CODES}) AS p
+        FROM (SELECT file_id, {Q.trim("record[roles['code']]")} AS v
+              FROM {Q.dedup_cells()} c JOIN files f USING (file_id) WHERE roles['code'] IS NOT NULL)
+        GROUP BY file_id)),
+entries AS (SELECT f.file_id, e.key AS role, e.value AS header, n.nature, f.roles
+            FROM files f LEFT JOIN nat n USING (file_id), LATERAL (SELECT unnest(map_entries(f.roles)) AS e))
+SELECT file_id, role, header FROM entries
+WHERE NOT (roles['code'] IS NOT NULL AND coalesce(nature, '') = 'cp')
+UNION ALL
+SELECT DISTINCT file_id, role, header FROM entries
+WHERE roles['code'] IS NOT NULL AND coalesce(nature, '') = 'cp' AND role NOT IN ('code', 'department', 'postal')
+UNION ALL
+SELECT DISTINCT file_id, 'postal', coalesce(roles['postal'], roles['code']) FROM entries
+WHERE roles['code'] IS NOT NULL AND coalesce(nature, '') = 'cp'
+"""

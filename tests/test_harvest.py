@@ -17,6 +17,8 @@ CASES = [
     (HJ.profile_coverage, HJ.PROFILE_COVERAGE_SQL),
     (HJ.harvest_flows, HJ.HARVEST_FLOWS_SQL),
     (HJ.harvest_buildings, HJ.HARVEST_BUILDINGS_SQL),
+    (HJ.resolve_columns, HJ.RESOLVE_COLUMNS_SQL),
+    (HJ.retype_code_role, HJ.RETYPE_CODE_ROLE_SQL),
     (LJ.sniff_delimiter, LJ.SNIFF_DELIMITER_SQL),
     (LJ.preview_rows, LJ.PREVIEW_ROWS_SQL),
     (LJ.audit_encoding, LJ.AUDIT_ENCODING_SQL),
