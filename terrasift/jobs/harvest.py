@@ -312,6 +312,19 @@ def pick_best_member(spark: SparkSession, tables_dir: str) -> DataFrame:
     return best.select("resource_id", "file_id", "member", "has_match")
 
 
+PICK_BEST_MEMBER_SQL = f"""
+WITH cov AS ({PROFILE_COVERAGE_SQL}),
+m AS (SELECT l.resource_id, l.file_id, l.member, coalesce(c.matched, 0) > 0 AS has_match,
+        CASE lower(regexp_extract(l.member, '\\.([A-Za-z0-9]+)$', 1)) WHEN 'csv' THEN 0 WHEN 'geojson' THEN 1
+             ELSE 2 END AS kind
+      FROM landed_files l LEFT JOIN cov c USING (file_id)
+      WHERE l.member IS NOT NULL AND NOT contains(l.member, '__MACOSX'))
+SELECT resource_id, file_id, member, has_match FROM (
+  SELECT *, row_number() OVER (PARTITION BY resource_id ORDER BY has_match DESC, kind, member, file_id) AS rn FROM m)
+WHERE rn = 1
+"""
+
+
 def profile_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per dataset: matches summed over its non-dictionary files; the best file and its total."""
     t, _ = load(spark, tables_dir)
@@ -326,6 +339,23 @@ def profile_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _profile_datasets_sql() -> str:
+    from terrasift.jobs.landed import SCREEN_PAYLOADS_SQL
+
+    return f"""
+WITH cov AS ({PROFILE_COVERAGE_SQL}),
+kinds AS ({SCREEN_PAYLOADS_SQL}),
+f AS (SELECT c.*, l.dataset_id FROM cov c JOIN landed_files l USING (file_id)
+      WHERE c.file_id NOT IN (SELECT file_id FROM kinds WHERE kind = 'dictionary'))
+SELECT dataset_id, sum(matched)::BIGINT AS matched, arg_min(file_id, (-matched, file_id)) AS best_file_id,
+       arg_min(total, (-matched, file_id)) AS total
+FROM f GROUP BY dataset_id
+"""
+
+
+PROFILE_DATASETS_SQL = _profile_datasets_sql()
+
+
 def resolve_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Configured role headers mapped to each file's real headers.
 

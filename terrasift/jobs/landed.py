@@ -41,6 +41,32 @@ def screen_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.screen_payloads(t.landed_files, t.file_headers)
 
 
+def _ci_hex(word: str) -> str:
+    """Hex pattern of an ASCII word in any letter case."""
+    out = []
+    for ch in word:
+        if ch.isalpha():
+            out.append(f"(?:{ord(ch.upper()):02X}|{ord(ch.lower()):02X})")
+        else:
+            out.append(f"{ord(ch):02X}")
+    return "".join(out)
+
+
+_HTML_HEX = ("^(?:20|09|0A|0B|0C|0D|EFBBBF)*(?:" + _ci_hex("<!doctype html") + "|" + _ci_hex("<html") + ")")
+
+SCREEN_PAYLOADS_SQL = f"""
+WITH first AS (SELECT file_id, lower({Q.trim('min(header)')}) AS h0 FROM file_headers WHERE pos = 0 GROUP BY file_id)
+SELECT l.file_id,
+  CASE WHEN starts_with(hex(l.prefix), '504B0304') OR starts_with(hex(l.prefix), '1F8B')
+            OR starts_with(hex(l.prefix), '425A68') OR starts_with(hex(l.prefix), '50415231')
+            OR starts_with(hex(l.prefix), '25504446') THEN 'binary'
+       WHEN regexp_matches(hex(l.prefix), '{_HTML_HEX}') THEN 'html'
+       WHEN f.h0 IN ('colonne', 'column', 'champ', 'field', 'variable', 'nom', 'libelle') THEN 'dictionary'
+       ELSE 'data' END AS kind
+FROM landed_files l LEFT JOIN first f USING (file_id)
+"""
+
+
 def scan_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ordered column names split from each file's header line."""
     t, _ = load(spark, tables_dir)

@@ -18,6 +18,9 @@ CASES = [
     (HJ.harvest_flows, HJ.HARVEST_FLOWS_SQL),
     (HJ.harvest_buildings, HJ.HARVEST_BUILDINGS_SQL),
     (HJ.resolve_columns, HJ.RESOLVE_COLUMNS_SQL),
+    (HJ.pick_best_member, HJ.PICK_BEST_MEMBER_SQL),
+    (HJ.profile_datasets, HJ.PROFILE_DATASETS_SQL),
+    (LJ.screen_payloads, LJ.SCREEN_PAYLOADS_SQL),
     (HJ.retype_code_role, HJ.RETYPE_CODE_ROLE_SQL),
     (LJ.sniff_delimiter, LJ.SNIFF_DELIMITER_SQL),
     (LJ.preview_rows, LJ.PREVIEW_ROWS_SQL),
