@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrasift.functions.text import layer_slug
+from terrasift.jobs.services import SELECT_LAYERS_SQL
+from terrasift.jobs.state import CHANGED_LAYER_SETS_SQL
 from terrasift.jobs import harvest as HJ
 from terrasift.jobs.common import load
 from terrasift.jobs.files import filter_features
@@ -71,3 +73,20 @@ def scan_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     from terrasift.sources.readers import features_from_collections
 
     return features_from_collections(sink_geojson(spark, tables_dir))
+
+
+HARVEST_SERVICES_SQL = f"""
+SELECT s.service_url, s.layer_row_id, s.layer_name, s.reason, c.status AS service_status,
+  regexp_replace(regexp_replace(s.layer_name, '^.*:', ''), '[^A-Za-z0-9_.-]', '_', 'g') || '.geojson' AS file,
+  CASE WHEN c.status = 'unchanged' THEN 'skip' ELSE 'fetch' END AS action
+FROM ({SELECT_LAYERS_SQL}) s LEFT JOIN ({CHANGED_LAYER_SETS_SQL}) c USING (service_url)
+"""
+
+
+def _sink_json_sql() -> str:
+    from terrasift.jobs.harvest import HARVEST_TERRITORY_ROWS_SQL
+
+    return f"SELECT resource_id, to_json(record)::VARCHAR AS value FROM ({HARVEST_TERRITORY_ROWS_SQL})"
+
+
+SINK_JSON_SQL = _sink_json_sql()

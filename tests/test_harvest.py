@@ -111,3 +111,12 @@ def test_scan_features_reads_back_sink(spark, odd_dir):
 
     feats = OJ.scan_features(spark, odd_dir)
     assert feats.count() == FJ.filter_features(spark, odd_dir).count() > 0
+
+
+@pytest.mark.parametrize("folder", ["sf_mid", "odd_dir"])
+def test_output_jobs_match_sql(spark, request, folder):
+    from terrasift.jobs import output as OJ
+
+    tables = request.getfixturevalue(folder)
+    assert_same(OJ.harvest_services(spark, tables), tables, OJ.HARVEST_SERVICES_SQL)
+    assert_same(OJ.sink_json(spark, tables), tables, OJ.SINK_JSON_SQL)
