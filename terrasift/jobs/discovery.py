@@ -363,3 +363,60 @@ def summarize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     t, _ = load(spark, tables_dir)
     h = P.latest_hits(t.portal_hits)
     return h.select("dataset_id", synopsis_of(F.col("description"), F.col("title")).alias("synopsis"))
+
+
+def synopsis_sql(description: str, title: str) -> str:
+    """The synopsis rule in DuckDB: title when nearly empty, else cleaned and cut at a word."""
+    t = Q.trim(f"coalesce({description}, '')")
+    v = f"regexp_replace({t}, '\\[([^\\]]*)\\]\\([^)]*\\)', '\\1', 'g')"
+    v = f"regexp_replace({v}, '[*_#`]', '', 'g')"
+    v = Q.trim(f"regexp_replace({v}, '{Q.WS}+', ' ', 'g')")
+    head = f"substr({v}, 1, 150)"
+    cut = f"CASE WHEN contains({head}, ' ') THEN regexp_extract({head}, '^(.*) ', 1) ELSE {head} END"
+    cut = f"regexp_replace({cut}, '[,;:. ]+$', '')"
+    return (f"CASE WHEN length({t}) < 40 THEN {title} WHEN length({v}) > 150 THEN {cut} || '…' "
+            f"ELSE {v} END")
+
+
+SUMMARIZE_TEXT_SQL = f"""
+SELECT dataset_id, {synopsis_sql('description', 'title')} AS synopsis FROM {_latest_hits_sql()}
+"""
+
+_EMAIL_SQL = Q.trim("regexp_replace(c.email, '(?i)\\s*(\\[@\\]|\\[at\\]|\\(at\\))\\s*', '@', 'g')")
+_VALID_SQL = f"coalesce(regexp_matches({_EMAIL_SQL}, '^[^@\\s]+@[^@\\s]+\\.[^@\\s.]+$'), false)"
+
+
+def _slug_email_sql(name: str) -> str:
+    v = f"regexp_replace(strip_accents(coalesce({name}, '')), '[^\\x00-\\x7F]', '', 'g')"
+    v = f"lower(regexp_replace(regexp_replace({v}, '[^A-Za-z0-9]+', '-', 'g'), '^-+|-+$', '', 'g'))"
+    v = f"substr({v}, 1, 64)"
+    return f"(CASE WHEN {v} = '' THEN 'contact' ELSE {v} END || '@example.org')"
+
+
+_CONTACT_NAME_SQL = (f"coalesce(nullif({Q.trim('c.name')}, ''), nullif({Q.trim('c.organization.name')}, ''))")
+
+CLEAN_EMAILS_SQL = f"""
+WITH h AS {_latest_hits_sql()},
+cp AS (SELECT h.dataset_id, u.pos - 1 AS position, u.c
+       FROM h, LATERAL (SELECT unnest(h.contact_points) AS c, generate_subscripts(h.contact_points, 1) AS pos) u)
+SELECT dataset_id, position::INTEGER AS position,
+  CASE WHEN {_VALID_SQL.replace('c.email', 'cp.c.email')} THEN {_EMAIL_SQL.replace('c.email', 'cp.c.email')}
+       ELSE {_slug_email_sql(_CONTACT_NAME_SQL.replace('c.', 'cp.c.'))} END AS email,
+  {_VALID_SQL.replace('c.email', 'cp.c.email')} AS valid
+FROM cp
+"""
+
+RESOLVE_CONTACTS_SQL = f"""
+WITH h AS {_latest_hits_sql()},
+cp AS (SELECT h.dataset_id, u.pos AS position, u.c
+       FROM h, LATERAL (SELECT unnest(h.contact_points) AS c, generate_subscripts(h.contact_points, 1) AS pos) u),
+good AS (SELECT dataset_id, arg_min({_CONTACT_NAME_SQL.replace('c.', 'cp.c.')}, position) AS n,
+                arg_min({_EMAIL_SQL.replace('c.email', 'cp.c.email')}, position) AS e
+         FROM cp WHERE {_VALID_SQL.replace('c.email', 'cp.c.email')}
+           AND {_CONTACT_NAME_SQL.replace('c.', 'cp.c.')} IS NOT NULL GROUP BY dataset_id)
+SELECT h.dataset_id,
+  coalesce(g.n, CASE WHEN {Q.trim('h.organization.name')} <> '' THEN h.organization.name ELSE 'Contact' END) AS contact_name,
+  coalesce(g.e, {_slug_email_sql("CASE WHEN " + Q.trim('h.organization.name') + " <> '' THEN h.organization.name ELSE 'Contact' END")}) AS email,
+  g.dataset_id IS NULL AS fallback
+FROM h LEFT JOIN good g USING (dataset_id)
+"""

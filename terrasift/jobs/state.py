@@ -431,6 +431,18 @@ def backfill_synopses(spark: SparkSession, tables_dir: str, old: DataFrame | Non
                     F.when(changed, F.lit(False)).otherwise(F.col("published")).alias("published"))
 
 
+def _backfill_synopses_sql() -> str:
+    from terrasift.jobs.discovery import synopsis_sql
+
+    return f"""
+SELECT s.key, {synopsis_sql('h.description', 'h.title')} AS synopsis, true AS changed, false AS published
+FROM (SELECT * FROM {_LATEST_STATE_SQL} WHERE source = 'portal') s JOIN {_LATEST_HITS_SQL} h ON h.dataset_id = s.key
+"""
+
+
+BACKFILL_SYNOPSES_SQL = _backfill_synopses_sql()
+
+
 # ---------------------------------------------------------------------------
 # Harvest state update and run summary
 

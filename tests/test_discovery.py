@@ -23,6 +23,9 @@ CASES = [
     (D.slugify_titles, D.SLUGIFY_TITLES_SQL),
     (D.clean_publisher_names, D.CLEAN_PUBLISHER_NAMES_SQL),
     (D.normalize_dates, D.NORMALIZE_DATES_SQL),
+    (D.summarize_text, D.SUMMARIZE_TEXT_SQL),
+    (D.clean_emails, D.CLEAN_EMAILS_SQL),
+    (D.resolve_contacts, D.RESOLVE_CONTACTS_SQL),
 ]
 
 

@@ -19,6 +19,7 @@ CASES = [
     (ST.publish_queue, ST.PUBLISH_QUEUE_SQL),
     (ST.changed_layer_sets, ST.CHANGED_LAYER_SETS_SQL),
     (ST.summarize_state, ST.SUMMARIZE_STATE_SQL),
+    (ST.backfill_synopses, ST.BACKFILL_SYNOPSES_SQL),
 ]
 
 
