@@ -120,6 +120,33 @@ def filter_features(spark: SparkSession, tables_dir: str, prop: str | None = Non
     return distinct_rows(rows.filter(F.coalesce(keep, F.lit(False))).select("file_id", "row_no"))
 
 
+def _filter_features_sql() -> str:
+    from terrasift.jobs.rows import _first_key_sql, _geometry_sql
+
+    t = "t"
+    gtype = (f"CASE WHEN json_valid({t}) THEN CASE WHEN json_type({t}, '$.geometry') = 'OBJECT' "
+             f"THEN json_extract_string({t}, '$.geometry.type') ELSE json_extract_string({t}, '$.type') END END")
+    coords = (f"CASE WHEN json_type({t}, '$.geometry') = 'OBJECT' THEN json_extract({t}, '$.geometry.coordinates')::VARCHAR "
+              f"ELSE json_extract({t}, '$.coordinates')::VARCHAR END")
+    num = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+    pair = f"'\\[\\s*({num})\\s*,\\s*({num})'"
+    first_in_box = (f"coalesce(TRY_CAST(regexp_extract({coords}, {pair}, 2) AS DOUBLE) BETWEEN {Q.BBOX['lat_min']} AND "
+                    f"{Q.BBOX['lat_max']} AND TRY_CAST(regexp_extract({coords}, {pair}, 1) AS DOUBLE) BETWEEN "
+                    f"{Q.BBOX['lon_min']} AND {Q.BBOX['lon_max']}, false)")
+    is_point = f"((starts_with({t}, '{{') AND coalesce({gtype}, '') = 'Point') OR regexp_matches({t}, '(?i)^POINT\\s*\\('))"
+    return f"""
+SELECT DISTINCT file_id, row_no FROM (
+  SELECT file_id, row_no, coalesce({Q.trim("record[" + _first_key_sql("contains(k, 'geo')") + "]")}, '') AS t
+  FROM cells WHERE len(list_filter(map_keys(record), lambda k: contains(k, 'geo'))) > 0)
+WHERE t <> '' AND (NOT {is_point} OR (CASE WHEN starts_with(t, '{{') THEN CASE WHEN json_valid(t) THEN {first_in_box}
+                                                                              ELSE false END
+                                          ELSE {_geometry_sql('t')} END))
+"""
+
+
+FILTER_FEATURES_SQL = _filter_features_sql()
+
+
 def union_ragged(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of the files of each dataset as one table in long form.
 

@@ -37,6 +37,23 @@ def classify_themes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return h.select("dataset_id", "theme", F.col("theme_score").alias("score"))
 
 
+def _classify_themes_sql() -> str:
+    corpus = ("translate(strip_accents(lower(concat_ws(' ', coalesce(title, ''), coalesce(description, ''), "
+              "coalesce(description_short, ''), coalesce(array_to_string(tags, ' '), '')))), '-_', '  ')")
+    parts = []
+    for rank, (theme, words) in enumerate(R.THEME_KEYWORDS):
+        score = " + ".join(f"(length(c) - length(replace(c, '{w}', ''))) // {len(w)}" for w in words)
+        parts.append(f"{{'s': {score}, 'r': {-rank}, 't': '{theme}'}}")
+    best = f"list_sort([{', '.join(parts)}], 'DESC')[1]"
+    return f"""
+SELECT dataset_id, CASE WHEN b.s > 0 THEN b.t ELSE '{R.DEFAULT_THEME}' END AS theme, b.s::BIGINT AS score
+FROM (SELECT dataset_id, {best} AS b FROM (SELECT dataset_id, {corpus} AS c FROM {D._latest_hits_sql()}))
+"""
+
+
+CLASSIFY_THEMES_SQL = _classify_themes_sql()
+
+
 def strip_preamble(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per dataset: the descriptive part of its description (after a first source line,
     before any generated text)."""

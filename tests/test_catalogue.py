@@ -99,3 +99,9 @@ def test_filter_features_keeps_only_in_box_points(spark, odd_dir):
     kept = FJ.filter_features(spark, odd_dir)
     assert kept.count() > 0
     assert kept.groupBy("file_id", "row_no").count().filter("count > 1").count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_filter_features_matches_sql(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    assert_same(FJ.filter_features(spark, tables), tables, FJ.FILTER_FEATURES_SQL)

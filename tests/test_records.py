@@ -58,3 +58,10 @@ def test_merge_keeps_existing_ids(spark, odd_dir):
     for r in merged.collect():
         if r.local_id in old:
             assert r.global_id == old[r.local_id]
+
+
+def test_classify_themes_matches_sql(spark, odd_dir, sf_mid):
+    from tests.compare import assert_same
+
+    for folder in (odd_dir, sf_mid):
+        assert_same(RJ.classify_themes(spark, folder), folder, RJ.CLASSIFY_THEMES_SQL)
