@@ -90,3 +90,30 @@ def _sink_json_sql() -> str:
 
 
 SINK_JSON_SQL = _sink_json_sql()
+
+
+def _csv_field_sql(v: str) -> str:
+    v = f"coalesce({v}, '')"
+    return (f"CASE WHEN contains({v}, ',') OR contains({v}, '\"') OR contains({v}, chr(10)) OR contains({v}, chr(13)) "
+            f"THEN '\"' || replace({v}, '\"', '\"\"') || '\"' ELSE {v} END")
+
+
+def _sink_csv_sql() -> str:
+    from terrasift.jobs.harvest import HARVEST_TERRITORY_ROWS_SQL
+
+    return f"""
+WITH kept AS ({HARVEST_TERRITORY_ROWS_SQL}),
+heads AS (SELECT file_id, list(header ORDER BY pos) AS headers
+          FROM (SELECT DISTINCT file_id, pos, header FROM file_headers) GROUP BY file_id),
+body AS (SELECT k.resource_id, k.file_id, (k.row_no // 1000000)::BIGINT AS part, k.row_no AS line_no,
+           array_to_string(list_transform(h.headers, lambda x: {_csv_field_sql('k.record[x]')}), ',') AS line
+         FROM kept k JOIN heads h USING (file_id))
+SELECT DISTINCT b.resource_id, b.file_id, b.part, -1::BIGINT AS line_no,
+       array_to_string(list_transform(h.headers, lambda x: {_csv_field_sql('x')}), ',') AS line
+FROM body b JOIN heads h USING (file_id)
+UNION ALL
+SELECT resource_id, file_id, part, line_no, line FROM body
+"""
+
+
+SINK_CSV_SQL = _sink_csv_sql()

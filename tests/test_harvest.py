@@ -120,3 +120,4 @@ def test_output_jobs_match_sql(spark, request, folder):
     tables = request.getfixturevalue(folder)
     assert_same(OJ.harvest_services(spark, tables), tables, OJ.HARVEST_SERVICES_SQL)
     assert_same(OJ.sink_json(spark, tables), tables, OJ.SINK_JSON_SQL)
+    assert_same(OJ.sink_csv(spark, tables), tables, OJ.SINK_CSV_SQL)
