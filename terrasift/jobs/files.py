@@ -50,6 +50,39 @@ def _dictionary_entries(t) -> DataFrame:
     return out.filter((F.coalesce("column", F.lit("")) != "") & (F.coalesce("label", F.lit("")) != ""))
 
 
+_DICT_ENTRIES_SQL = f"""
+WITH h AS (SELECT DISTINCT file_id, pos, header FROM file_headers),
+fl AS (SELECT file_id,
+         min(header) FILTER (WHERE pos = 0) AS h0,
+         arg_min(header, pos) FILTER (WHERE lower({Q.trim('header')}) = 'description fr') AS h_fr,
+         arg_min(header, pos) FILTER (WHERE contains(lower({Q.trim('header')}), 'description')) AS h_desc,
+         arg_min(header, pos) FILTER (WHERE pos = 1) AS h_p1,
+         bool_or(header = 'COD_VAR') AS codvar
+       FROM h GROUP BY file_id),
+files AS (SELECT *, coalesce(h_fr, h_desc, h_p1) AS label_h FROM fl
+          WHERE codvar OR lower({Q.trim('h0')}) IN ('colonne', 'column', 'champ', 'field', 'variable')),
+e AS (SELECT c.file_id, c.row_no,
+        CASE WHEN f.codvar THEN {Q.trim("c.record['COD_VAR']")} ELSE {Q.trim("c.record[f.h0]")} END AS "column",
+        CASE WHEN f.codvar THEN CASE WHEN coalesce({Q.trim("c.record['LIB_VAR_LONG']")}, '') <> ''
+                                     THEN {Q.trim("c.record['LIB_VAR_LONG']")} ELSE {Q.trim("c.record['LIB_VAR']")} END
+             ELSE {Q.trim("c.record[f.label_h]")} END AS label
+      FROM {Q.dedup_cells()} c JOIN files f USING (file_id))
+SELECT * FROM e WHERE coalesce("column", '') <> '' AND coalesce(label, '') <> ''
+"""
+
+SCAN_DICTIONARY_SQL = f'SELECT DISTINCT file_id, "column", label FROM ({_DICT_ENTRIES_SQL})'
+
+LABEL_COLUMNS_SQL = f"""
+WITH e AS (SELECT d.*, l.dataset_id FROM ({_DICT_ENTRIES_SQL}) d JOIN landed_files l USING (file_id)),
+firsts AS (SELECT dataset_id, "column" AS header, arg_min(label, (file_id, row_no)) AS label FROM e
+           GROUP BY dataset_id, "column"),
+heads AS (SELECT DISTINCT h.file_id, h.pos, h.header, l.dataset_id FROM file_headers h JOIN landed_files l USING (file_id)
+          WHERE h.file_id NOT IN (SELECT file_id FROM e))
+SELECT h.file_id, h.pos, h.header, coalesce(f.label, h.header) AS label
+FROM heads h LEFT JOIN firsts f ON f.dataset_id = h.dataset_id AND f.header = h.header
+"""
+
+
 def scan_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(column, label) pairs of every dictionary file, once per file."""
     t, _ = load(spark, tables_dir)

@@ -105,3 +105,10 @@ def test_filter_features_keeps_only_in_box_points(spark, odd_dir):
 def test_filter_features_matches_sql(spark, request, folder):
     tables = request.getfixturevalue(folder)
     assert_same(FJ.filter_features(spark, tables), tables, FJ.FILTER_FEATURES_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf_mid", "odd_dir"])
+def test_dictionary_jobs_match_sql(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    assert_same(FJ.scan_dictionary(spark, tables), tables, FJ.SCAN_DICTIONARY_SQL)
+    assert_same(FJ.label_columns(spark, tables), tables, FJ.LABEL_COLUMNS_SQL)
