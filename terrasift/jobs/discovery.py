@@ -358,6 +358,24 @@ def stable_ids(spark: SparkSession, tables_dir: str, zone: str | None = None) ->
     return r.select("dataset_id", "resource_id", uuid5(name).alias("local_id"), uuid5(media).alias("media_id"))
 
 
+def _uuid5_sql(name: str) -> str:
+    from terrasift.functions.ids import URL_NAMESPACE_HEX
+
+    h = f"sha1(unhex('{URL_NAMESPACE_HEX}') || encode({name}))"
+    return (f"substr({h}, 1, 8) || '-' || substr({h}, 9, 4) || '-5' || substr({h}, 14, 3) || '-' || "
+            f"translate(substr({h}, 17, 1), '0123456789abcdef', '89ab89ab89ab89ab') || substr({h}, 18, 3) || '-' || "
+            f"substr({h}, 21, 12)")
+
+
+STABLE_IDS_SQL = f"""
+WITH n AS (SELECT dataset_id, resource_id, '{DATASET_PAGE}' || dataset_id AS name, {_slug_sql('title')} AS slug
+           FROM {_latest_resources_sql()})
+SELECT dataset_id, resource_id, {_uuid5_sql('name')} AS local_id,
+       {_uuid5_sql("name || '/filtered/" + SETTINGS.zone + "/' || slug")} AS media_id
+FROM n
+"""
+
+
 def summarize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per dataset (latest hit): a short synopsis of its description, or its title."""
     t, _ = load(spark, tables_dir)

@@ -26,6 +26,7 @@ CASES = [
     (D.summarize_text, D.SUMMARIZE_TEXT_SQL),
     (D.clean_emails, D.CLEAN_EMAILS_SQL),
     (D.resolve_contacts, D.RESOLVE_CONTACTS_SQL),
+    (D.stable_ids, D.STABLE_IDS_SQL),
 ]
 
 
