@@ -19,6 +19,15 @@ def sniff_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.sniff_encoding(t.landed_files)
 
 
+SNIFF_ENCODING_SQL = f"""
+WITH h AS (SELECT file_id, regexp_replace(hex(prefix), '{L._CUT_TAIL}', '') AS x FROM landed_files)
+SELECT file_id, CASE WHEN x = '' THEN 'utf-8'
+                     WHEN try(decode(unhex(x))) IS NOT NULL AND starts_with(x, 'EFBBBF') THEN 'utf-8-sig'
+                     WHEN try(decode(unhex(x))) IS NOT NULL THEN 'utf-8' ELSE 'cp1252' END AS encoding
+FROM h
+"""
+
+
 def sniff_delimiter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The field delimiter of every file with a header line."""
     t, _ = load(spark, tables_dir)

@@ -23,6 +23,7 @@ CASES = [
     (LJ.screen_payloads, LJ.SCREEN_PAYLOADS_SQL),
     (HJ.retype_code_role, HJ.RETYPE_CODE_ROLE_SQL),
     (LJ.sniff_delimiter, LJ.SNIFF_DELIMITER_SQL),
+    (LJ.sniff_encoding, LJ.SNIFF_ENCODING_SQL),
     (LJ.preview_rows, LJ.PREVIEW_ROWS_SQL),
     (LJ.audit_encoding, LJ.AUDIT_ENCODING_SQL),
     (LJ.inventory_files, LJ.INVENTORY_FILES_SQL),
