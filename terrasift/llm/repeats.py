@@ -2,10 +2,12 @@
 
 A suffix is kept only where the hash of its first 26 words is the smallest among 25
 neighbouring places. Any two equal passages of 50 words select the same suffix, though only
-one word in thirteen starts one. Suffixes with equal heads meet when Spark groups them; heads
-found in one document only are dropped. Around the others the match is extended left and
-right: every 50-word stretch that holds the head is compared in full, and stretches that
-follow each other join to the longest repeated passage.
+one word in thirteen starts one. Spark sorts the suffixes by their heads; heads found in one
+document only are dropped. Each suffix stands for the 50-word stretches, 25 at most, that
+selected it. Suffixes whose surroundings are equal as far as these stretches reach are
+settled together; for one of each kind, the match is extended left and right by comparing
+the stretches themselves. Stretches that follow each other join to the longest repeated
+passage.
 """
 
 from __future__ import annotations
@@ -67,28 +69,44 @@ def stretches(values: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return text[whole], place[whole], least[whole], _runs(words, PASSAGE)[whole]
 
 
-def _heads(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def kept_suffixes(text: np.ndarray, head: np.ndarray, full: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Successive stretches that selected one suffix: first stretch, their number, hash of all their words.
+
+    They overlap, so the hashes of the first and the last one cover every word.
+    """
+    new = np.concatenate(([True], (head[1:] != head[:-1]) | (text[1:] != text[:-1])))
+    first = np.flatnonzero(new)
+    since = np.arange(len(head)) - np.repeat(first, np.diff(np.append(first, len(head))))
+    starts = np.flatnonzero(since % (PASSAGE - HEAD + 1) == 0)
+    n = np.diff(np.append(starts, len(head)))
+    mixed = (full[starts] * np.uint64(_BASE) + full[starts + n - 1]) * np.uint64(_BASE) + n.astype(np.uint64)
+    return starts, n, mixed ^ (mixed >> np.uint64(32))
+
+
+def _suffixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches, "text"):
-        text, _, head, _ = stretches(texts(part.column("text")))
+        text, place, head, full = stretches(texts(part.column("text")))
         if len(text):
-            new = np.concatenate(([True], (head[1:] != head[:-1]) | (text[1:] != text[:-1])))
-            yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(text[new])), pa.array(head[new].view(np.int64))], ["doc_id", "head"])
+            starts, _, around = kept_suffixes(text, head, full)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id").take(pa.array(text[starts])), *[pa.array(x[starts].view(np.int64)) for x in (place, head)], pa.array(around.view(np.int64))],
+                ["doc_id", "place", "head", "around"])
 
 
 def _extended(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The single stretches of the suffixes that are wanted from each text."""
     for part in slices(batches, "text"):
-        text, place, head, full = stretches(texts(part.column("text")))
-        heads = part.column("heads")
-        ends = np.cumsum(heads.value_lengths().to_numpy())
-        pairs = np.zeros(int(ends[-1]), [("text", np.int64), ("head", np.uint64)])
-        pairs["head"] = heads.flatten().to_numpy().view(np.uint64)
-        pairs["text"] = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
-        # One number per (text, head); both sides get it by the same rule.
-        key = lambda t, h: h * np.uint64(0xD1342543DE82EF95) + t.astype(np.uint64)
-        hit = np.isin(key(text, head), key(pairs["text"], pairs["head"]))
-        if hit.any():
+        text, _, head, full = stretches(texts(part.column("text")))
+        if len(text):
+            starts, n, around = kept_suffixes(text, head, full)
+            known, low, high = part.column("wanted").flatten().flatten()
+            _, own, asked = np.intersect1d(around, known.to_numpy().view(np.uint64), return_indices=True)
+            n, ends = n[own], np.cumsum(n[own])
+            step = np.arange(n.sum()) - np.repeat(ends - n, n)
+            asked = pa.array(np.repeat(asked, n))
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").take(pa.array(text[hit])), pa.array(place[hit]), pa.array(full[hit].view(np.int64))], ["doc_id", "place", "full"])
+                [known.take(asked), pa.array(step), pa.array(full[np.repeat(starts[own], n) + step].view(np.int64)), low.take(asked), high.take(asked)],
+                ["around", "step", "full", "low", "high"])
 
 
 def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -102,17 +120,28 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     """
     keyed = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).filter("doc_id is not null and text is not null")
     kind = keyed.schema["doc_id"].dataType.simpleString()
-    heads = stored(keyed.mapInArrow(_heads, f"doc_id {kind}, head long"), "suffixes")
-    shared = heads.groupBy("head").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high").select(F.col("head").alias("shared"))
-    wanted = heads.join(shared, heads["head"] == shared["shared"]).groupBy(F.col("doc_id").alias("of")).agg(F.collect_set("head").alias("heads"))
-    near = keyed.join(wanted, keyed.doc_id == wanted.of).select("doc_id", "text", "heads")
-    full = stored(near.mapInArrow(_extended, f"doc_id {kind}, place long, full long"), "stretches")
-    found = full.groupBy("full").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).filter("first_id < last_id").select(F.col("full").alias("same"), "first_id")
-    hits = full.join(found, full["full"] == found["same"]).select("doc_id", "place", "first_id", (F.col("first_id") < F.col("doc_id")).alias("is_copy"))
+    kept = stored(keyed.mapInArrow(_suffixes, f"doc_id {kind}, place long, head long, around long"), "suffixes")
+    bounds = [F.min("doc_id").alias("low"), F.max("doc_id").alias("high")]
+    shared = kept.groupBy("head").agg(*bounds).filter("low < high").select(F.col("head").alias("shared"))
+    met = stored(kept.join(shared, kept["head"] == shared["shared"]).select("doc_id", "place", "around"), "shared-suffixes")
+
+    # One document tells for all in which a suffix has the same surroundings.
+    asked = met.groupBy("around").agg(*bounds).groupBy(F.col("low").alias("of")).agg(F.collect_list(F.struct("around", "low", "high")).alias("wanted"))
+    texts_asked = keyed.join(asked, keyed["doc_id"] == asked["of"]).select("text", "wanted")
+    single = stored(texts_asked.mapInArrow(_extended, f"around long, step long, full long, low {kind}, high {kind}"), "stretches")
+    found = single.groupBy("full").agg(F.min("low").alias("first_id"), F.max("high").alias("last_id")).filter("first_id < last_id").select(F.col("full").alias("same"), "first_id")
+    hits = single.join(found, single["full"] == found["same"]).select("around", "step", "first_id")
     # Stretches that follow each other keep their distance from their rank.
-    run = F.col("place") - F.dense_rank().over(Window.partitionBy("doc_id", "is_copy").orderBy("place"))
-    return hits.withColumn("run", run).groupBy("doc_id", "is_copy", "run").agg(
-        F.min("place").alias("start_word"), (F.max("place") - F.min("place") + PASSAGE).alias("n_words"), F.min("first_id").alias("first_doc_id"),
+    run = F.col("step") - F.dense_rank().over(Window.partitionBy("around", "first_id").orderBy("step"))
+    spans = hits.withColumn("run", run).groupBy("around", "first_id", "run").agg(F.min("step").alias("first"), F.max("step").alias("last"))
+
+    placed = met.join(spans.withColumnRenamed("around", "_around"), F.col("around") == F.col("_around")).select(
+        "doc_id", (F.col("first_id") < F.col("doc_id")).alias("is_copy"), "first_id", (F.col("place") + F.col("first")).alias("start"), (F.col("place") + F.col("last")).alias("end"))
+    by_start = Window.partitionBy("doc_id", "is_copy").orderBy("start", "end")
+    gap = F.col("start") > F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1)) + 1
+    passages = placed.withColumn("gap", gap.cast("int")).withColumn("passage", F.sum("gap").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
+    return passages.groupBy("doc_id", "is_copy", F.coalesce("passage", F.lit(0)).alias("passage")).agg(
+        F.min("start").alias("start_word"), (F.max("end") - F.min("start") + PASSAGE).alias("n_words"), F.min("first_id").alias("first_doc_id"),
     ).select("doc_id", "start_word", "n_words", "first_doc_id", "is_copy")
 
 
