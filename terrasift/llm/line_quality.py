@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from terrasift.llm.batches import slices, texts
+from terrasift.llm.samples import sample_by_hash
 
-#: Labelled documents that training uses at most, and lines that such a document may have.
+#: Labelled documents that training uses, about, and lines that such a document may have.
 TRAINING_DOCUMENTS = 3_000
 TRAINING_LINES = 2_000
 STEPS = 250
@@ -131,13 +132,13 @@ def fit(features: np.ndarray, counts: np.ndarray, labels: np.ndarray, steps: int
 
 
 def train(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LineModel:
-    """Fit on at most `documents` rows of `labels` (doc_id, label 0 or 1), chosen by hash.
+    """Fit on about `documents` rows of `labels` (doc_id, label 0 or 1), chosen by hash.
 
     Features are computed on the executors. Texts of over TRAINING_LINES lines are not
     trained on, which bounds what reaches the driver. Without labelled texts every
     line is as likely good as bad.
     """
-    chosen = labels.filter("doc_id is not null and label in (0, 1)").orderBy(F.xxhash64("doc_id"), "label").limit(documents)
+    chosen = sample_by_hash(labels.filter("doc_id is not null and label in (0, 1)"), ["doc_id"], documents)
     rows = docs.select(F.col("doc_id").alias("id"), "text").join(F.broadcast(chosen), F.col("id") == F.col("doc_id")).select("text", F.col("label").cast("int").alias("label"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

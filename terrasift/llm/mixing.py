@@ -15,9 +15,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terrasift.llm.samples import sample_by_hash
 from terrasift.llm.stored import stored
 
-#: Labelled documents and words that the classifier learns from at most.
+#: Labelled documents that the classifier learns from, about, and words at most.
 TRAINING_DOCUMENTS = 5_000
 VOCABULARY = 2_000
 #: Words whose evidence counts in full; more words don't make a membership surer.
@@ -32,11 +33,11 @@ def _words(text: Column) -> Column:
     return F.split(F.translate(F.coalesce(text, F.lit("")), "\t\n\v\f\r", "     "), " ")
 
 
-def learn_domains(docs: DataFrame, domain: str, text_column: str = "text") -> tuple[list[str], list[float], DataFrame]:
+def learn_domains(docs: DataFrame, domain: str, id_column: str = "doc_id", text_column: str = "text") -> tuple[list[str], list[float], DataFrame]:
     """Domains by name, their log shares, and a table (word, evidence: log probability per domain)."""
-    labelled = docs.select(F.col(domain).cast("string").alias("domain"), F.col(text_column).alias("text")).filter("domain is not null and text is not null")
-    # A bounded sample by hash; the rest of the corpus is scored, not learned from.
-    sample = stored(labelled.orderBy(F.xxhash64("text")).limit(TRAINING_DOCUMENTS), "labelled")
+    labelled = docs.select(F.col(id_column).alias("id"), F.col(domain).cast("string").alias("domain"), F.col(text_column).alias("text")).filter("domain is not null and text is not null")
+    # The rest of the corpus is scored, not learned from.
+    sample = stored(sample_by_hash(labelled, ["id", "text"], TRAINING_DOCUMENTS).drop("id"), "labelled")
     shares = {r.domain: r.n for r in sample.groupBy("domain").agg(F.count("*").alias("n")).collect()}
     domains = sorted(shares)
     words = sample.select("domain", F.explode(_words(F.col("text"))).alias("word")).filter("word <> ''")
