@@ -14,8 +14,10 @@ from __future__ import annotations
 import bisect
 import os
 import zlib
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -37,36 +39,43 @@ class WordTokenizer:
     """Token IDs of whole texts from remembered IDs of their words.
 
     For tokenizers that never join characters across white space; the IDs then equal
-    those of encoding the whole text. IDs are kept as little-endian unsigned 32-bit bytes.
+    those of encoding the whole text.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._words: dict[bytes, bytes] = {}
+        self._forget()
 
-    def encode(self, values: Sequence[str]) -> list[bytes]:
+    def _forget(self) -> None:
+        self._numbers: dict[bytes, int] = defaultdict(count().__next__)
+        #: The IDs of word i are those from _ends[i] to _ends[i + 1].
+        self._ids, self._ends = np.empty(0, "<u4"), np.zeros(1, np.int64)
+
+    def encode(self, values: Sequence[str]) -> list[np.ndarray]:
+        if len(self._numbers) > REMEMBERED_WORDS:
+            self._forget()
         split = [v.encode().split() for v in values]
-        new = list({w for words in split for w in words if w not in self._words})
-        if len(new) + len(self._words) > REMEMBERED_WORDS:
-            self._words.clear()
-            new = list({w for words in split for w in words})
-        for at in range(0, len(new), 5_000):
-            self._learn(new[at:at + 5_000])
-        known = self._words.__getitem__
-        return [b"".join(map(known, words)) for words in split]
+        number = self._numbers.__getitem__
+        words = np.concatenate([np.empty(0, np.int64), *[np.fromiter(map(number, w), np.int64, len(w)) for w in split]])
+        self._learn(list(islice(self._numbers, len(self._ends) - 1, None)))
+        starts = self._ends[words]
+        sizes = self._ends[words + 1] - starts
+        ends = np.append(0, np.cumsum(sizes))
+        ids = self._ids[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])]
+        return np.split(ids, ends[np.cumsum([len(w) for w in split])[:-1]]) if split else []
 
     def _learn(self, words: list[bytes]) -> None:
-        """Encode the words as one text and cut the IDs where words end."""
-        found = [w.decode() for w in words]
-        encoding = self._tokenizer.encode(" ".join(found), add_special_tokens=False)
-        ids = np.array(encoding.ids, "<u4")
-        begins = np.array([s for s, _ in encoding.offsets], np.int64)
-        cuts = np.searchsorted(begins, np.cumsum([0] + [len(w) + 1 for w in found]))
-        raw = ids.tobytes()
-        for word, start, end in zip(words, (4 * cuts[:-1]).tolist(), (4 * cuts[1:]).tolist()):
-            self._words[word] = raw[start:end]
+        """Encode new words, some at a time as one text, and cut the IDs where words end."""
+        ids, ends = [self._ids], [self._ends]
+        for at in range(0, len(words), 200):
+            found = [w.decode() for w in words[at:at + 200]]
+            encoding = self._tokenizer.encode(" ".join(found), add_special_tokens=False)
+            begins = np.array([s for s, _ in encoding.offsets], np.int64)
+            ids.append(np.array(encoding.ids, "<u4"))
+            ends.append(ends[-1][-1] + np.searchsorted(begins, np.cumsum([len(w) + 1 for w in found])))
+        self._ids, self._ends = np.concatenate(ids), np.concatenate(ends)
 
 
 @cache
@@ -83,14 +92,14 @@ def tokenize(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, id_colum
     keyed = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = END_ID.to_bytes(4, "little")
+        end = np.array([END_ID], "<u4")
         for part in slices(batches, "text"):
             rows = []
             for i, ids in enumerate(_tokenizer(tokenizer).encode(texts(part.column("text")))):
-                ids += end
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    own = ids[at:at + 4 * capacity]
-                    rows.append((i, piece, at // 4, len(own) // 4, zlib.crc32(own)))
+                ids = np.append(ids, end)
+                for piece, at in enumerate(range(0, len(ids), capacity)):
+                    own = ids[at:at + capacity]
+                    rows.append((i, piece, at, len(own), zlib.crc32(own)))
             index, *columns = np.array(rows, np.int64).T
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id").take(pa.array(index)), pa.array(columns[0].astype(np.int32)), *map(pa.array, columns[1:])],
