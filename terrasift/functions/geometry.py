@@ -45,11 +45,9 @@ def _any_pair_in_box(lons: Column, lats: Column, terr: Territory) -> Column:
 
 
 def geojson_coordinates(text: Column) -> Column:
-    """The `coordinates` member of a GeoJSON geometry or of a Feature's geometry, as text."""
-    geom = F.get_json_object(text, "$.geometry")
-    return F.when(geom.startswith("{"), F.get_json_object(text, "$.geometry.coordinates")).otherwise(
-        F.get_json_object(text, "$.coordinates")
-    )
+    """Coordinates of a GeoJSON geometry or of a Feature's geometry, as text; a collection gives its geometries."""
+    of = lambda path: F.coalesce(F.get_json_object(text, f"{path}.coordinates"), F.get_json_object(text, f"{path}.geometries"))
+    return F.when(F.get_json_object(text, "$.geometry").startswith("{"), of("$.geometry")).otherwise(of("$"))
 
 
 def geojson_type(text: Column) -> Column:

@@ -111,7 +111,7 @@ def is_valid_email(c: Column) -> Column:
 
 def email_slug(name: Column, max_len: int = 64) -> Column:
     """ASCII local part made from a name; `contact` when nothing is left."""
-    v = F.regexp_replace(strip_accents(F.coalesce(name, F.lit(""))), r"[^\x00-\x7F]", "")
+    v = strip_accents(F.coalesce(name, F.lit("")))
     v = F.lower(F.regexp_replace(F.regexp_replace(v, r"[^A-Za-z0-9]+", "-"), r"^-+|-+$", ""))
     v = F.substring(v, 1, max_len)
     return F.when(v == "", F.lit("contact")).otherwise(v)

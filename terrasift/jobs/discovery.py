@@ -405,7 +405,7 @@ _VALID_SQL = f"coalesce(regexp_matches({_EMAIL_SQL}, '^[^@\\s]+@[^@\\s]+\\.[^@\\
 
 
 def _slug_email_sql(name: str) -> str:
-    v = f"regexp_replace(strip_accents(coalesce({name}, '')), '[^\\x00-\\x7F]', '', 'g')"
+    v = f"strip_accents(coalesce({name}, ''))"
     v = f"lower(regexp_replace(regexp_replace({v}, '[^A-Za-z0-9]+', '-', 'g'), '^-+|-+$', '', 'g'))"
     v = f"substr({v}, 1, 64)"
     return f"(CASE WHEN {v} = '' THEN 'contact' ELSE {v} END || '@example.org')"

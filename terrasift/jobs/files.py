@@ -3,6 +3,8 @@ features, ragged unions and mixed-type sorts."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from terrasift.jobs import sql as Q
 from terrasift.jobs.common import load
 from terrasift.jobs.rows import _decimal_sql
 from terrasift.operators import cells as C
+from terrasift.plans.joins import sized_join
 from terrasift.plans.select import distinct_rows, first_per_key, global_rank
 
 DICTIONARY_KEY_HEADERS = ("colonne", "column", "champ", "field", "variable")
@@ -23,8 +26,8 @@ def _headers(t) -> DataFrame:
     return t.file_headers.dropDuplicates(["file_id", "pos"])
 
 
-def _dictionary_entries(t) -> DataFrame:
-    """(file_id, row_no, column, label) from dictionary files of both layouts, values trimmed."""
+def _dictionary_files(t) -> DataFrame:
+    """Dictionary files of both layouts with the headers that hold their columns and labels."""
     h = _headers(t)
     first = first_per_key(h.filter(F.col("pos") == 0), ["file_id"], [F.col("header")]).select(
         "file_id", F.col("header").alias("_h0"))
@@ -36,9 +39,13 @@ def _dictionary_entries(t) -> DataFrame:
         F.bool_or(F.col("header") == "COD_VAR").alias("_codvar"))
     files = first.join(label_h, "file_id").withColumn(
         "_layout2", F.lower(strip_ws(F.col("_h0"))).isin(*DICTIONARY_KEY_HEADERS))
-    files = files.filter(F.col("_codvar") | F.col("_layout2")).withColumn(
+    return files.filter(F.col("_codvar") | F.col("_layout2")).withColumn(
         "_label_h", F.coalesce("_fr", "_desc", "_p1"))
-    rows = distinct_rows(t.cells).join(F.broadcast(files), "file_id")
+
+
+def _dictionary_entries(t) -> DataFrame:
+    """(file_id, row_no, column, label) from dictionary files, values trimmed; copies of rows go."""
+    rows = sized_join(t.cells, _dictionary_files(t), "file_id", bound=t.file_count)
     long_label = strip_ws(C.cell("LIB_VAR_LONG"))
     col1 = strip_ws(C.cell("COD_VAR"))
     lab1 = F.when(F.coalesce(long_label, F.lit("")) != "", long_label).otherwise(strip_ws(C.cell("LIB_VAR")))
@@ -47,10 +54,10 @@ def _dictionary_entries(t) -> DataFrame:
     out = rows.select("file_id", "row_no",
                       F.when(F.col("_codvar"), col1).otherwise(col2).alias("column"),
                       F.when(F.col("_codvar"), lab1).otherwise(lab2).alias("label"))
-    return out.filter((F.coalesce("column", F.lit("")) != "") & (F.coalesce("label", F.lit("")) != ""))
+    return distinct_rows(out.filter((F.coalesce("column", F.lit("")) != "") & (F.coalesce("label", F.lit("")) != "")))
 
 
-_DICT_ENTRIES_SQL = f"""
+_DICT_FILES_SQL = f"""
 WITH h AS (SELECT DISTINCT file_id, pos, header FROM file_headers),
 fl AS (SELECT file_id,
          min(header) FILTER (WHERE pos = 0) AS h0,
@@ -60,7 +67,9 @@ fl AS (SELECT file_id,
          bool_or(header = 'COD_VAR') AS codvar
        FROM h GROUP BY file_id),
 files AS (SELECT *, coalesce(h_fr, h_desc, h_p1) AS label_h FROM fl
-          WHERE codvar OR lower({Q.trim('h0')}) IN ('colonne', 'column', 'champ', 'field', 'variable')),
+          WHERE codvar OR lower({Q.trim('h0')}) IN ('colonne', 'column', 'champ', 'field', 'variable'))"""
+
+_DICT_ENTRIES_SQL = f"""{_DICT_FILES_SQL},
 e AS (SELECT c.file_id, c.row_no,
         CASE WHEN f.codvar THEN {Q.trim("c.record['COD_VAR']")} ELSE {Q.trim("c.record[f.h0]")} END AS "column",
         CASE WHEN f.codvar THEN CASE WHEN coalesce({Q.trim("c.record['LIB_VAR_LONG']")}, '') <> ''
@@ -77,7 +86,7 @@ WITH e AS (SELECT d.*, l.dataset_id FROM ({_DICT_ENTRIES_SQL}) d JOIN landed_fil
 firsts AS (SELECT dataset_id, "column" AS header, arg_min(label, (file_id, row_no)) AS label FROM e
            GROUP BY dataset_id, "column"),
 heads AS (SELECT DISTINCT h.file_id, h.pos, h.header, l.dataset_id FROM file_headers h JOIN landed_files l USING (file_id)
-          WHERE h.file_id NOT IN (SELECT file_id FROM e))
+          WHERE h.file_id NOT IN (SELECT file_id FROM ({_DICT_FILES_SQL} SELECT file_id FROM files)))
 SELECT h.file_id, h.pos, h.header, coalesce(f.label, h.header) AS label
 FROM heads h LEFT JOIN firsts f ON f.dataset_id = h.dataset_id AND f.header = h.header
 """
@@ -97,8 +106,7 @@ def label_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     entries = _dictionary_entries(t).join(files, "file_id")
     first = entries.groupBy("dataset_id", F.col("column").alias("header")).agg(
         F.min_by("label", F.struct("file_id", "row_no")).alias("_label"))
-    dict_files = entries.select("file_id").distinct()
-    heads = _headers(t).join(dict_files, "file_id", "left_anti").join(files, "file_id")
+    heads = _headers(t).join(_dictionary_files(t).select("file_id"), "file_id", "left_anti").join(files, "file_id")
     return heads.join(first, ["dataset_id", "header"], "left").select(
         "file_id", "pos", "header", F.coalesce("_label", "header").alias("label"))
 
@@ -112,12 +120,12 @@ def extract_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     lon_h = h.filter(F.col("header").rlike(r"(?i)\b(lon|lng|longitude)\b")).groupBy("file_id").agg(
         F.min_by("header", "pos").alias("_lon"))
     files = lat_h.join(lon_h, "file_id")
-    rows = distinct_rows(t.cells).join(F.broadcast(files), "file_id")
+    rows = sized_join(t.cells, files, "file_id", bound=t.file_count)
     lat, lon = parse_decimal(C.cell(F.col("_lat"))), parse_decimal(C.cell(F.col("_lon")))
     props = F.map_filter("record", lambda k, v: (k != F.col("_lat")) & (k != F.col("_lon"))
                          & (F.coalesce(strip_ws(v), F.lit("")) != ""))
     out = rows.select("file_id", "row_no", lat.alias("lat"), lon.alias("lon"), props.alias("props"))
-    return out.filter(F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180))
+    return distinct_rows(out.filter(F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180)))
 
 
 EXTRACT_POINTS_SQL = f"""
@@ -180,8 +188,8 @@ WHERE t <> '' AND (NOT {is_point} OR (CASE WHEN starts_with(t, '{{') THEN CASE W
 FILTER_FEATURES_SQL = _filter_features_sql()
 
 
-def union_ragged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows of the files of each dataset as one table in long form.
+def union_ragged(spark: SparkSession, tables_dir: str, file_ids: Sequence[int] | None = None) -> DataFrame:
+    """Rows of the files of each dataset (only of `file_ids`, if given) as one table in long form.
 
     Columns are the headers in order of first appearance (files by id, then header
     position), minus export helper columns; a row lacking a column gets an empty
@@ -189,11 +197,13 @@ def union_ragged(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     t, _ = load(spark, tables_dir)
     files = t.landed_files.select("file_id", "dataset_id")
+    if file_ids is not None:
+        files = files.filter(F.col("file_id").isin(*file_ids))
     h = _headers(t).join(files, "file_id").filter(~F.col("header").isin(*RAGGED_DROPPED))
     first = h.groupBy("dataset_id", "header").agg(F.min(F.struct("file_id", "pos")).alias("_first"))
     cols = first.groupBy("dataset_id").agg(F.sort_array(F.collect_list(F.struct("_first", "header"))).alias("_c"))
     cols = cols.select("dataset_id", F.transform("_c", lambda x: x["header"]).alias("_cols"))
-    rows = t.cells.join(F.broadcast(files), "file_id").join(F.broadcast(cols), "dataset_id")
+    rows = sized_join(t.cells, files.join(cols, "dataset_id"), "file_id", bound=t.file_count)
     out = rows.select("file_id", "row_no", "record", F.posexplode("_cols").alias("col_pos", "column"))
     return out.select("file_id", "row_no", "column", F.col("col_pos").cast("int"),
                       F.coalesce(C.cell(F.col("column")), F.lit("")).alias("value"))
@@ -229,5 +239,5 @@ def sort_rows_mixed(spark: SparkSession, tables_dir: str, file_id: int | None =
     num = F.when(numeric, F.col("value").try_cast("double"))
     text = F.when(~numeric, F.collate(F.col("value"), "fr"))
     keyed = rows.select("row_no", "value", tier.alias("_t"), num.alias("_n"), text.alias("_s"))
-    ranked = global_rank(keyed, [F.col("_t"), F.col("_n"), F.col("_s"), F.col("row_no")])
+    ranked = global_rank(keyed, [F.col("_t"), F.col("_n"), F.col("_s"), F.col("row_no")], "row_no")
     return ranked.select("row_no", "value", "rank")

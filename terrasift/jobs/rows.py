@@ -14,24 +14,26 @@ from terrasift.functions.text import name_norm, town_norm
 from terrasift.jobs import sql as Q
 from terrasift.jobs.common import load
 from terrasift.operators import cells as C
+from terrasift.plans.joins import sized_join
 from terrasift.plans.select import distinct_rows
 
 
 def normalize_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Town-like cells of every row with their comparison forms (name_norm, town_norm).
 
-    The town-like key of a file is its first header (by position) containing
-    commune, ville or lib; positions come from `file_headers` as a per-file map.
+    The town-like key of a row is the first header of its file (by position) that contains
+    commune, ville or lib and that the row has; keys without a header position come last.
     """
     t, _ = load(spark, tables_dir)
     like = lambda k: F.lower(k).contains("commune") | F.lower(k).contains("ville") | F.lower(k).contains("lib")
     keys = (
         t.file_headers.filter(like(F.col("header")))
-        .groupBy("file_id").agg(F.min_by("header", "pos").alias("_key"))
+        .groupBy("file_id").agg(F.sort_array(F.collect_set(F.struct("pos", "header")))["header"].alias("_keys"))
     )
-    rows = t.cells.join(F.broadcast(keys), "file_id")
-    rows = rows.filter(C.has_key(F.col("_key")))
-    v = C.cell(F.col("_key"))
+    own = C.first_key(like)
+    rows = sized_join(t.cells.filter(own.isNotNull()), keys, "file_id", "left", bound=t.file_count)
+    listed = F.filter("_keys", lambda k: F.array_contains(F.map_keys("record"), k))
+    v = C.cell(F.coalesce(F.try_element_at(listed, F.lit(1)), own))
     out = rows.select("file_id", "row_no", v.alias("value"), name_norm(v).alias("name_norm"),
                       town_norm(v).alias("town_norm"))
     return distinct_rows(out)
@@ -39,13 +41,16 @@ def normalize_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 NORMALIZE_NAMES_SQL = f"""
 WITH keys AS (
-  SELECT file_id, arg_min(header, pos) AS k FROM file_headers
-  WHERE lower(header) LIKE '%commune%' OR lower(header) LIKE '%ville%' OR lower(header) LIKE '%lib%'
-  GROUP BY file_id)
-SELECT c.file_id, c.row_no, c.record[k] AS value, {Q.name_norm('c.record[k]')} AS name_norm,
-       {Q.town_norm('c.record[k]')} AS town_norm
-FROM {Q.dedup_cells()} c JOIN keys USING (file_id)
-WHERE map_contains(c.record, k)
+  SELECT file_id, list(header ORDER BY pos) AS ks FROM file_headers
+  WHERE regexp_matches(lower(header), 'commune|ville|lib')
+  GROUP BY file_id),
+r AS (
+  SELECT c.file_id, c.row_no, c.record, coalesce(
+    list_filter(ks, lambda x: map_contains(c.record, x))[1],
+    list_filter(map_keys(c.record), lambda x: regexp_matches(lower(x), 'commune|ville|lib'))[1]) AS k
+  FROM {Q.dedup_cells()} c LEFT JOIN keys USING (file_id))
+SELECT file_id, row_no, record[k] AS value, {Q.name_norm('record[k]')} AS name_norm, {Q.town_norm('record[k]')} AS town_norm
+FROM r WHERE k IS NOT NULL
 """
 
 
@@ -306,8 +311,8 @@ def _any_pair_sql(lons: str, lats: str) -> str:
 
 
 def _geometry_sql(t: str) -> str:
-    coords = (f"CASE WHEN json_type({t}, '$.geometry') = 'OBJECT' THEN json_extract({t}, '$.geometry.coordinates')::VARCHAR "
-              f"ELSE json_extract({t}, '$.coordinates')::VARCHAR END")
+    of = lambda path: f"coalesce(json_extract({t}, '{path}.coordinates'), json_extract({t}, '{path}.geometries'))::VARCHAR"
+    coords = f"CASE WHEN json_type({t}, '$.geometry') = 'OBJECT' THEN {of('$.geometry')} ELSE {of('$')} END"
     pair = f"'\\[\\s*({_NUM})\\s*,\\s*({_NUM})'"
     wkt_point = r"'(?i)^POINT\s*\(\s*(-?[0-9]+\.?[0-9]*)\s+(-?[0-9]+\.?[0-9]*)\s*\)$'"
     wkt_pair = r"'(-?[0-9]+\.[0-9]+)\s+(-?[0-9]+\.[0-9]+)'"

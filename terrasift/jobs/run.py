@@ -34,6 +34,6 @@ def harvest_run(spark: SparkSession, tables_dir: str, out_dir: str, state_root:
                                t.file_count)
     counts_dir = f"{out_dir.rstrip('/')}/resource_counts"
     counts.write.mode("errorifexists").parquet(counts_dir)
-    new_state = ST.update_harvest_state(spark, tables_dir).withColumn("saved_at", F.current_timestamp())
+    new_state = ST.next_state(spark, tables_dir).withColumn("saved_at", F.current_timestamp())
     snapshot = S.write_snapshot(new_state, state_root, run_id)
     return {"rows": rows_dir, "resource_counts": counts_dir, "state": snapshot}

@@ -217,11 +217,15 @@ def union_state_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 _SOURCE_RANK_SQL = ("CASE source WHEN 'portal' THEN 0 WHEN 'statistics' THEN 1 WHEN 'environment' THEN 2 "
                     "WHEN 'buildings' THEN 3 WHEN 'geo' THEN 4 ELSE 5 END")
 
-_FOLDER_INDEX_SQL = f"""(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY folder
-  ORDER BY saved_at DESC NULLS LAST, {_SOURCE_RANK_SQL} DESC) AS _fr FROM {_LATEST_STATE_SQL} WHERE folder IS NOT NULL)
+
+
+def _folder_index_sql(states: str, where: str = "true") -> str:
+    return f"""(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY folder
+  ORDER BY saved_at DESC NULLS LAST, {_SOURCE_RANK_SQL} DESC) AS _fr FROM {states} WHERE folder IS NOT NULL AND {where})
   WHERE _fr = 1)"""
 
-UNION_STATE_INDEX_SQL = f"SELECT folder, source, key FROM {_FOLDER_INDEX_SQL}"
+
+UNION_STATE_INDEX_SQL = f"SELECT folder, source, key FROM {_folder_index_sql('harvest_state')}"
 
 
 # ---------------------------------------------------------------------------
@@ -365,7 +369,7 @@ SELECT 'triage', (SELECT count(DISTINCT dataset_id) FROM triage_log),
 def publish_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Folders whose winning state is unpublished with rows (pending), and keys with no folder."""
     t, _ = load(spark, tables_dir)
-    idx = S.folder_index(t.harvest_state)
+    idx = S.folder_index(S.latest_state(t.harvest_state))
     pending = idx.filter(~F.coalesce(F.col("published"), F.lit(False)) & (F.coalesce(F.col("matched_rows"), F.lit(0)) > 0))
     pending = pending.select("folder", "key", F.lit("pending").alias("status"))
     no_folder = (S.latest_state(t.harvest_state).filter(F.col("folder").isNull())
@@ -375,7 +379,7 @@ def publish_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 PUBLISH_QUEUE_SQL = f"""
-SELECT folder, key, 'pending' AS status FROM {_FOLDER_INDEX_SQL}
+SELECT folder, key, 'pending' AS status FROM {_folder_index_sql(_LATEST_STATE_SQL)}
 WHERE NOT coalesce(published, false) AND coalesce(matched_rows, 0) > 0
 UNION ALL
 SELECT DISTINCT NULL AS folder, key, 'no_folder' AS status FROM {_LATEST_STATE_SQL} WHERE folder IS NULL
@@ -383,13 +387,12 @@ SELECT DISTINCT NULL AS folder, key, 'no_folder' AS status FROM {_LATEST_STATE_S
 
 
 def build_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One entry per harvested folder with rows: title, connector, file count, date; newest first.
+    """One entry per folder whose current state holds rows: title, connector, file count, date; newest first.
 
-    Write it with `DataFrame.write.json` for the JSON-lines catalogue.
+    `write_catalogue` writes it as JSON lines.
     """
     t, _ = load(spark, tables_dir)
-    idx = S.folder_index(t.harvest_state.filter(F.col("folder").isNotNull()))
-    idx = idx.filter(F.coalesce(F.col("matched_rows"), F.lit(0)) > 0)
+    idx = S.folder_index(S.latest_state(t.harvest_state).filter(F.col("matched_rows") > 0))
     titles = P.latest_hits(t.portal_hits).select(F.col("dataset_id").alias("key"), F.col("title").alias("_t"))
     n_files = F.size(F.filter(F.map_values("resources"), lambda r: F.coalesce(r["matched_rows"], F.lit(0)) > 0))
     out = idx.join(titles, "key", "left").select(
@@ -400,8 +403,13 @@ def build_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.orderBy(F.col("updated").desc_nulls_last(), F.col("folder"))
 
 
+def write_catalogue(entries: DataFrame, folder: str) -> None:
+    """Write the catalogue as JSON lines, in order, into a new folder."""
+    entries.write.mode("errorifexists").json(folder)
+
+
 BUILD_CATALOGUE_SQL = f"""
-WITH idx AS (SELECT * FROM {_FOLDER_INDEX_SQL} WHERE coalesce(matched_rows, 0) > 0)
+WITH idx AS (SELECT * FROM {_folder_index_sql(_LATEST_STATE_SQL, 'matched_rows > 0')})
 SELECT idx.folder, idx.key, idx.source, coalesce(h.title, idx.folder) AS title,
   CASE WHEN idx.source = 'portal' THEN 'portal' ELSE idx.source END AS connector,
   coalesce(len(list_filter(map_values(idx.resources), lambda r: coalesce(r.matched_rows, 0) > 0)), 0)::BIGINT AS n_files,
@@ -455,7 +463,12 @@ def _harvest_outcome(spark, tables_dir, t, terr):
 
 
 def update_harvest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The new state after a harvest: one row per (source, key).
+    """Version, counts and published flag of every (source, key) after a harvest (see `next_state`)."""
+    return next_state(spark, tables_dir).drop("resources")
+
+
+def next_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The new state after a harvest, counts per resource included: one row per (source, key).
 
     Harvested portal datasets get their new version, kept-row count and per-resource
     counts; their published flag stays only if neither the count nor the version

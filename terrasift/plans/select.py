@@ -42,20 +42,33 @@ def distinct_rows(cells: DataFrame, keys: Sequence[str] = ("file_id", "row_no"))
     return cells.dropDuplicates(list(keys)) if nested else cells.distinct()
 
 
-def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
-    """Add a 1-based rank over the whole frame in `order`, without a single-partition window.
+# Rows that one task ranks, and the most ranges that rows are dealt into.
+RANKED_ROWS = 100_000
+MAX_RANGES = 1_000
+# Sampled keys between two range boundaries.
+_PER_RANGE = 20
 
-    The frame is range-partitioned and sorted; a row's position inside its sorted
-    partition comes from `monotonically_increasing_id` (partition index in the upper
-    bits), and partition offsets from per-partition counts (one small row per
-    partition), joined back by broadcast. The sort's shuffle is reused by both uses.
+
+def global_rank(df: DataFrame, order: Sequence[Column], unique: str, name: str = "rank") -> DataFrame:
+    """Add a 1-based rank over the whole frame in `order` (ascending, nulls first), without a single-partition window.
+
+    Boundaries from a sample by hash of the column `unique` part the rows into ranges; a row's
+    rank is its place in its range plus the rows of earlier ranges. A range depends on values
+    only, so it is the same however often and in whatever partitions the frame is computed.
+    End `order` with a unique column: then one frequent value still spreads over ranges.
     """
-    part = F.spark_partition_id()
-    ordered = df.orderBy(*order).select(
-        "*", part.alias("_part"),
-        (F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33) + 1).alias("_pos"))
-    counts = ordered.groupBy("_part").agg(F.count("*").alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    ranked = ordered.join(F.broadcast(offsets), "_part")
-    return ranked.withColumn(name, (F.col("_offset") + F.col("_pos")).cast("bigint")).drop("_part", "_pos", "_offset")
+    total = df.count()
+    ranges = min(MAX_RANGES, total // RANKED_ROWS + 1)
+    keyed = df.withColumn("_key", F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order)]))
+    every = max(1, total // (_PER_RANGE * ranges))
+    sample = keyed.filter(F.pmod(F.xxhash64(unique), F.lit(every)) == 0).agg(F.sort_array(F.collect_list("_key")).alias("_all"))
+    bounds = sample.select(F.filter("_all", lambda _, i: i % _PER_RANGE == 0).alias("_bounds"))
+    # One row of some MAX_RANGES keys at most.
+    dealt = keyed.crossJoin(F.broadcast(bounds)).withColumn(
+        "_range", F.size(F.filter("_bounds", lambda b: b <= F.col("_key")))).drop("_bounds")
+    before = Window.orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = dealt.groupBy(F.col("_range").alias("_of")).agg(F.count("*").alias("_n")).select(
+        "_of", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy("_key"))
+    ranked = dealt.withColumn("_place", place).join(F.broadcast(offsets), F.col("_range") == F.col("_of"))
+    return ranked.select(*df.columns, (F.col("_offset") + F.col("_place")).cast("bigint").alias(name))

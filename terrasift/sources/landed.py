@@ -24,9 +24,9 @@ BINARY_SIGNATURES = ("504B0304", "1F8B", "425A68", "50415231", "25504446")
 DICTIONARY_FIRST_HEADERS = ("colonne", "column", "champ", "field", "variable", "nom", "libelle")
 
 _UTF8_BOM = "EFBBBF"
-# A UTF-8 sequence cut at the end of a sample: a lone lead byte, a 3/4-byte lead and one
-# continuation byte, or a 4-byte lead and two continuation bytes (hex, anchored at the end).
-_CUT_TAIL = r"(?:[C-F][0-9A-F]|(?:E[0-9A-F]|F[0-7])[89AB][0-9A-F]|F[0-7](?:[89AB][0-9A-F]){2})$"
+# A UTF-8 sequence cut at the end of a sample: a lone lead byte (C2 to F4), a 3/4-byte lead and
+# one continuation byte, or a 4-byte lead and two continuation bytes (hex, anchored at the end).
+_CUT_TAIL = r"(?:C[2-9A-F]|D[0-9A-F]|E[0-9A-F]|F[0-4]|(?:E[0-9A-F]|F[0-4])[89AB][0-9A-F]|F[0-4](?:[89AB][0-9A-F]){2})$"
 
 
 def encoding_of(prefix: Column) -> Column:
@@ -63,13 +63,12 @@ def sniff_delimiter(landed_files: DataFrame) -> DataFrame:
 def split_header_line(line: Column, delimiter: Column) -> Column:
     """Names of a header line: split on the delimiter outside double quotes, quotes and BOM removed."""
     outside = r'(?=(?:[^"]*"[^"]*")*[^"]*$)'
-    parts = None
+    line, parts = F.regexp_replace(line, r"^\x{feff}", ""), None
     for d in DELIMITERS:
         pattern = ("\\t" if d == "\t" else "\\" + d if d in "|" else d) + outside
         expr = F.split(line, pattern)
         parts = F.when(delimiter == d, expr) if parts is None else parts.when(delimiter == d, expr)
-    names = F.transform(parts, lambda h: F.regexp_replace(h, r'^"(.*)"$', "$1"))
-    return F.transform(names, lambda h, i: F.when(i == 0, F.regexp_replace(h, r"^\x{feff}", "")).otherwise(h))
+    return F.transform(parts, lambda h: F.regexp_replace(h, r'^"(.*)"$', "$1"))
 
 
 def scan_headers(landed_files: DataFrame) -> DataFrame:

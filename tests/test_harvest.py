@@ -77,9 +77,7 @@ def test_scan_headers_matches_csv_module(spark, request, folder):
         got.setdefault(r.file_id, {})[r.pos] = r.header
     want = {}
     for fid, line in duck_rows(tables, "SELECT file_id, first_line FROM landed_files WHERE first_line IS NOT NULL"):
-        names = next(csv.reader(io.StringIO(line), delimiter=delim[fid]))
-        if names:
-            names[0] = names[0].lstrip("\ufeff")
+        names = next(csv.reader(io.StringIO(line.lstrip("\ufeff")), delimiter=delim[fid]))
         want[fid] = dict(enumerate(names))
     assert got == want
 

@@ -66,7 +66,7 @@ def test_summaries_run(spark, odd_dir):
     assert sum(run.values()) == n_acc
     st = {r.source: r for r in ST.summarize_state(spark, odd_dir).collect()}
     assert "triage" in st and st["triage"].entries > 0
-    new_state = ST.update_harvest_state(spark, odd_dir)
+    new_state = ST.next_state(spark, odd_dir)
     assert new_state.groupBy("source", "key").count().filter("count > 1").count() == 0
     assert ST.changed_layer_sets(spark, odd_dir).count() > 0
     assert ST.backfill_synopses(spark, odd_dir).filter(~F.col("changed")).count() == 0
@@ -77,7 +77,7 @@ def test_snapshots_never_overwrite(spark, odd_dir, tmp_path):
 
     root = str(tmp_path / "state")
     assert S.latest_snapshot(spark, root) is None
-    first = ST.update_harvest_state(spark, odd_dir)
+    first = ST.next_state(spark, odd_dir)
     S.write_snapshot(first, root, run_id="0001")
     got = S.latest_snapshot(spark, root)
     assert got.count() == first.count()
