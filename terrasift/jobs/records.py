@@ -21,7 +21,7 @@ from terrasift.operators import records as R
 from terrasift.operators import state as S
 
 PORTAL_SOURCE = "data.gouv.fr"
-FALLBACK_CAPTION = "Producteur de données ouvertes"
+FALLBACK_CAPTION = "Fournisseur de données du territoire"
 NEARLY_EMPTY = 40
 DEFAULT_CRS = "EPSG:4326"
 
@@ -38,11 +38,12 @@ def classify_themes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _classify_themes_sql() -> str:
-    corpus = ("translate(strip_accents(lower(concat_ws(' ', coalesce(title, ''), coalesce(description, ''), "
-              "coalesce(description_short, ''), coalesce(array_to_string(tags, ' '), '')))), '-_', '  ')")
+    signs = R.SIGNS.replace("'", "''")
+    corpus = ("' ' || translate(strip_accents(lower(concat_ws(' ', coalesce(title, ''), coalesce(description, ''), "
+              f"coalesce(description_short, ''), coalesce(array_to_string(tags, ' '), '')))), '{signs}', '{' ' * len(R.SIGNS)}') || ' '")
     parts = []
-    for rank, (theme, words) in enumerate(R.THEME_KEYWORDS):
-        score = " + ".join(f"(length(c) - length(replace(c, '{w}', ''))) // {len(w)}" for w in words)
+    for rank, (theme, (_, words)) in enumerate(R.THEMES.items()):
+        score = " + ".join(f"(length(c) - length(replace(c, ' {w}', ''))) // {len(w) + 1}" for w in words)
         parts.append(f"{{'s': {score}, 'r': {-rank}, 't': '{theme}'}}")
     best = f"list_sort([{', '.join(parts)}], 'DESC')[1]"
     return f"""
@@ -63,11 +64,10 @@ def strip_preamble(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _columns_per_dataset(t) -> DataFrame:
-    """Header names of each dataset's first landed data file, in order."""
-    files = t.landed_files.filter(F.col("first_line").isNotNull()).groupBy("dataset_id").agg(
-        F.min("file_id").alias("file_id"))
-    heads = t.file_headers.dropDuplicates(["file_id", "pos"]).join(files, "file_id")
-    return heads.groupBy("dataset_id").agg(F.sort_array(F.collect_list(F.struct("pos", "header"))).alias("_h")).select(
+    """Different header names of each dataset's landed data files, in order of first appearance."""
+    files = t.landed_files.filter(F.col("first_line").isNotNull()).select("dataset_id", "file_id")
+    heads = t.file_headers.join(files, "file_id").groupBy("dataset_id", "header").agg(F.min(F.struct("file_id", "pos")).alias("at"))
+    return heads.groupBy("dataset_id").agg(F.sort_array(F.collect_list(F.struct("at", "header"))).alias("_h")).select(
         "dataset_id", F.transform("_h", lambda x: x["header"]).alias("columns"))
 
 
@@ -102,8 +102,8 @@ def enrich_publishers(spark: SparkSession, tables_dir: str) -> DataFrame:
     caption = F.when(F.col("kind").isNotNull(), F.col("caption")).otherwise(F.col("c_caption"))
     summary = F.when(F.col("kind").isNotNull(), F.col("summary")).otherwise(F.col("c_summary"))
     use_note = (kind == "manual") | ((kind == "title") & title.isNotNull())
-    fb_summary = F.concat(F.lit(f"Producteur de jeux de données moissonnés sur {PORTAL_SOURCE}."),
-                          F.when(F.col("page").isNotNull(), F.concat(F.lit(" Page producteur : "), F.col("page")))
+    fb_summary = F.concat(F.lit(f"Ses données viennent de {PORTAL_SOURCE}."),
+                          F.when(F.col("page").isNotNull(), F.concat(F.lit(" Voir "), F.col("page")))
                           .otherwise(F.lit("")))
     has_text = F.coalesce(caption, summary).isNotNull()
     note_ok = F.coalesce(use_note & has_text, F.lit(False))
@@ -126,14 +126,13 @@ def _common_record(h: DataFrame, zone_title: str) -> DataFrame:
     theme = F.col("_theme")
     generated = R.generated_description(theme, F.col("organization.name"), zone_title, keywords=F.col("tags"))
     nearly_empty = F.length(strip_ws(description)) < NEARLY_EMPTY
-    keywords = F.array_distinct(F.concat(F.slice(F.coalesce("tags", F.array().cast("array<string>")), 1, 8),
-                                         F.array(F.lit(zone_title))))
+    keywords = F.array_distinct(F.concat(F.coalesce("tags", F.array().cast("array<string>")), F.array(F.lit(zone_title))))
     return h.select(
         "dataset_id", "resources", "license", "organization", "created_at", "last_modified",
         uuid5(name).alias("local_id"),
         R.cut_title(F.concat(F.coalesce("title", F.lit("")), F.lit(f" — {zone_title}"))).alias("resource_title"),
         theme.alias("theme"), keywords.alias("keywords"),
-        R.text_list(F.substring(synopsis_of(F.col("description"), F.col("title")), 1, 150)).alias("synopsis"),
+        R.text_list(synopsis_of(F.col("description"), F.col("title"))).alias("synopsis"),
         R.text_list(F.when(nearly_empty, F.concat_ws("\n\n", description, generated)).otherwise(description))
         .alias("summary"),
         name.alias("_page"))
@@ -176,9 +175,9 @@ def _dataset_media(t, terr, zone: str) -> DataFrame:
     per = files.groupBy("dataset_id").agg(F.sort_array(F.collect_list("x")).alias("_x"))
     services = hits.select("dataset_id", F.array(
         R.media(uuid5(F.concat(page, F.lit("#source-data"))), "SERVICE", F.lit("source-data"),
-                F.lit(f"Jeu de données complet sur {PORTAL_SOURCE}"), page, "URL"),
+                F.lit(f"Données non réduites, chez {PORTAL_SOURCE}"), page, "URL"),
         R.media(uuid5(F.concat(page, F.lit("#source-metadata"))), "SERVICE", F.lit("source-metadata"),
-                F.lit(f"Fiche de métadonnées du jeu de données source sur {PORTAL_SOURCE}"), page, "URL"),
+                F.lit(f"Description d'origine, chez {PORTAL_SOURCE}"), page, "URL"),
     ).alias("_s"))
     out = services.join(per, "dataset_id", "left")
     return out.select("dataset_id", F.concat(F.transform(F.coalesce("_x", F.array().cast(per.schema["_x"].dataType)),
@@ -289,16 +288,18 @@ def _record_keys(t) -> DataFrame:
 
 
 def backfill_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Generated descriptions for published records without one; the state row behind each
-    changed record loses its published flag. Records already carrying generated text are
-    left alone, so a second run changes nothing."""
+    """Published records whose source dataset has a nearly empty description get a generated sentence
+    appended to it; the state row behind each changed record loses its published flag. Descriptions
+    with generated text are left alone, so a second run changes nothing."""
     t, _ = load(spark, tables_dir)
     rec = _record_keys(t)
     desc = R.generated_description(F.col("theme"), F.col("producer_name"), SETTINGS.zone_title,
                                    keywords=F.col("keywords"))
-    already = F.exists("keywords", lambda k: k.contains(GENERATED_MARKER))
-    return rec.filter(~already).select("local_id", "key", desc.alias("description"),
-                                       F.lit(False).alias("published")).dropDuplicates(["local_id"])
+    told = strip_ws(F.coalesce("_told", F.lit("")))
+    hits = P.latest_hits(t.portal_hits).select(F.col("dataset_id").alias("key"), F.col("description").alias("_told"))
+    short = rec.join(hits, "key", "left").filter((F.length(told) < NEARLY_EMPTY) & ~told.contains(GENERATED_MARKER))
+    return short.select("local_id", "key", strip_ws(F.concat_ws("\n\n", told, desc)).alias("description"),
+                        F.lit(False).alias("published")).dropDuplicates(["local_id"])
 
 
 def backfill_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -81,4 +81,4 @@ def zone_covers(zone: Column, region_zone: str, department: str, epci: str, comm
     codes = sorted(commune_codes)
     return (zone.startswith("country")
             | zone.isin(region_zone, f"fr:departement:{department}", f"fr:epci:{epci}")
-            | (zone.startswith("fr:commune:") & F.substring(zone, 12, 100).isin(codes)))
+            | (zone.startswith("fr:commune:") & F.substring(zone, F.lit(12), F.length(zone)).isin(codes)))

@@ -32,8 +32,7 @@ def test_title_cut_and_generated_text(spark):
     cols = spark.createDataFrame([(["a", "b", "c", "d", "e", "f", "g", "h", "i", "j"],)], "cols array<string>")
     text = cols.select(R.generated_description(F.lit("transportation"), F.lit("Ville"), "Valmorin Métropole",
                                                columns=F.col("cols")).alias("d")).first().d
-    assert text.startswith("Jeu de données du thème « mobilité, transport », produit par Ville")
-    assert "(+2 autres champs)" in text
+    assert text == "Données du thème transports pour Valmorin Métropole, fournies par Ville. Colonnes : a, b, c, d, e, f, g, h et 2 de plus."
 
 
 def test_dataset_records(spark, odd_dir):

@@ -50,7 +50,7 @@ def test_postal_header_never_takes_code_role(spark):
     assert "code" not in got.get(2, {})
 
 
-def test_first_synonym_wins_for_normalised_roles(spark):
-    # "code commune" ranks before "insee" in the synonym list, whatever the column order.
+def test_more_explicit_header_wins(spark):
+    # Two words speak for "code commune", one for "insee", whatever the column order.
     got = _detect(spark, {1: ["INSEE", "Code-Commune"]})
     assert got[1]["code"] == "Code-Commune"
