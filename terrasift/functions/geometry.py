@@ -115,3 +115,31 @@ def point_geometry_in_box(value: Column, terr: Territory) -> Column:
     return F.when(t.startswith("{"), geometry_first_vertex_in_box(t, terr)).otherwise(
         geometry_any_vertex_in_box(t, terr)
     )
+
+
+# Geometry types as WKT and GeoJSON write them.
+_WKT_TYPES = {name.upper(): name for name in ("Point", "LineString", "Polygon", "MultiPoint", "MultiLineString", "MultiPolygon")}
+_WKT = r"(?i)^(" + "|".join(_WKT_TYPES) + r")\s*(?:z\s*)?(\(.*\))$"
+_WKT_POSITION = r"([-+0-9.eE]+)\s+([-+0-9.eE]+)(?:\s+[-+0-9.eE]+)?"
+
+
+def to_geojson(value: Column) -> Column:
+    """A geometry cell as GeoJSON text: GeoJSON itself (of a Feature its geometry), WKT, `lat,lon` or `lat;lon`.
+
+    Heights in WKT are dropped. Null where no geometry can be read.
+    """
+    t = F.coalesce(strip_ws(value), F.lit(""))
+    kind, body = F.upper(F.regexp_extract(t, _WKT, 1)), F.regexp_extract(t, _WKT, 2)
+    # Points of a MULTIPOINT may stand in brackets of their own.
+    body = F.when(kind == "MULTIPOINT", F.regexp_replace(body, rf"\(\s*({_WKT_POSITION})\s*\)", "$1")).otherwise(body)
+    body = F.when((kind == "MULTIPOINT") & ~body.startswith("("), F.concat(F.lit("("), body, F.lit(")"))).otherwise(body)
+    lists = F.translate(F.regexp_replace(body, _WKT_POSITION, "[$1,$2]"), "() ", "[]")
+    lists = F.when(kind == "POINT", F.substring(lists, F.lit(2), F.length(lists) - 2)).otherwise(lists)
+    names = F.create_map(*[F.lit(x) for pair in _WKT_TYPES.items() for x in pair])
+    wkt = F.concat(F.lit('{"type":"'), F.try_element_at(names, kind), F.lit('","coordinates":'), lists, F.lit("}"))
+    parts = F.split(F.translate(t, ";", ","), ",")
+    lat, lon = (_parse_float(F.try_element_at(parts, F.lit(i))) for i in (1, 2))
+    point = F.when((F.size(parts) == 2) & lat.isNotNull() & lon.isNotNull(),
+                   F.to_json(F.struct(F.lit("Point").alias("type"), F.array(lon, lat).alias("coordinates"))))
+    own = F.coalesce(F.get_json_object(t, "$.geometry"), F.when(F.get_json_object(t, "$.type").isNotNull(), t))
+    return F.when(t.startswith("{"), own).when(kind != "", wkt).otherwise(point)

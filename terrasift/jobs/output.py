@@ -13,6 +13,7 @@ from terrasift.jobs.common import load
 from terrasift.jobs.files import filter_features
 from terrasift.jobs.services import select_layers
 from terrasift.jobs.state import changed_layer_sets
+from terrasift.functions.geometry import to_geojson
 from terrasift.operators import cells as C
 from terrasift.plans.select import first_per_key
 from terrasift.sources import sinks as K
@@ -41,8 +42,7 @@ def sink_geojson(spark: SparkSession, tables_dir: str) -> DataFrame:
     feats = t.cells.join(kept, ["file_id", "row_no"], "left_semi").dropDuplicates(["file_id", "row_no"])
     feats = feats.select("file_id", "row_no", C.cell(geo_key).alias("_g"),
                          F.map_filter("record", lambda k, v: ~k.contains("geo")).alias("properties"))
-    geometry = F.when(F.ltrim("_g").startswith("{"), F.coalesce(F.get_json_object("_g", "$.geometry"), F.col("_g")))
-    return K.geojson_collections(feats.withColumn("geometry", geometry), layer="file_id")
+    return K.geojson_collections(feats.withColumn("geometry", to_geojson(F.col("_g"))), layer="file_id")
 
 
 def scan_service_layers(spark: SparkSession, tables_dir: str) -> DataFrame:

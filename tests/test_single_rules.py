@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
-from terrasift.functions.geometry import geometry_any_vertex_in_box
+from terrasift.functions.geometry import geometry_any_vertex_in_box, to_geojson
 from terrasift.functions.text import email_slug
 from terrasift.operators.state import folder_index
 from terrasift.plans import select
@@ -54,6 +55,24 @@ def test_collections_of_geometries(spark, odd_dir):
     assert values(spark, [inside, outside, feature], geometry_any_vertex_in_box(F.col("v"), terr)) == [True, False, True]
 
 
+def test_geometry_text_becomes_geojson(spark):
+    cells = {
+        "POINT (1.5 48)": ("Point", [1.5, 48]),
+        "48.5;-0.2": ("Point", [-0.2, 48.5]),
+        " 48.5, 1 ": ("Point", [1, 48.5]),
+        "LINESTRING(1 2, 3 4)": ("LineString", [[1, 2], [3, 4]]),
+        "Polygon((0 0, 1 0, 1 1, 0 0),(0.1 0.1, 0.2 0.1, 0.1 0.1))": ("Polygon", [[[0, 0], [1, 0], [1, 1], [0, 0]], [[0.1, 0.1], [0.2, 0.1], [0.1, 0.1]]]),
+        "MULTIPOINT((1 2),(3 4))": ("MultiPoint", [[1, 2], [3, 4]]),
+        "MULTIPOINT(1 2, 3 4)": ("MultiPoint", [[1, 2], [3, 4]]),
+        "MULTIPOLYGON Z (((0 0 5, 1 0 5, 0 0 5)))": ("MultiPolygon", [[[[0, 0], [1, 0], [0, 0]]]]),
+        '{"type":"Feature","geometry":{"type":"Point","coordinates":[1,2]}}': ("Point", [1, 2]),
+        "somewhere": None, "": None, "{cut": None,
+    }
+    for cell, found in zip(cells, values(spark, list(cells), to_geojson(F.col("v")))):
+        read = json.loads(found) if found else None
+        assert (read and (read["type"], read["coordinates"])) == cells[cell], cell
+
+
 def test_folder_index_looks_at_all_given_states(spark):
     day = lambda n: dt.datetime(2025, 1, n)
     states = spark.createDataFrame(
