@@ -124,7 +124,8 @@ _WKT_POSITION = r"([-+0-9.eE]+)\s+([-+0-9.eE]+)(?:\s+[-+0-9.eE]+)?"
 
 
 def to_geojson(value: Column) -> Column:
-    """A geometry cell as GeoJSON text: GeoJSON itself (of a Feature its geometry), WKT, `lat,lon` or `lat;lon`.
+    """A geometry cell as GeoJSON text: GeoJSON itself (of a Feature its geometry),
+    WKT, `[lon, lat]`, `lat,lon` or `lat;lon`.
 
     Heights in WKT are dropped. Null where no geometry can be read.
     """
@@ -141,5 +142,6 @@ def to_geojson(value: Column) -> Column:
     lat, lon = (_parse_float(F.try_element_at(parts, F.lit(i))) for i in (1, 2))
     point = F.when((F.size(parts) == 2) & lat.isNotNull() & lon.isNotNull(),
                    F.to_json(F.struct(F.lit("Point").alias("type"), F.array(lon, lat).alias("coordinates"))))
+    pair = F.when(t.rlike(rf"^\[\s*{_JSON_NUM}\s*,\s*{_JSON_NUM}\s*\]$"), F.concat(F.lit('{"type":"Point","coordinates":'), t, F.lit("}")))
     own = F.coalesce(F.get_json_object(t, "$.geometry"), F.when(F.get_json_object(t, "$.type").isNotNull(), t))
-    return F.when(t.startswith("{"), own).when(kind != "", wkt).otherwise(point)
+    return F.when(t.startswith("{"), own).when(kind != "", wkt).otherwise(F.coalesce(pair, point))

@@ -259,6 +259,12 @@ def write_buildings(kept: DataFrame, out_dir: str) -> None:
     kept.write.mode("errorifexists").partitionBy("file_id").json(out_dir)
 
 
+def audited_files(t) -> DataFrame:
+    """Files of datasets whose accepted roles include a code, with the roles that settle collisions."""
+    files = H.harvest_files(t.landed_files, H.accepted_roles(t.triage_log)).filter(H.role("code").isNotNull())
+    return files.withColumn("roles", F.map_filter("roles", lambda k, v: k.isin("code", "town", "department") & v.isNotNull()))
+
+
 def audit_false_positives(spark: SparkSession, tables_dir: str, min_removed: int = 50_000,
                           max_removed: int = 120_000) -> DataFrame:
     """Re-filter the files of code-role datasets with the collision rules; a verdict per dataset.
@@ -269,11 +275,7 @@ def audit_false_positives(spark: SparkSession, tables_dir: str, min_removed: int
     [min_removed, max_removed]; outside that range an audit run applies nothing.
     """
     t, terr = load(spark, tables_dir)
-    files = H.harvest_files(t.landed_files, H.accepted_roles(t.triage_log)).filter(H.role("code").isNotNull())
-    files = files.withColumn("roles", F.create_map(F.lit("code"), H.role("code"),
-                                                   F.lit("town"), H.role("town"),
-                                                   F.lit("department"), H.role("department")))
-    files = files.withColumn("roles", F.map_filter("roles", lambda k, v: v.isNotNull()))
+    files = audited_files(t)
     rows = H.file_rows(t.cells, files, t.file_count)
     cov = H.coverage(rows, terr, ("code",), file_count=t.file_count)
     per_file = cov.join(files.select("file_id", "dataset_id"), "file_id")

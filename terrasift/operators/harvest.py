@@ -216,13 +216,18 @@ def coverage(rows: DataFrame, terr: Territory, order=HARVEST_ORDER, registry: Da
     return out.select("file_id", "total", F.coalesce("matched", F.lit(0)).cast("bigint").alias("matched"), "nature")
 
 
+# Rows of one file that one task writes.
+WRITTEN_ROWS = 1_000_000
+
+
 def write_by_resource(kept: DataFrame, out_dir: str, fmt: str = "json") -> None:
     """Write kept rows as one folder per resource id (`resource_id=<id>/`).
 
     Partitioning by the resource id, never by a slug of its title, keeps two
-    resources with the same title apart. `out_dir` must be new: nothing is overwritten.
+    resources with the same title apart. Large files are dealt out in blocks of rows.
+    `out_dir` must be new: nothing is overwritten.
     """
-    (kept.repartition("resource_id", "file_id")
+    (kept.repartition("resource_id", "file_id", F.floor(F.col("row_no") / WRITTEN_ROWS))
      .write.mode("errorifexists").partitionBy("resource_id").format(fmt).save(out_dir))
 
 

@@ -60,6 +60,7 @@ def test_geometry_text_becomes_geojson(spark):
         "POINT (1.5 48)": ("Point", [1.5, 48]),
         "48.5;-0.2": ("Point", [-0.2, 48.5]),
         " 48.5, 1 ": ("Point", [1, 48.5]),
+        "[-0.2, 48.5]": ("Point", [-0.2, 48.5]),
         "LINESTRING(1 2, 3 4)": ("LineString", [[1, 2], [3, 4]]),
         "Polygon((0 0, 1 0, 1 1, 0 0),(0.1 0.1, 0.2 0.1, 0.1 0.1))": ("Polygon", [[[0, 0], [1, 0], [1, 1], [0, 0]], [[0.1, 0.1], [0.2, 0.1], [0.1, 0.1]]]),
         "MULTIPOINT((1 2),(3 4))": ("MultiPoint", [[1, 2], [3, 4]]),
