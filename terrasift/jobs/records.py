@@ -19,6 +19,7 @@ from terrasift.jobs.services import base_url, select_layers
 from terrasift.operators import portal as P
 from terrasift.operators import records as R
 from terrasift.operators import state as S
+from terrasift.plans.select import first_per_key
 
 PORTAL_SOURCE = "data.gouv.fr"
 FALLBACK_CAPTION = "Fournisseur de données du territoire"
@@ -212,11 +213,13 @@ def map_dataset_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def map_service_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One record per map service with selected layers: a FILE media per layer first, then
-    the service itself; connector parameters only for WMS and WFS."""
+    """One record per map service with selected layers in its latest fetch: a FILE media per layer
+    first, then the service itself; connector parameters only for WMS and WFS."""
     t, terr = load(spark, tables_dir)
     sel = select_layers(spark, tables_dir).select("layer_row_id")
-    lay = t.service_layers.join(sel, "layer_row_id")
+    latest = t.service_layers.groupBy("service_url").agg(F.max("fetched_at").alias("fetched_at"))
+    lay = first_per_key(t.service_layers.join(latest, ["service_url", "fetched_at"]).join(sel, "layer_row_id"),
+                        ["service_url", "layer_name"], [F.col("layer_row_id")])
     name = F.concat(F.lit("geo:"), F.col("service_url"))
     file_name = F.concat(layer_slug(F.col("layer_name")), F.lit(".geojson"))
     layer_media = R.media(uuid5(F.concat(name, F.lit(":file:"), file_name)), "FILE", file_name,
@@ -318,13 +321,15 @@ def backfill_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_published(spark: SparkSession, tables_dir: str, as_of: str = "2027-01-01 00:00:00") -> DataFrame:
-    """The node snapshot after upserting the local records by local_id.
+    """The node snapshot after upserting the records of harvested datasets with rows by local_id.
 
     Existing records keep their global ID and the media IDs of media with the same name;
     new records and media get name-based IDs. Records not re-mapped are carried over.
     """
     t, _ = load(spark, tables_dir)
-    local = map_dataset_records(spark, tables_dir).select(
+    harvested = S.latest_state(t.harvest_state).filter("source = 'portal' and matched_rows > 0").select(
+        uuid5(F.concat(F.lit(D.DATASET_PAGE), F.col("key"))).alias("local_id"))
+    local = map_dataset_records(spark, tables_dir).join(harvested, "local_id", "left_semi").select(
         "local_id", "resource_title", "theme", "keywords", F.col("producer.organization_name").alias("producer_name"),
         F.transform("contacts", lambda c: c["email"]).alias("contact_emails"),
         F.transform("available_formats", lambda m: F.struct(m["media_id"].alias("media_id"),

@@ -20,9 +20,6 @@ from terrasift.operators import roles as RO
 from terrasift.operators import screening as SC
 from terrasift.plans.select import first_per_key
 
-# A geo service with more layers than this is not triaged as one service.
-MAX_SERVICE_LAYERS = 10
-
 
 def _foreign_publisher(terr) -> F.Column:
     return SC.is_foreign_publisher(F.col("organization.name"), F.col("organization.slug"), terr,

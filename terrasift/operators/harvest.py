@@ -161,23 +161,12 @@ def harvest_files(landed_files: DataFrame, roles: DataFrame) -> DataFrame:
     return files.join(roles, "dataset_id")
 
 
-# Largest number of files whose ids are pushed into the scan of the long form.
-PUSHED_FILE_IDS = 5_000
-
-
-def file_rows(cells: DataFrame, files: DataFrame, file_count: int | None = None, prune: bool = False) -> DataFrame:
+def file_rows(cells: DataFrame, files: DataFrame, file_count: int | None = None) -> DataFrame:
     """Cells rows of the given files, carrying each file's dataset, resource and roles.
 
     `files` is a per-file table, broadcast when its size allows, so the large
-    `cells` side is never shuffled for this join. With `prune` (for file tables that
-    come from the small manifest tables only), a set of at most `PUSHED_FILE_IDS` files
-    is also pushed into the scan as an `IN` filter, so Parquet skips row groups of
-    other files.
+    `cells` side is not shuffled for this join then.
     """
-    if prune:
-        ids = [r.file_id for r in files.select("file_id").distinct().limit(PUSHED_FILE_IDS + 1).collect()]
-        if len(ids) <= PUSHED_FILE_IDS:
-            cells = cells.filter(F.col("file_id").isin(*sorted(ids)) if ids else F.lit(False))
     return sized_join(cells, files, "file_id", bound=file_count)
 
 

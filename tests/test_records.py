@@ -64,3 +64,10 @@ def test_classify_themes_matches_sql(spark, odd_dir, sf_mid):
 
     for folder in (odd_dir, sf_mid):
         assert_same(RJ.classify_themes(spark, folder), folder, RJ.CLASSIFY_THEMES_SQL)
+
+
+def test_services_have_each_layer_once(spark, sf_mid):
+    for r in RJ.map_service_records(spark, sf_mid).collect():
+        names = [m.media_name for m in r.available_formats if m.media_type == "FILE"]
+        assert len(names) == len(set(names))
+        assert r.available_formats[-1].media_type == "SERVICE"
