@@ -1,9 +1,10 @@
 r"""Chat conversations as training text, checked by parsing it back.
 
 A turn is written as `<|im_start|>role\ntext<|im_end|>\n`. Every turn is parsed again with a
-deterministic parser; if it doesn't come back as it was, conflicting places are escaped
-with a backslash, and the result is checked once more. Texts without control strings
-stay as they are.
+deterministic parser that takes every unescaped control string for a mark of the template;
+if the turn doesn't come back as it was, conflicting places are escaped with a backslash, and
+the result is checked once more. So a formatted text holds one mark of each kind per turn,
+whatever its texts say. Texts without control strings stay as they are.
 """
 
 from __future__ import annotations
@@ -21,7 +22,9 @@ from terrasift.llm.batches import slices
 
 START, END = "<|im_start|>", "<|im_end|>"
 TRAINED_ROLE = "assistant"
-_TURN = re.compile(r"<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n", re.DOTALL)
+#: No role or text runs over a control string.
+_PLAIN = r"[^<{0}]*+(?:<(?!\|im_(?:start|end)\|>)[^<{0}]*+)*+"
+_TURN = re.compile(rf"<\|im_start\|>({_PLAIN.format(r'\n')})\n({_PLAIN.format('')})<\|im_end\|>\n")
 
 
 class Turn(NamedTuple):
