@@ -12,15 +12,17 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from terrasift.llm.samples import sample_by_hash
+from terrasift.llm.samples import sample_each_by_hash
 from terrasift.llm.stored import stored
 
-#: Labelled documents that the classifier learns from, about, and words at most.
+#: Labelled documents of each domain that the classifier learns from, about, and words of each at most.
 TRAINING_DOCUMENTS = 5_000
 VOCABULARY = 2_000
+#: Every domain counts as having this many more words, spread as in the mean of all domains.
+SMOOTHING_WORDS = 1_000
 #: Words whose evidence counts in full; more words don't make a membership surer.
 EVIDENCE_WORDS = 30
 #: Targets without given weights: domain sizes to this power, which lifts small domains.
@@ -34,17 +36,28 @@ def _words(text: Column) -> Column:
 
 
 def learn_domains(docs: DataFrame, domain: str, id_column: str = "doc_id", text_column: str = "text") -> tuple[list[str], list[float], DataFrame]:
-    """Domains by name, their log shares, and a table (word, evidence: log probability per domain)."""
+    """Domains by name, their log shares, and a table (word, evidence: log probability per domain).
+
+    Domains and shares come from all labelled rows. Words are learned from a sample of each
+    domain, and each has its own most frequent words in the table, so a rare domain is
+    known as well as a large one.
+    """
     labelled = docs.select(F.col(id_column).alias("id"), F.col(domain).cast("string").alias("domain"), F.col(text_column).alias("text")).filter("domain is not null and text is not null")
     # The rest of the corpus is scored, not learned from.
-    sample = stored(sample_by_hash(labelled, ["id", "text"], TRAINING_DOCUMENTS).drop("id"), "labelled")
-    shares = {r.domain: r.n for r in sample.groupBy("domain").agg(F.count("*").alias("n")).collect()}
+    sizes, sample = sample_each_by_hash(labelled, "domain", ["id", "text"], TRAINING_DOCUMENTS)
+    shares = {r.domain: r.n for r in sizes.collect()}
     domains = sorted(shares)
+    if not domains:
+        return [], [], docs.sparkSession.createDataFrame([], "word string, evidence array<double>")
     words = sample.select("domain", F.explode(_words(F.col("text"))).alias("word")).filter("word <> ''")
-    counts = words.groupBy("word").agg(F.count("*").alias("n"), *[F.count(F.when(F.col("domain") == d, 1)).alias(f"n{i}") for i, d in enumerate(domains)])
-    common = stored(counts.orderBy(F.desc("n"), "word").limit(VOCABULARY), "vocabulary")
-    totals = common.agg(F.count("*"), *[F.sum(f"n{i}") for i in range(len(domains))]).first()
-    evidence = F.array(*[F.log((F.col(f"n{i}") + 0.5) / F.lit(0.5 * (totals[0] or 0) + (totals[i + 1] or 0) + 0.5)) for i in range(len(domains))])
+    counts = stored(words.groupBy("domain", "word").agg(F.count("*").alias("n")), "word-counts")
+    rank = F.row_number().over(Window.partitionBy("domain").orderBy(F.desc("n"), "word"))
+    chosen = counts.withColumn("rank", rank).filter(F.col("rank") <= VOCABULARY).select(F.col("word").alias("chosen")).distinct()
+    common = stored(counts.join(F.broadcast(chosen), F.col("word") == F.col("chosen")).groupBy("word").agg(
+        *[F.coalesce(F.sum(F.when(F.col("domain") == d, F.col("n"))), F.lit(0)).alias(f"n{i}") for i, d in enumerate(domains)]), "vocabulary")
+    totals = [n or 0 for n in common.agg(*[F.sum(f"n{i}") for i in range(len(domains))]).first()]
+    mean = sum((F.col(f"n{i}") / F.lit(max(n, 1)) for i, n in enumerate(totals)), F.lit(0.0)) / len(domains)
+    evidence = F.array(*[F.log((F.col(f"n{i}") + SMOOTHING_WORDS * mean) / F.lit(float(n + SMOOTHING_WORDS))) for i, n in enumerate(totals)])
     whole = sum(shares.values())
     return domains, [math.log(shares[d] / whole) for d in domains], common.select("word", evidence.alias("evidence"))
 
@@ -55,7 +68,7 @@ def memberships(docs: DataFrame, domains: Sequence[str], shares: Sequence[float]
     Rows of one doc_id count as one document. Without known words the domains' shares hold.
     """
     words = docs.select(F.col(id_column).alias("doc_id"), F.explode(_words(F.col(text_column))).alias("word"))
-    # The vocabulary has VOCABULARY rows at most.
+    # The vocabulary has VOCABULARY rows per domain at most.
     known = words.join(F.broadcast(evidence.withColumnRenamed("word", "known")), F.col("word") == F.col("known"), "left")
     sums = known.groupBy("doc_id").agg(
         F.count(F.when(F.col("word") != "", 1)).alias("tokens"), F.count("known").alias("seen"),
@@ -106,7 +119,6 @@ def mix(docs: DataFrame, domain: str = "lang", weights: Mapping[str, float] | No
     domains, shares, evidence = learn_domains(docs, domain)
     if not domains:
         domains, shares = ["unknown"], [0.0]
-        evidence = docs.sparkSession.createDataFrame([], "word string, evidence array<double>")
     members = stored(memberships(docs, domains, shares, evidence), "memberships")
     names = F.array(*[F.lit(d) for d in domains])
     fitted = fit_rates(members, domains, weights)

@@ -43,6 +43,21 @@ def test_expected_tokens_meet_targets(spark):
     assert tokens / whole == pytest.approx(0.5, abs=0.12)
 
 
+def test_rare_domains_are_known_and_get_their_weight(spark):
+    # Made-up texts: three in 12,000 are of a domain with words of its own.
+    rng = random.Random(5)
+    common = [f"w{i}" for i in range(3000)]
+    rows = [(i, " ".join(rng.choices(common, k=12)), "large") for i in range(12_000)]
+    for i in (17, 5_000, 11_000):
+        rows[i] = (i, " ".join(f"r{rng.randrange(8)}" for _ in range(12)), "rare")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = mix(docs, weights={"large": 0.99, "rare": 0.01}).collect()
+    assert set(found[0].membership) == {"large", "rare"}
+    assert {r.doc_id for r in found if r.membership["rare"] > 0.5} == {17, 5_000, 11_000}
+    whole = sum(r.tokens for r in found)
+    assert sum(r.tokens * r.rate * r.membership["rare"] for r in found) / whole == pytest.approx(0.01, abs=0.001)
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, text string, lang string, tokens int"
     rows = [(1, None, "a", 0), (2, "", None, 0), (None, "x y", None, 0), (3, "x " * 50_000, "b", 0), (3, "x " * 50_000, "b", 0)]
