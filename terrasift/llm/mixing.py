@@ -2,16 +2,18 @@
 
 A naive Bayes classifier, learned from rows whose domain is known, gives every document a
 probability for each domain. Rates of at least zero are then fitted to the documents so
-that the expected tokens of every domain match their targets: least squares by projected
-gradient steps, in which Spark adds up the domains' tokens and only these few sums reach the
-driver. All of it is DataFrame expressions.
+that the expected tokens of every domain match their targets: least squares by Newton steps,
+in which Spark adds up the domains' tokens and only these few sums reach the driver. All of
+it is DataFrame expressions.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,8 +29,13 @@ SMOOTHING_WORDS = 1_000
 EVIDENCE_WORDS = 30
 #: Targets without given weights: domain sizes to this power, which lifts small domains.
 FLATTEN = 0.5
+#: What a rate's distance from 1 counts beside gaps to the targets: it only decides between equally good fits.
+CLOSENESS = 1e-6
+#: Shares of all tokens: the fit is that exact, and a larger gap that no rates can close is logged.
+PRECISION = 1e-5
 TOLERANCE = 1e-3
-MAX_STEPS = 60
+
+_log = logging.getLogger(__name__)
 
 
 def _words(text: Column) -> Column:
@@ -79,33 +86,63 @@ def memberships(docs: DataFrame, domains: Sequence[str], shares: Sequence[float]
     return powers.select("doc_id", "tokens", F.transform("powers", lambda x: x / F.aggregate("powers", F.lit(0.0), lambda a, b: a + b)).alias("membership"))
 
 
-def _rate(steps: Sequence[Sequence[float]]) -> Column:
-    """A document's rate after these gradient steps, each cut off at zero, from its membership alone."""
-    if not steps:
-        return F.lit(1.0)
-    history = F.array(*[F.array(*[F.lit(float(x)) for x in step]) for step in steps])
-    along = lambda step: F.aggregate(F.zip_with(step, F.col("membership"), lambda g, p: g * p), F.lit(0.0), lambda a, b: a + b)
-    return F.aggregate(history, F.lit(1.0), lambda rate, step: F.greatest(F.lit(0.0), rate - along(step)))
+def _rate(pulls: Sequence[float]) -> Column:
+    """A document's rate under these pulls of the domains, from its membership alone."""
+    along = F.aggregate(F.zip_with(F.array(*[F.lit(float(x)) for x in pulls]), F.col("membership"), lambda g, p: g * p), F.lit(0.0), lambda a, b: a + b)
+    return F.greatest(F.lit(0.0), F.lit(1.0) - along)
+
+
+def _add_up(members: DataFrame, pulls: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """Under these pulls: each domain's tokens, how they fall with each pull, and the sum of tokens times squared rates."""
+    n = len(pulls)
+    rated = members.select("tokens", "membership", _rate(pulls).alias("rate"))
+    shares = rated.select("*", F.posexplode("membership").alias("domain", "share")).withColumn("part", F.col("tokens") * F.col("share"))
+    rows = shares.groupBy("domain").agg(
+        F.sum(F.col("part") * F.col("rate")), F.sum(F.col("part") * F.col("rate") * F.col("rate")),
+        *[F.sum(F.when(F.col("rate") > 0, F.col("part") * F.col("membership")[i]).otherwise(0.0)) for i in range(n)]).collect()
+    sums = np.zeros((n, n + 2))
+    for row in rows:
+        sums[row[0]] = row[1:]
+    return sums[:, 0], sums[:, 2:], float(sums[:, 1].sum())
 
 
 def fit_rates(members: DataFrame, domains: Sequence[str], weights: Mapping[str, float] | None = None) -> DataFrame:
     """Add `rate`: how often each document is taken so that domains get their weights.
 
     The total of tokens stays. Rates minimise the squared gaps between expected and target
-    tokens, each divided by the domain's size. With that scaling a full gradient step
-    never overshoots. Domains missing in `weights` get nothing.
+    tokens, each divided by the domain's size; among equally good rates, those nearest to 1
+    are taken. These have the form max(0, 1 - pulls * membership) with one pull per domain,
+    found by Newton steps on the convex dual problem. Gaps that no rates can close are
+    logged. Domains missing in `weights` get nothing.
     """
-    n = range(len(domains))
-    sums = lambda rate: [x or 0.0 for x in members.agg(*[F.sum(F.col("tokens") * F.col("membership")[i] * rate) for i in n]).first()] if domains else []
-    sizes = sums(F.lit(1.0))
-    wanted = [float(weights.get(d, 0)) if weights else size ** FLATTEN for d, size in zip(domains, sizes)]
-    targets = [w / (sum(wanted) or 1) * sum(sizes) for w in wanted]
-    steps: list[list[float]] = []
-    now = sizes
-    while len(steps) < MAX_STEPS and sum(abs(a - b) for a, b in zip(now, targets)) > TOLERANCE * sum(sizes):
-        steps.append([(a - t) / s if s else 0.0 for a, t, s in zip(now, targets, sizes)])
-        now = sums(_rate(steps))
-    return members.withColumn("rate", _rate(steps))
+    pulls = np.zeros(len(domains))
+    now, slopes, squares = _add_up(members, pulls)
+    sizes, whole = now, float(now.sum())
+    if not whole:
+        return members.withColumn("rate", F.lit(1.0))
+    wanted = np.array([float(weights.get(d, 0)) if weights else size ** FLATTEN for d, size in zip(domains, sizes)])
+    targets = wanted / (wanted.sum() or 1) * whole
+    scale = np.maximum(sizes, whole * 1e-12)
+    value = lambda pulls, squares: CLOSENESS / 2 * (scale * pulls) @ pulls + targets @ pulls + squares / 2
+    while True:
+        uphill = CLOSENESS * scale * pulls + targets - now
+        root = np.sqrt(scale)
+        step = -np.linalg.solve(slopes / np.outer(root, root) + CLOSENESS * np.eye(len(root)), uphill / root) / root
+        fall, part = -uphill @ step, 1.0
+        if fall <= PRECISION ** 2 * whole:
+            break
+        while True:
+            tried = pulls + part * step
+            found = _add_up(members, tried)
+            if value(tried, found[2]) <= value(pulls, squares) - 1e-4 * part * fall or part < 1e-6:
+                break
+            part /= 2
+        if part < 1e-6:  # the sums are not exact enough to come nearer
+            break
+        pulls, (now, slopes, squares) = tried, found
+    if np.abs(now - targets).sum() > TOLERANCE * whole:
+        _log.warning("No rates reach these targets; shares of tokens reached and wanted: %s", {d: (round(a / whole, 4), round(t / whole, 4)) for d, a, t in zip(domains, now, targets)})
+    return members.withColumn("rate", _rate(pulls))
 
 
 def copies(rate: str = "rate", id_column: str = "doc_id") -> Column:

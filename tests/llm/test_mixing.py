@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from terrasift.llm.mixing import mix, resample
+from terrasift.llm.mixing import fit_rates, mix, resample
 
 WORDS = {"a": "the of and to in is".split(), "b": "der die und das ist von".split(), "c": "le la et les des est".split()}
 
@@ -58,6 +58,20 @@ def test_rare_domains_are_known_and_get_their_weight(spark):
     assert sum(r.tokens * r.rate * r.membership["rare"] for r in found) / whole == pytest.approx(0.01, abs=0.001)
 
 
+def test_targets_are_met_where_texts_hardly_tell_domains_apart(spark):
+    rng = random.Random(6)
+    rows = []
+    for i in range(2_000):
+        parts = [rng.gammavariate(10, 1) for _ in "abc"]
+        rows.append((i, rng.randrange(5, 500), [x / sum(parts) for x in parts]))
+    members = spark.createDataFrame(rows, "doc_id long, tokens long, membership array<double>")
+    weights = {"a": 0.45, "b": 0.3, "c": 0.25}
+    found = fit_rates(members, "abc", weights).collect()
+    whole = sum(r.tokens for r in found)
+    for i, weight in enumerate(weights.values()):
+        assert sum(r.tokens * r.rate * r.membership[i] for r in found) / whole == pytest.approx(weight, abs=0.001)
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, text string, lang string, tokens int"
     rows = [(1, None, "a", 0), (2, "", None, 0), (None, "x y", None, 0), (3, "x " * 50_000, "b", 0), (3, "x " * 50_000, "b", 0)]
