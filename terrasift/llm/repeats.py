@@ -1,9 +1,9 @@
-"""Passages of 50 words or more that several documents share, by sparse suffix arrays.
+"""Passages of 50 words or more that several documents share, by sparse suffixes.
 
 A suffix is kept only where the hash of its first 26 words is the smallest among 25
 neighbouring places. Any two equal passages of 50 words select the same suffix, though only
-one word in thirteen starts one. Spark sorts the suffixes by their heads; heads found in one
-document only are dropped. Each suffix stands for the 50-word stretches, 25 at most, that
+one word in thirteen starts one. Spark groups the suffixes by the hashes of their heads; heads
+found in one document only are dropped. Each suffix stands for the 50-word stretches, 25 at most, that
 selected it. Suffixes whose surroundings are equal as far as these stretches reach are
 settled together; for one of each kind, the match is extended left and right by comparing
 the stretches themselves. Stretches that follow each other join to the longest repeated
