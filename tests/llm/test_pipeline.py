@@ -23,3 +23,13 @@ def test_stages_pass_documents_on(spark, sf_small):
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, sf_small)
     assert packed.filter("piece = 0").count() == docs.count()
     assert packed.groupBy("sequence_id").agg({"length": "sum"}).filter("`sum(length)` > 4096").count() == 0
+
+
+def test_one_row_of_each_group_stays(spark):
+    # Made-up texts: repeated rows, copies without an ID, and two texts under one ID.
+    one, two, three, four = (" ".join(f"{name}{i}" for i in range(40)) for name in "abcd")
+    rows = [(1, one), (1, one), (2, one), (None, two), (None, two), (3, three), (5, three), (5, four), (None, four)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=lambda r: r[1]) == [(1, one), (None, two), (3, three), (5, four)]
