@@ -52,7 +52,8 @@ RULES = (
     Rule("repeated_lines", "2 * n_dup_lines > n_lines"),
     Rule("capitals", "2 * n_capitals > word_chars"),
     Rule("word_length", "word_chars < 2 * n_words or word_chars > 20 * n_words"),
-    Rule("small_vocabulary", "n_words < 2000 and 100 * n_distinct_words < 15 * n_words"),
+    # Texts repeat more words the longer they are: from 2,000 words on, the least number grows with the square root.
+    Rule("small_vocabulary", "100 * n_distinct_words < 15 * n_words and n_distinct_words * n_distinct_words < 45 * n_words"),
 )
 BASE = Policy("base", ("few_words", "repeated_words"))
 STANDARD = Policy("standard-1", tuple(r.name for r in RULES))

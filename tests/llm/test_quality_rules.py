@@ -46,3 +46,12 @@ def test_policies_and_ablations(spark):
     found = {(r.policy, r.rule): (r.failed, r.failed_only_this) for r in q.ablations(ledger, (both, all_), rules).collect()}
     assert found == {
         ("v1", "short"): (5, 3), ("v1", "odd"): (50, 48), ("v2", "short"): (5, 3), ("v2", "odd"): (50, 43), ("v2", "large"): (9, 4)}
+
+
+def test_small_vocabularies_fail_at_every_length(spark):
+    rng = random.Random(7)
+    few, many = [f"word{i}" for i in range(60)], [f"word{i}" for i in range(5_000)]
+    rows = [(f"{name} {n}", " ".join(rng.choices(words, k=n))) for name, words in (("few", few), ("many", many)) for n in (1_999, 2_000, 50_000)]
+    ledger = q.record_failures(q.measure(spark.createDataFrame(rows, "doc_id string, text string")))
+    failed = {r.doc_id for r in ledger.filter(~q.passes(q.Policy("", ("small_vocabulary",)))).collect()}
+    assert failed == {"few 1999", "few 2000", "few 50000"}
