@@ -63,6 +63,11 @@ def fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     return keyed.mapInArrow(run, f"doc_id {keyed.schema['doc_id'].dataType.simpleString()}, fp long")
 
 
+def differing_bits(a: np.ndarray, b: np.ndarray | np.int64) -> np.ndarray:
+    """Counted on unsigned numbers: for a negative one, numpy counts the bits of its absolute value."""
+    return np.bitwise_count((a ^ b).view(np.uint64))
+
+
 def links_within(left: np.ndarray, right: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     """A forest that connects what pairs of the two lists within `most` bits connect.
 
@@ -76,7 +81,7 @@ def links_within(left: np.ndarray, right: np.ndarray, most: int) -> tuple[np.nda
         reached, open_ = [open_[0]], open_[1:]
         while reached and len(open_):
             at = reached.pop()
-            near = np.bitwise_count(values[open_] ^ values[at]) <= most
+            near = differing_bits(values[open_], values[at]) <= most
             near &= (in_left[at] & in_right[open_]) | (in_right[at] & in_left[open_])
             found = open_[near]
             a.append(np.full(len(found), values[at]))
@@ -107,7 +112,7 @@ def _links(starts: np.ndarray, side: np.ndarray, fp: np.ndarray, most: int) -> I
     """Links of the buckets between the starts."""
     sizes = np.diff(starts)
     two = starts[:-1][sizes == 2]
-    close = two[np.bitwise_count(fp[two] ^ fp[two + 1]) <= most]
+    close = two[differing_bits(fp[two], fp[two + 1]) <= most]
     found = [(fp[close], fp[close + 1])]
     for s, n in zip(starts[:-1][sizes > 2].tolist(), sizes[sizes > 2].tolist()):
         members, sides = fp[s:s + n], side[s:s + n]

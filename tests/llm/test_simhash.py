@@ -32,7 +32,7 @@ def plain_groups(prints, most=4):
     keys = sorted(prints)
     for i, a in enumerate(keys):
         for b in keys[:i]:
-            if (prints[a] ^ prints[b]).bit_count() <= most:
+            if ((prints[a] ^ prints[b]) % 2**64).bit_count() <= most:
                 x, y = sorted((find(a), find(b)))
                 root[y] = x
     return {k: find(k) for k in keys}
@@ -65,12 +65,12 @@ def test_groups_equal_all_pairs(spark):
 
 def test_full_buckets_are_dealt_out_in_blocks(spark):
     rng = random.Random(1)
-    prints = {rng.getrandbits(63) for _ in range(40)}
+    prints = {rng.getrandbits(64) - 2**63 for _ in range(40)}
     for fp in list(prints)[:6]:
         for _ in range(60):
             near = fp
-            for bit in rng.sample(range(63), rng.randint(1, 6)):
-                near ^= 1 << bit
+            for bit in rng.sample(range(64), rng.randint(1, 6)):
+                near ^= 1 << bit if bit < 63 else -1 << 63
             prints.add(near)
     frame = spark.createDataFrame([(fp,) for fp in prints], "fp long")
     for block in (7, 20_000):
