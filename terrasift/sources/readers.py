@@ -1,199 +1,10 @@
-"""Readers of landed files into the long form (file_id, row_no, record map).
-
-Plain and compressed CSV are read by Spark's CSV source, one scan per dialect and
-header layout (gzip and bzip2 by their extension). Archive members and workbooks have
-no Spark source: a manifest of them is spread over tasks and each task streams its
-files with the standard library, yielding Arrow batches of bounded size.
-"""
+"""Readers of Parquet exports, feature collections and paged API responses."""
 
 from __future__ import annotations
 
-import csv
-import io
-import zipfile
-from collections.abc import Iterator
-from xml.etree import ElementTree
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LONG_FORM = "file_id bigint, row_no bigint, record map<string,string>"
-BATCH_ROWS = 10_000
-
-
-def _norm_path(c):
-    """A file path without its `file:` scheme, so manifest paths and scanned paths compare."""
-    return F.regexp_replace(c, r"^file:(//)?", "")
-
-
-def _row_numbers(df: DataFrame) -> DataFrame:
-    """0-based row numbers per file, in file order, without a per-file shuffle.
-
-    Each unsplittable file is read whole by one task, so its rows carry increasing
-    `monotonically_increasing_id` values; subtracting the file's smallest value (a
-    per-file aggregate, broadcast back) numbers them from 0.
-    """
-    df = df.withColumn("_mid", F.monotonically_increasing_id())
-    first = df.groupBy("file_id").agg(F.min("_mid").alias("_first"))
-    return df.join(F.broadcast(first), "file_id").withColumn("row_no", F.col("_mid") - F.col("_first")).drop(
-        "_mid", "_first")
-
-
-def scan_csv(spark: SparkSession, manifest: DataFrame) -> DataFrame:
-    """Read the CSV files of a manifest (`file_id, path, delimiter, encoding, headers`).
-
-    One CSV scan per dialect (delimiter and encoding), however many header layouts the
-    files have: fields are read by position into as many string columns as the widest
-    header, each file's first line is skipped as its header, and the manifest's header
-    names (a per-file table, broadcast) turn the fields into the record map. Quoted
-    fields may hold line breaks, so files are read whole (one task per file).
-    """
-    dialects = manifest.groupBy("delimiter", "encoding").agg(F.max(F.size("headers")).alias("width")).collect()
-    files = manifest.select("file_id", _norm_path(F.col("path")).alias("_file_path"), "headers", "delimiter",
-                            "encoding")
-    parts = []
-    for d in dialects:
-        group = files.filter((F.col("delimiter") == d.delimiter) & (F.col("encoding") == d.encoding))
-        paths = [r._file_path for r in group.select("_file_path").collect()]
-        schema = ", ".join(f"`_c{i}` string" for i in range(d.width))
-        df = (spark.read.schema(schema).option("header", True).option("sep", d.delimiter)
-              .option("encoding", d.encoding).option("multiLine", True).option("escape", '"')
-              .option("mode", "PERMISSIVE").csv(paths))
-        df = df.select(F.array(*[F.col(f"_c{i}") for i in range(d.width)]).alias("_f"),
-                       _norm_path(F.col("_metadata.file_path")).alias("_file_path"))
-        df = df.join(F.broadcast(group.select("file_id", "_file_path", "headers")), "_file_path")
-        values = F.transform(F.slice("_f", 1, F.size("headers")), lambda v: F.coalesce(v, F.lit("")))
-        parts.append(df.select("file_id", F.map_from_arrays("headers", values).alias("record")))
-    if not parts:
-        return spark.createDataFrame([], LONG_FORM)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return _row_numbers(out).select("file_id", "row_no", "record")
-
-
-def _csv_rows(file_id: int, text_stream, delimiter: str) -> Iterator[tuple]:
-    reader = csv.reader(text_stream, delimiter=delimiter)
-    header = None
-    n = 0
-    for row in reader:
-        if header is None:
-            header = [h.lstrip("\ufeff") for h in row]
-            continue
-        if not row:
-            continue
-        yield (file_id, n, {h: (row[i] if i < len(row) else "") for i, h in enumerate(header)})
-        n += 1
-
-
-def _batches(rows: Iterator[tuple]):
-    import pandas as pd
-
-    buf = []
-    for r in rows:
-        buf.append(r)
-        if len(buf) >= BATCH_ROWS:
-            yield pd.DataFrame(buf, columns=["file_id", "row_no", "record"])
-            buf = []
-    if buf:
-        yield pd.DataFrame(buf, columns=["file_id", "row_no", "record"])
-
-
-def scan_zip_members(spark: SparkSession, members: DataFrame) -> DataFrame:
-    """Read CSV members of ZIP archives (`file_id, path, member, delimiter, encoding`).
-
-    `__MACOSX` entries and directories are skipped. Members are spread over tasks
-    (one row each), and every task streams its members, never holding one whole.
-    """
-    todo = members.filter(~F.col("member").contains("__MACOSX") & ~F.col("member").endswith("/"))
-    todo = todo.repartition(max(1, spark.sparkContext.defaultParallelism), "file_id")
-
-    def read(batches):
-        for pdf in batches:
-            for r in pdf.itertuples(index=False):
-                with zipfile.ZipFile(r.path) as z, z.open(r.member) as raw:
-                    text = io.TextIOWrapper(raw, encoding=r.encoding, errors="replace", newline="")
-                    yield from _batches(_csv_rows(int(r.file_id), text, r.delimiter))
-
-    return todo.mapInPandas(read, LONG_FORM)
-
-
-_NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
-
-
-def _xlsx_rows(file_id: int, path: str) -> Iterator[tuple]:
-    """Rows of the first sheet of a workbook: cached values as trimmed strings, row 1 as header."""
-    with zipfile.ZipFile(path) as z:
-        shared = []
-        if "xl/sharedStrings.xml" in z.namelist():
-            for _, el in ElementTree.iterparse(z.open("xl/sharedStrings.xml")):
-                if el.tag == _NS + "si":
-                    shared.append("".join(t.text or "" for t in el.iter(_NS + "t")))
-                    el.clear()
-        sheets = sorted(n for n in z.namelist() if n.startswith("xl/worksheets/sheet"))
-        if not sheets:
-            return
-        header = None
-        n = 0
-        for _, el in ElementTree.iterparse(z.open(sheets[0])):
-            if el.tag != _NS + "row":
-                continue
-            cells = {}
-            for c in el.iter(_NS + "c"):
-                ref = c.get("r", "")
-                col = "".join(ch for ch in ref if ch.isalpha())
-                v = c.find(_NS + "v")
-                inline = c.find(_NS + "is")
-                if c.get("t") == "s" and v is not None:
-                    val = shared[int(v.text)]
-                elif inline is not None:
-                    val = "".join(t.text or "" for t in inline.iter(_NS + "t"))
-                else:
-                    val = v.text if v is not None else ""
-                cells[col] = (val or "").strip()
-            el.clear()
-            if header is None:
-                header = cells
-                continue
-            yield (file_id, n, {header[k]: cells.get(k, "") for k in header})
-            n += 1
-
-
-def scan_xlsx(spark: SparkSession, workbooks: DataFrame) -> DataFrame:
-    """Read the first sheet of workbooks (`file_id, path`): row 1 is the header, cells are
-    trimmed strings (0 and FALSE kept as written). Parsed in tasks with the standard library."""
-    todo = workbooks.repartition(max(1, spark.sparkContext.defaultParallelism), "file_id")
-
-    def read(batches):
-        for pdf in batches:
-            for r in pdf.itertuples(index=False):
-                yield from _batches(_xlsx_rows(int(r.file_id), r.path))
-
-    return todo.mapInPandas(read, LONG_FORM)
-
-
-ENVELOPES = ("results", "data", "records", "features")
-
-
-def scan_json_records(spark: SparkSession, manifest: DataFrame) -> DataFrame:
-    """Rows of JSON files (`file_id, path`): a top-level array, or the first list among
-    results, data, records, features. Values are kept as JSON text (strings unquoted)."""
-    paths = [r.path for r in manifest.select("path").collect()]
-    if not paths:
-        return spark.createDataFrame([], LONG_FORM)
-    ids = manifest.select("file_id", F.col("path").alias("_path"))
-    text = spark.read.option("wholetext", True).text(paths).select(
-        "value", _norm_path(F.col("_metadata.file_path")).alias("_file_path"))
-    text = text.join(F.broadcast(ids.select("file_id", _norm_path(F.col("_path")).alias("_file_path"))), "_file_path")
-    rows_t = "array<map<string,string>>"
-    body = F.ltrim(F.col("value"))
-    arrays = [F.when(body.startswith("["), F.from_json(F.col("value"), rows_t))]
-    for key in ENVELOPES:
-        arrays.append(F.from_json(F.get_json_object(F.col("value"), f"$.{key}"), rows_t))
-    rows = text.select("file_id", F.coalesce(*arrays).alias("_rows"))
-    return rows.select("file_id", F.posexplode("_rows").alias("row_no", "record")).select(
-        "file_id", F.col("row_no").cast("bigint"), "record")
-
 
 def scan_parquet(spark: SparkSession, path: str, guard_column: str | None = None, guard_values=(),
                  columns: list[str] | None = None) -> DataFrame:
