@@ -290,8 +290,8 @@ FROM (SELECT organization.name AS name FROM portal_hits UNION SELECT name FROM p
 """
 
 
-def _contacts(t) -> DataFrame:
-    h = P.latest_hits(t.portal_hits)
+def _contacts(hits: DataFrame) -> DataFrame:
+    h = P.latest_hits(hits)
     return h.select("dataset_id", F.col("organization.name").alias("org_name"),
                     F.posexplode("contact_points").alias("position", "c"))
 
@@ -305,7 +305,7 @@ def _contact_name(c) -> F.Column:
 def clean_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every contact point of the latest hits: de-obfuscated e-mail, or a generated one when invalid."""
     t, _ = load(spark, tables_dir)
-    c = _contacts(t)
+    c = _contacts(t.portal_hits)
     e = deobfuscate_email(F.col("c.email"))
     valid = is_valid_email(e)
     return c.select("dataset_id", "position",
@@ -316,12 +316,17 @@ def clean_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resolve_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per dataset: the first contact with a valid e-mail and a name, else a publisher fallback."""
     t, _ = load(spark, tables_dir)
-    c = _contacts(t)
+    return dataset_contacts(t.portal_hits)
+
+
+def dataset_contacts(hits: DataFrame) -> DataFrame:
+    """(dataset_id, contact_name, email, fallback) from the latest hit of each dataset."""
+    c = _contacts(hits)
     e = deobfuscate_email(F.col("c.email"))
     name = _contact_name(F.col("c"))
     good = c.filter(is_valid_email(e) & name.isNotNull()).groupBy("dataset_id").agg(
         F.min_by(F.struct(name.alias("n"), e.alias("e")), F.col("position")).alias("g"))
-    h = P.latest_hits(t.portal_hits).select("dataset_id", F.col("organization.name").alias("org_name"))
+    h = P.latest_hits(hits).select("dataset_id", F.col("organization.name").alias("org_name"))
     fb_name = F.coalesce(F.when(strip_ws(F.col("org_name")) != "", F.col("org_name")), F.lit("Contact"))
     return h.join(good, "dataset_id", "left").select(
         "dataset_id",

@@ -45,20 +45,24 @@ WHERE bbox_missing OR (bbox.west <= {_BOX['lon_max']} AND bbox.east >= {_BOX['lo
 """
 
 
-def select_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Layers that concern the territory: an overlapping box up to ten territory boxes is
-    trusted; a larger or missing box needs a positive probe. Services left with no
-    layer do not appear."""
-    t, _ = load(spark, tables_dir)
+def concerning_layers(layers: DataFrame) -> DataFrame:
+    """Layers that concern the territory, with the `reason`, judged by `bbox` and `probe_has_data`.
+
+    An overlapping box up to ten territory boxes is trusted; a larger or missing box needs a positive probe.
+    """
     lon_min, lat_min, lon_max, lat_max = SETTINGS.bbox
     area_limit = MAX_BOX_RATIO * (lon_max - lon_min) * (lat_max - lat_min)
     b = F.col("bbox")
     area = (b["east"] - b["west"]) * (b["north"] - b["south"])
-    passed = t.service_layers.filter(_box_missing() | _overlaps())
     reason = (F.when(~_box_missing() & (area <= area_limit), "bbox")
               .when(F.coalesce(F.col("probe_has_data"), F.lit(False)), "probe"))
-    return passed.select("service_url", "layer_row_id", "layer_name", reason.alias("reason")).filter(
-        F.col("reason").isNotNull())
+    return layers.filter(_box_missing() | _overlaps()).withColumn("reason", reason).filter("reason is not null")
+
+
+def select_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Layers that concern the territory. Services left with no layer do not appear."""
+    t, _ = load(spark, tables_dir)
+    return concerning_layers(t.service_layers).select("service_url", "layer_row_id", "layer_name", "reason")
 
 
 SELECT_LAYERS_SQL = f"""
