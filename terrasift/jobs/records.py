@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from terrasift.functions.dates import midnight_utc
 from terrasift.functions.ids import uuid5
 from terrasift.functions.text import (
-    GENERATED_MARKER, clean_publisher_name, layer_slug, slugify, strip_preamble as preamble_cut,
+    GENERATED_MARKER, clean_publisher_name, layer_slug, name_norm, slugify, strip_preamble as preamble_cut,
     strip_ws,
 )
 from terrasift.functions.text import summarize_text as synopsis_of
@@ -85,32 +85,32 @@ def generate_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enrich_publishers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Caption and summary of every publisher: from its note (by raw name, then by cleaned
-    name), else a factual fallback. A note of kind title without a title, or of kind
-    fallback, forces the fallback."""
+    """Caption and summary of every publisher: from its note, else a factual fallback.
+
+    Names vary in case, accents and spacing, so notes are found by normalised name, first
+    as written, then cleaned; of several notes under one name, one with text comes first.
+    A note of kind title without a title, or of kind fallback, forces the fallback.
+    """
     t, _ = load(spark, tables_dir)
-    orgs = P.latest_hits(t.portal_hits).select(F.col("organization.name").alias("name"),
-                                                F.col("organization.page").alias("page"))
+    orgs = P.latest_hits(t.portal_hits).select(F.col("organization.name").alias("name"), F.col("organization.page").alias("page"))
     names = orgs.unionByName(t.publisher_notes.select("name", F.lit(None).cast("string").alias("page"))).filter(
         F.col("name").isNotNull()).groupBy("name").agg(F.max("page").alias("page"))
-    notes = t.publisher_notes.select(F.col("name").alias("_n"), "kind", "title", "caption", "summary")
-    raw = names.join(notes.withColumnRenamed("_n", "name"), "name", "left")
-    cleaned = notes.select(F.col("_n").alias("_clean"), *[F.col(c).alias("c_" + c) for c in
-                                                          ("kind", "title", "caption", "summary")])
-    j = raw.withColumn("_clean", clean_publisher_name(F.col("name"))).join(cleaned, "_clean", "left")
-    kind = F.coalesce("kind", "c_kind")
-    title = F.when(F.col("kind").isNotNull(), F.col("title")).otherwise(F.col("c_title"))
-    caption = F.when(F.col("kind").isNotNull(), F.col("caption")).otherwise(F.col("c_caption"))
-    summary = F.when(F.col("kind").isNotNull(), F.col("summary")).otherwise(F.col("c_summary"))
-    use_note = (kind == "manual") | ((kind == "title") & title.isNotNull())
-    fb_summary = F.concat(F.lit(f"Ses données viennent de {PORTAL_SOURCE}."),
-                          F.when(F.col("page").isNotNull(), F.concat(F.lit(" Voir "), F.col("page")))
-                          .otherwise(F.lit("")))
-    has_text = F.coalesce(caption, summary).isNotNull()
-    note_ok = F.coalesce(use_note & has_text, F.lit(False))
-    return j.select("name", F.when(note_ok, caption).otherwise(F.lit(FALLBACK_CAPTION)).alias("caption"),
-                    F.when(note_ok, summary).otherwise(fb_summary).alias("summary"),
-                    F.when(note_ok, "note").otherwise("fallback").alias("source")).dropDuplicates(["name"])
+    usable = ((F.col("kind") == "manual") | ((F.col("kind") == "title") & F.col("title").isNotNull())) & F.coalesce("caption", "summary").isNotNull()
+    notes = first_per_key(
+        t.publisher_notes.select(_publisher_key(F.col("name")).alias("key"), F.coalesce(usable, F.lit(False)).alias("usable"), "caption", "summary", "name"),
+        ["key"], [F.desc("usable"), F.col("name")]).select("key", F.struct("usable", "caption", "summary").alias("note"))
+    found = names.withColumn("own", _publisher_key(F.col("name"))).withColumn("clean", _publisher_key(clean_publisher_name(F.col("name")))).join(
+        notes.select(F.col("key").alias("own"), F.col("note").alias("own_note")), "own", "left").join(
+        notes.select(F.col("key").alias("clean"), F.col("note").alias("clean_note")), "clean", "left")
+    note = F.coalesce("own_note", "clean_note")
+    told = F.coalesce(note["usable"], F.lit(False))
+    factual = F.concat(F.lit(f"Ses données viennent de {PORTAL_SOURCE}."), F.coalesce(F.concat(F.lit(" Voir "), F.col("page")), F.lit("")))
+    return found.select("name", F.when(told, note["caption"]).otherwise(F.lit(FALLBACK_CAPTION)).alias("caption"),
+                        F.when(told, note["summary"]).otherwise(factual).alias("summary"), F.when(told, "note").otherwise("fallback").alias("source"))
+
+
+def _publisher_key(name: F.Column) -> F.Column:
+    return F.regexp_replace(name_norm(name), r"\s+", " ")
 
 
 def _contacts(spark, tables_dir) -> DataFrame:
@@ -279,15 +279,15 @@ def map_bulk_records(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("matched_rows"))
 
 
-def _record_keys(t) -> DataFrame:
-    """Published records linked to their state key by the ID suffix that ends their title."""
-    inner = F.regexp_extract(F.col("resource_title"), r"\(([^()]*)\)\s*$", 1)
-    rec = t.published_records.withColumn("suffix", F.substring(inner, -6, 6))
-    keys = S.latest_state(t.harvest_state).select("key", "published", "source")
-    sufs = keys.select("key", "published", "source", F.explode(F.transform(
-        F.sequence(F.lit(1), F.least(F.length("key"), F.lit(6))), lambda n: F.substring("key", -1 * n, n)))
-        .alias("suffix"))
-    return rec.filter(F.col("suffix") != "").join(sufs, "suffix", "left")
+def _record_sources(records: DataFrame, datasets: DataFrame) -> DataFrame:
+    """(local_id, dataset_id): the dataset whose ID gives the record's local_id, else the only one
+    whose ID ends with the six characters in brackets at the end of the record's title."""
+    ids = datasets.select("dataset_id").distinct().select(
+        "dataset_id", uuid5(F.concat(F.lit(D.DATASET_PAGE), F.col("dataset_id"))).alias("own_id"), F.substring("dataset_id", -6, 6).alias("suffix"))
+    endings = ids.groupBy("suffix").agg(F.count("*").alias("n"), F.min("dataset_id").alias("ending_so")).filter("n = 1")
+    suffix = F.substring(F.regexp_extract("resource_title", r"\(([^()]*)\)\s*$", 1), -6, 6)
+    rows = records.select("local_id", suffix.alias("suffix")).join(ids.select("own_id", "dataset_id"), F.col("local_id") == F.col("own_id"), "left")
+    return rows.join(endings, "suffix", "left").select("local_id", F.coalesce("dataset_id", "ending_so").alias("dataset_id")).filter("dataset_id is not null")
 
 
 def backfill_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -295,59 +295,21 @@ def backfill_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     appended to it; the state row behind each changed record loses its published flag. Descriptions
     with generated text are left alone, so a second run changes nothing."""
     t, _ = load(spark, tables_dir)
-    rec = _record_keys(t)
-    desc = R.generated_description(F.col("theme"), F.col("producer_name"), SETTINGS.zone_title,
-                                   keywords=F.col("keywords"))
-    told = strip_ws(F.coalesce("_told", F.lit("")))
-    hits = P.latest_hits(t.portal_hits).select(F.col("dataset_id").alias("key"), F.col("description").alias("_told"))
-    short = rec.join(hits, "key", "left").filter((F.length(told) < NEARLY_EMPTY) & ~told.contains(GENERATED_MARKER))
-    return short.select("local_id", "key", strip_ws(F.concat_ws("\n\n", told, desc)).alias("description"),
-                        F.lit(False).alias("published")).dropDuplicates(["local_id"])
+    states = S.latest_state(t.harvest_state).select(F.col("key").alias("dataset_id"))
+    hits = P.latest_hits(t.portal_hits).select("dataset_id", F.col("description").alias("told"))
+    told = strip_ws(F.coalesce("told", F.lit("")))
+    rows = t.published_records.join(_record_sources(t.published_records, states), "local_id").join(hits, "dataset_id", "left")
+    short = rows.filter((F.length(told) < NEARLY_EMPTY) & ~told.contains(GENERATED_MARKER))
+    sentence = R.generated_description(F.col("theme"), F.col("producer_name"), SETTINGS.zone_title, keywords=F.col("keywords"))
+    return short.select("local_id", F.col("dataset_id").alias("key"), strip_ws(F.concat_ws("\n\n", told, sentence)).alias("description"),
+                        F.lit(False).alias("published"))
 
 
 def backfill_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Published records whose contact is missing or generated get the contact resolved from
-    their source dataset (found by the ID suffix of their title)."""
+    """Published records whose contact is missing or generated get the contact resolved from their source dataset."""
     t, _ = load(spark, tables_dir)
-    rec = t.published_records.select(
-        "local_id", F.substring(F.regexp_extract("resource_title", r"\(([^()]*)\)\s*$", 1), -6, 6).alias("suffix"),
-        "contact_emails")
     generic = F.forall(F.coalesce("contact_emails", F.array().cast("array<string>")),
                        lambda e: e.endswith("@example.org") | (strip_ws(e) == ""))
-    todo = rec.filter(generic & (F.col("suffix") != ""))
     contacts = D.resolve_contacts(spark, tables_dir).filter(~F.col("fallback"))
-    contacts = contacts.withColumn("suffix", F.substring("dataset_id", -6, 6))
-    return todo.join(contacts, "suffix").select("local_id", "dataset_id", "contact_name", "email")
-
-
-def merge_published(spark: SparkSession, tables_dir: str, as_of: str = "2027-01-01 00:00:00") -> DataFrame:
-    """The node snapshot after upserting the records of harvested datasets with rows by local_id.
-
-    Existing records keep their global ID and the media IDs of media with the same name;
-    new records and media get name-based IDs. Records not re-mapped are carried over.
-    """
-    t, _ = load(spark, tables_dir)
-    harvested = S.latest_state(t.harvest_state).filter("source = 'portal' and matched_rows > 0").select(
-        uuid5(F.concat(F.lit(D.DATASET_PAGE), F.col("key"))).alias("local_id"))
-    local = map_dataset_records(spark, tables_dir).join(harvested, "local_id", "left_semi").select(
-        "local_id", "resource_title", "theme", "keywords", F.col("producer.organization_name").alias("producer_name"),
-        F.transform("contacts", lambda c: c["email"]).alias("contact_emails"),
-        F.transform("available_formats", lambda m: F.struct(m["media_id"].alias("media_id"),
-                                                            m["media_name"].alias("media_name"),
-                                                            m["media_type"].alias("media_type"),
-                                                            F.lit(None).cast("bigint").alias("file_size")))
-        .alias("_media"),
-        F.col("dataset_dates.updated").alias("metadata_updated"))
-    old = t.published_records.select("local_id", F.col("global_id").alias("_gid"), F.col("media").alias("_old_media"))
-    j = local.join(old, "local_id", "left")
-    old_ids = F.map_from_entries(F.transform(F.coalesce("_old_media", F.array().cast(
-        t.published_records.schema["media"].dataType)), lambda m: F.struct(m["media_name"], m["media_id"])))
-    media = F.transform("_media", lambda m: m.withField("media_id", F.coalesce(F.try_element_at(old_ids,
-                                                                                                  m["media_name"]),
-                                                                               m["media_id"])))
-    merged = j.select("local_id", F.coalesce("_gid", uuid5(F.concat(F.lit("global:"), F.col("local_id"))))
-                      .alias("global_id"), "resource_title", "theme", "keywords", "producer_name", "contact_emails",
-                      media.alias("media"), F.coalesce("metadata_updated", F.lit("")).alias("metadata_updated"),
-                      F.to_timestamp(F.lit(as_of)).alias("snapshot_at"))
-    kept = t.published_records.join(local.select("local_id"), "local_id", "left_anti")
-    return merged.unionByName(kept.select(*merged.columns))
+    sources = _record_sources(t.published_records.filter(generic), t.portal_hits)
+    return sources.join(contacts, "dataset_id").select("local_id", "dataset_id", "contact_name", "email")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from terrasift.jobs import publishing
 from terrasift.jobs import records as RJ
 from terrasift.operators import records as R
 
@@ -51,7 +52,7 @@ def test_dataset_records(spark, odd_dir):
 
 
 def test_merge_keeps_existing_ids(spark, odd_dir):
-    merged = RJ.merge_published(spark, odd_dir)
+    merged = publishing.merge_published(spark, odd_dir)
     assert merged.groupBy("local_id").count().filter("count > 1").count() == 0
     old = {r.local_id: r.global_id for r in spark.read.parquet(f"{odd_dir}/published_records.parquet").collect()}
     for r in merged.collect():
