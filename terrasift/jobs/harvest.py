@@ -96,7 +96,7 @@ tagged AS (
     record[coalesce(roles['town'], 'commune')] AS town, n.nature
   FROM rows r LEFT JOIN nat n USING (file_id)),
 classed AS (SELECT *, CASE WHEN role = 'code' THEN {_class_sql('v', 'town')} END AS cls FROM tagged)
-SELECT dataset_id, resource_id, file_id, row_no, record, role FROM classed
+SELECT dataset_id, resource_id, file_id, row_no, record, role, roles, v, nature FROM classed
 WHERE (role = 'code' AND {_predicate_sql('code')})
    OR (role = 'postal+town' AND {_predicate_sql('postal+town')})
    OR (role = 'town' AND {_predicate_sql('town')})
@@ -105,10 +105,10 @@ WHERE (role = 'code' AND {_predicate_sql('code')})
 """
 
 
-_HARVEST_KEPT_SQL = _harvest_sql()
+HARVEST_KEPT_SQL = _harvest_sql()
 
 HARVEST_TERRITORY_ROWS_SQL = f"""
-SELECT dataset_id, resource_id, file_id, row_no, record FROM ({_HARVEST_KEPT_SQL})
+SELECT dataset_id, resource_id, file_id, row_no, record FROM ({HARVEST_KEPT_SQL})
 """
 
 
@@ -122,7 +122,7 @@ def profile_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 PROFILE_COVERAGE_SQL = f"""
 WITH files AS ({_HARVEST_FILES_SQL}),
 tot AS (SELECT file_id, count(*) AS total FROM {Q.dedup_cells()} c JOIN files f USING (file_id) GROUP BY file_id),
-kept AS (SELECT file_id, count(*) AS matched FROM ({_HARVEST_KEPT_SQL}) GROUP BY file_id),
+kept AS (SELECT file_id, count(*) AS matched FROM ({HARVEST_KEPT_SQL}) GROUP BY file_id),
 nat AS (
   SELECT file_id, CASE WHEN i >= 3 * greatest(p, 1) THEN 'insee' WHEN p >= 3 * greatest(i, 1) THEN 'cp'
                        ELSE 'inconnue' END AS nature

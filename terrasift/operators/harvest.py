@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from terrasift.functions.codes import company_siren, constituency_code, is_department, keep_class, with_code_class
 from terrasift.functions.geometry import geometry_any_vertex_in_box, parse_decimal
-from terrasift.functions.text import strip_ws
+from terrasift.functions.text import name_norm, strip_ws
 from terrasift.operators.cells import (
     cell, first_present, is_address_in, is_epci, is_member_name_postal, is_member_postal, is_member_town,
     nature_votes, not_blank,
@@ -93,10 +93,27 @@ def _predicate(choice: str, terr: Territory) -> Column:
     raise ValueError(choice)
 
 
+def _commune(terr: Territory, coded: bool) -> Column:
+    """Code of the one member commune that the deciding role of a kept row names, else null.
+
+    A code names it by its first five characters, unless the file's codes are postal
+    codes; a town by its name. A postal code or a department alone names none.
+    """
+    by_name = F.when(F.col("_role").isin("town", "postal+town"), terr.member_code_of_name(name_norm(cell(role("town")))))
+    if not coded:
+        return by_name.alias("commune")
+    five = F.substring("_code", 1, 5)
+    by_code = F.when(terr.is_member_code(five) & ~F.col("nature").eqNullSafe("cp"), five)
+    return F.when(F.col("_role") == "code", by_code).otherwise(by_name).alias("commune")
+
+
 def kept_rows(rows: DataFrame, terr: Territory, order=HARVEST_ORDER, registry: DataFrame | None = None,
-              natures: DataFrame | None = None, file_count: int | None = None) -> DataFrame:
+              natures: DataFrame | None = None, file_count: int | None = None, tied: bool = False) -> DataFrame:
     """Rows (with a `roles` map column) that lie in the territory, tagged with the deciding role.
 
+    With `tied`, the column `commune` holds the code of the member commune that the deciding
+    role names, if it names one.
+
     One pass over the rows. Every per-row value (the rebuilt code, its class, the
     verdict of the other roles) is projected once, below the broadcast join to the
     per-file natures; the final filter needs both sides of that join, so the
@@ -127,14 +144,14 @@ def kept_rows(rows: DataFrame, terr: Territory, order=HARVEST_ORDER, registry: D
                 ~is_code & F.col("_ok"))
         else:
             keep = F.col("_ok")
-        parts.append(main.filter(keep).select(*keep_cols, "_role"))
+        parts.append(main.filter(keep).select(*keep_cols, "_role", *([_commune(terr, "code" in order)] if tied else [])))
     if "company" in order:
         if registry is None:
             raise ValueError("the company role needs a registry")
         comp = rows.filter(F.col("_role") == "company").withColumn("_siren", company_siren(cell(role("company"))))
         comp = comp.filter(F.col("_siren").isNotNull()).join(
             registry.select(F.col("siren").alias("_siren")).distinct(), "_siren", "left_semi")
-        parts.append(comp.select(*keep_cols, "_role"))
+        parts.append(comp.select(*keep_cols, "_role", *([F.lit(None).cast("string").alias("commune")] if tied else [])))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

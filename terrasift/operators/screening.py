@@ -1,8 +1,8 @@
 """Screens of portal datasets: foreign publishers, foreign titles, geographic markers.
 
-Each screen is a column expression over a dataset row (latest hit), so screening a
-catalogue of any size is one projection. Towns are judged by the gazetteer, other
-authorities by the territory's own markers.
+What counts as a local body is learned from the hits themselves: where "Ville de X" is
+one of the territory's own publishers, "Ville de Y" serves another place. Places are
+judged by the gazetteer and the territory's own names, and columns by their roles.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import re
 import unicodedata
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrasift.functions.text import name_norm
@@ -23,13 +23,10 @@ REGIONS = ("Auvergne-Rhône-Alpes", "Bourgogne-Franche-Comté", "Bretagne", "Cen
            "Guadeloupe", "Guyane", "Hauts-de-France", "Île-de-France", "La Réunion", "Martinique", "Mayotte",
            "Normandie", "Nouvelle-Aquitaine", "Occitanie", "Pays de la Loire", "Provence-Alpes-Côte d'Azur")
 
-TOWN_OF = r"\b(?:commune|mairie|municipalite|ville) d(?:e |')(.+)$"
-# Local authorities and state services that are in charge of one area.
-AUTHORITY = r"\b(?:agglomeration|communaute|ddtm?|departement|departemental|dreal|metropole|region|regional)\b"
-PER_COMMUNE = r"\b(?:par|chaque|toutes les|a la) communes?\b|\bniveau communal\b|\bdonnees communales\b"
-AREA_WORDS = r"\b(?:adresses?|code insee|code postal|communes?|epci|iris)\b"
-# Header words that mark geography without a role.
-PLACE_WORDS = ("arrondissement", "l93", "quartier", "region", "rue")
+# A kind of body and its place, in normalised text: "ville de x", "departement de l'y".
+BODY_OF_PLACE = r"^([a-z]+) (?:de la |de l'|des |du |de |d')(.+)$"
+# How the portal's descriptions announce figures for each commune.
+PER_COMMUNE = "par commune"
 
 
 def _plain(text: str) -> str:
@@ -39,45 +36,66 @@ def _plain(text: str) -> str:
 
 
 def _names(text: Column, phrases: Iterable[str]) -> Column:
-    return text.rlike(r"\b(?:" + "|".join(re.escape(_plain(p)) for p in phrases) + r")\b")
+    return F.coalesce(text.rlike(r"\b(?:" + "|".join(re.escape(_plain(p)) for p in phrases) + r")\b"), F.lit(False))
 
 
-def is_foreign_publisher(org_name: Column, org_slug: Column, terr: Territory, department_markers,
-                         region_markers, metro_markers) -> Column:
-    """Whether a publisher is an authority of another area.
+def _title_head(title: Column) -> Column:
+    """The part of a title before its colon, which may name whom the dataset is about."""
+    return F.regexp_extract(F.coalesce(name_norm(title), F.lit("")), r"^([^:]+?)\s*:", 1)
 
-    A town must be a member; other authorities must carry one of the territory's markers
-    in their name or slug; any other publisher is foreign only if it names a region.
+
+def _is_own_place(place: Column, terr: Territory, markers: Iterable[str]) -> Column:
+    return terr.is_member_name(place) | _names(place, markers)
+
+
+def local_bodies(hits: DataFrame, terr: Territory, markers: Iterable[str]) -> DataFrame:
+    """(body): kinds of bodies of which the territory has one, from publishers and the heads of titles."""
+    texts = hits.select(F.explode(F.array(name_norm("organization.name"), _title_head(F.col("title")))).alias("text")).distinct()
+    return texts.filter(_is_own_place(F.regexp_extract("text", BODY_OF_PLACE, 2), terr, markers)).select(
+        F.regexp_extract("text", BODY_OF_PLACE, 1).alias("body")).distinct()
+
+
+def with_foreign_flags(hits: DataFrame, terr: Territory, markers: Iterable[str]) -> DataFrame:
+    """Add `foreign_publisher` and `foreign_title` to hits.
+
+    A publisher is foreign if it is the other place's body of a kind that the territory
+    has too, if its name or slug ends with another department's number, or if it names a
+    region without one of the territory's names. A title is foreign if it begins with such a body,
+    names a region, or ends with a town that the gazetteer knows outside the territory.
     """
-    name = F.coalesce(name_norm(org_name), F.lit(""))
-    both = F.concat_ws(" ", name, name_norm(org_slug))
-    town = F.regexp_extract(name, TOWN_OF, 1)
-    return (F.when(town != "", ~terr.is_member_name(town))
-            .when(both.rlike(AUTHORITY), ~_names(both, [*department_markers, *region_markers, *metro_markers]))
-            .otherwise(_names(both, REGIONS)))
+    markers = list(markers)
+    name, head = F.coalesce(name_norm("organization.name"), F.lit("")), _title_head(F.col("title"))
+    bodies = local_bodies(hits, terr, markers)
+    rows = hits.withColumn("_publisher", name).withColumn("_head", head)
+    for column in ("_publisher", "_head"):
+        known = bodies.select(F.col("body").alias(f"{column}_body"))
+        rows = rows.join(known, F.regexp_extract(column, BODY_OF_PLACE, 1) == F.col(f"{column}_body"), "left")
 
+    def elsewhere(column: str) -> Column:
+        return F.col(f"{column}_body").isNotNull() & ~_is_own_place(F.regexp_extract(column, BODY_OF_PLACE, 2), terr, markers)
 
-def is_foreign_title(title: Column, terr: Territory) -> Column:
-    """Whether a title names a region, or a town that is no member: after words such as
-    "commune de", or as its last part after a dash if the gazetteer knows it."""
-    text = F.coalesce(name_norm(title), F.lit(""))
-    town = F.regexp_extract(text, TOWN_OF, 1)
-    members = [n for n in terr.member_names if n]
-    of_member = town.rlike("^(?:" + "|".join(map(re.escape, sorted(members))) + r")\b") if members else F.lit(False)
-    last = F.coalesce(name_norm(F.element_at(F.split(title, r"\s+-\s+"), -1)), F.lit(""))
-    elsewhere = terr.code_of_name(last).isNotNull() & ~terr.is_member_name(last)
-    return F.when(town != "", ~of_member).otherwise(F.coalesce(elsewhere, F.lit(False))) | _names(text, REGIONS)
+    both = F.concat_ws(" ", "_publisher", name_norm("organization.slug"))
+    numbers = F.array(*[F.regexp_extract(c, r"(?:^|[ -])([0-9]{2,3})$", 1) for c in (F.col("_publisher"), F.coalesce("organization.slug", F.lit("")))])
+    other_number = F.exists(numbers, lambda n: (n != "") & (n.cast("int") != F.lit(terr.department).cast("int")))
+    title = F.coalesce(name_norm("title"), F.lit(""))
+    last = F.coalesce(name_norm(F.element_at(F.split("title", r"\s+-\s+"), -1)), F.lit(""))
+    other_town = F.coalesce(terr.code_of_name(last).isNotNull() & ~terr.is_member_name(last), F.lit(False))
+    return rows.select(
+        *hits.columns, (elsewhere("_publisher") | other_number | (_names(both, REGIONS) & ~_names(both, markers))).alias("foreign_publisher"),
+        (elsewhere("_head") | other_town | _names(title, REGIONS)).alias("foreign_title"))
 
 
-def suggests_per_commune(description: Column) -> Column:
-    return F.coalesce(name_norm(description), F.lit("")).rlike(PER_COMMUNE)
+def tells_communes(description: Column) -> Column:
+    """Whether a description announces figures for each commune."""
+    return F.coalesce(name_norm(description), F.lit("")).contains(PER_COMMUNE)
 
 
-def has_text_marker(title: Column, description: Column) -> Column:
-    return F.concat_ws(" ", name_norm(title), name_norm(description)).rlike(AREA_WORDS)
+def names_territory(title: Column, description: Column, terr: Territory, markers: Iterable[str]) -> Column:
+    """Whether a text names the territory or a member commune, or announces figures for each commune."""
+    text = F.concat_ws(" ", name_norm(title), name_norm(description))
+    return _names(text, [*markers, *sorted(n for n in terr.member_names if n)]) | tells_communes(description)
 
 
 def is_marker_header(header: Column) -> Column:
-    """Whether a header has a geographic role or names a kind of place."""
-    words = RO.header_words(header)
-    return RO.role_of(words).isNotNull() | F.arrays_overlap(words, F.array(*[F.lit(w) for w in PLACE_WORDS]))
+    """Whether a header has a geographic role."""
+    return RO.role_of(RO.header_words(header)).isNotNull()

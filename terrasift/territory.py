@@ -37,6 +37,8 @@ class Territory:
     code_postal_pairs: frozenset[str]
     # "name_norm|postal" pairs of member communes
     member_name_postal: frozenset[str]
+    # name_norm -> smallest code of the member communes of that name
+    member_name_to_code: dict[str, str]
     department: str
     epci: str
     department_codes: frozenset[str] = field(default_factory=frozenset)
@@ -96,6 +98,7 @@ class Territory:
             name_to_code=name_to_code,
             code_postal_pairs=frozenset(f"{r.code}|{p}" for r in rows for p in (r.postal_codes or [])),
             member_name_postal=frozenset(f"{r.name_norm}|{p}" for r in members for p in (r.postal_codes or [])),
+            member_name_to_code={r.name_norm: r.code for r in sorted(members, key=lambda r: r.code, reverse=True)},
             department=department,
             epci=epci,
             department_codes=frozenset({dep3}),
@@ -138,13 +141,20 @@ class Territory:
 
     def code_of_name(self, norm: Column) -> Column:
         """Commune code of a normalised name anywhere in the gazetteer, else null."""
-        m = self._literals.get("name_to_code")
+        return self._look_up("name_to_code", norm)
+
+    def member_code_of_name(self, norm: Column) -> Column:
+        """Code of the member commune of a normalised name, else null."""
+        return self._look_up("member_name_to_code", norm)
+
+    def _look_up(self, table: str, key: Column) -> Column:
+        m = self._literals.get(table)
         if m is None:
-            keys = sorted(self.name_to_code)
-            m = F.map_from_arrays(F.array(*[F.lit(k) for k in keys]),
-                                  F.array(*[F.lit(self.name_to_code[k]) for k in keys]))
-            self._literals["name_to_code"] = m
-        return F.try_element_at(m, norm)
+            names = sorted(getattr(self, table))
+            m = F.map_from_arrays(F.array(*[F.lit(k) for k in names]).cast("array<string>"),
+                                  F.array(*[F.lit(getattr(self, table)[k]) for k in names]).cast("array<string>"))
+            self._literals[table] = m
+        return F.try_element_at(m, key)
 
     def is_code_postal_pair(self, code: Column, postal: Column) -> Column:
         return self.is_in(F.concat(code, F.lit("|"), postal), self.code_postal_pairs)
