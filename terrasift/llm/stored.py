@@ -1,44 +1,5 @@
 """Intermediate tables in the shared checkpoint folder: they cut lineage and outlive lost executors."""
 
-from __future__ import annotations
+from terrasift.plans.stored import new_folder, shared_folder, stored
 
-import tempfile
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
-
-
-CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder of `spark.checkpoint.dir`; a local session without one gets a folder of its own."""
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        if not spark.sparkContext.master.startswith("local["):
-            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder that all executors share")
-        folder = "file://" + tempfile.mkdtemp(prefix="terrasift-shared-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-    return folder.rstrip("/")
-
-
-def new_folder(spark: SparkSession, name: str) -> str:
-    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write the rows as a new Parquet table in the shared folder and read them from there.
-
-    Shuffle files that led to the rows go as soon as the table is complete.
-    """
-    spark, path = df.sparkSession, new_folder(df.sparkSession, name)
-    before = spark.conf.get(CLEAN_UP, None)
-    spark.conf.set(CLEAN_UP, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        if before is None:
-            spark.conf.unset(CLEAN_UP)
-        else:
-            spark.conf.set(CLEAN_UP, before)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["new_folder", "shared_folder", "stored"]
