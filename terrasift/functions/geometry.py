@@ -120,28 +120,46 @@ def point_geometry_in_box(value: Column, terr: Territory) -> Column:
 # Geometry types as WKT and GeoJSON write them.
 _WKT_TYPES = {name.upper(): name for name in ("Point", "LineString", "Polygon", "MultiPoint", "MultiLineString", "MultiPolygon")}
 _WKT = r"(?i)^(" + "|".join(_WKT_TYPES) + r")\s*(?:z\s*)?(\(.*\))$"
+_WKT_COLLECTION = r"(?i)^GEOMETRYCOLLECTION\s*(?:z\s*)?\((.*)\)$"
+_WKT_MEMBER = r"(?i)(?:" + "|".join(_WKT_TYPES) + r")\s*(?:z\s*)?\([-+0-9.eE,()\s]*\)"
 _WKT_POSITION = r"([-+0-9.eE]+)\s+([-+0-9.eE]+)(?:\s+[-+0-9.eE]+)?"
 
 
-def to_geojson(value: Column) -> Column:
-    """A geometry cell as GeoJSON text: GeoJSON itself (of a Feature its geometry),
-    WKT, `[lon, lat]`, `lat,lon` or `lat;lon`.
+def _json_numbers(text: Column) -> Column:
+    """Numbers as JSON writes them: no plus sign, no leading zeros, digits on both sides of the point."""
+    for pattern, new in ((r"(?<![0-9eE.])\+", ""), (r"(?<![0-9])\.(?=[0-9])", "0."), (r"(?<=[0-9])\.(?![0-9])", ""), (r"(?<![0-9.eE+-]|[eE][+-])(-?)0+(?=[0-9])", "$1")):
+        text = F.regexp_replace(text, pattern, new)
+    return text
 
-    Heights in WKT are dropped. Null where no geometry can be read.
-    """
-    t = F.coalesce(strip_ws(value), F.lit(""))
-    kind, body = F.upper(F.regexp_extract(t, _WKT, 1)), F.regexp_extract(t, _WKT, 2)
+
+def _wkt_geometry(text: Column) -> Column:
+    """One plain WKT geometry as GeoJSON; heights are dropped."""
+    kind, body = F.upper(F.regexp_extract(text, _WKT, 1)), _json_numbers(F.regexp_extract(text, _WKT, 2))
     # Points of a MULTIPOINT may stand in brackets of their own.
     body = F.when(kind == "MULTIPOINT", F.regexp_replace(body, rf"\(\s*({_WKT_POSITION})\s*\)", "$1")).otherwise(body)
     body = F.when((kind == "MULTIPOINT") & ~body.startswith("("), F.concat(F.lit("("), body, F.lit(")"))).otherwise(body)
     lists = F.translate(F.regexp_replace(body, _WKT_POSITION, "[$1,$2]"), "() ", "[]")
     lists = F.when(kind == "POINT", F.substring(lists, F.lit(2), F.length(lists) - 2)).otherwise(lists)
     names = F.create_map(*[F.lit(x) for pair in _WKT_TYPES.items() for x in pair])
-    wkt = F.concat(F.lit('{"type":"'), F.try_element_at(names, kind), F.lit('","coordinates":'), lists, F.lit("}"))
+    found = F.concat(F.lit('{"type":"'), F.try_element_at(names, kind), F.lit('","coordinates":'), lists, F.lit("}"))
+    return F.when(F.try_parse_json(found).isNotNull(), found)
+
+
+def to_geojson(value: Column) -> Column:
+    """A geometry cell as GeoJSON text: GeoJSON itself (of a Feature its geometry),
+    WKT, `[lon, lat]`, `lat,lon` or `lat;lon`.
+
+    Null where no valid geometry can be read; so is a WKT collection if one of its members can't.
+    """
+    t = F.coalesce(strip_ws(value), F.lit(""))
+    members = F.transform(F.regexp_extract_all(F.regexp_extract(t, _WKT_COLLECTION, 1), F.lit(_WKT_MEMBER), 0), _wkt_geometry)
+    collection = F.when((F.size(members) > 0) & ~F.exists(members, lambda m: m.isNull()), F.concat(
+        F.lit('{"type":"GeometryCollection","geometries":['), F.array_join(members, ","), F.lit("]}")))
     parts = F.split(F.translate(t, ";", ","), ",")
     lat, lon = (_parse_float(F.try_element_at(parts, F.lit(i))) for i in (1, 2))
     point = F.when((F.size(parts) == 2) & lat.isNotNull() & lon.isNotNull(),
                    F.to_json(F.struct(F.lit("Point").alias("type"), F.array(lon, lat).alias("coordinates"))))
     pair = F.when(t.rlike(rf"^\[\s*{_JSON_NUM}\s*,\s*{_JSON_NUM}\s*\]$"), F.concat(F.lit('{"type":"Point","coordinates":'), t, F.lit("}")))
     own = F.coalesce(F.get_json_object(t, "$.geometry"), F.when(F.get_json_object(t, "$.type").isNotNull(), t))
-    return F.when(t.startswith("{"), own).when(kind != "", wkt).otherwise(F.coalesce(pair, point))
+    return (F.when(t.startswith("{"), F.when(F.try_parse_json(t).isNotNull(), own)).when(t.rlike(_WKT_COLLECTION), collection)
+            .when(t.rlike(_WKT), _wkt_geometry(t)).otherwise(F.coalesce(pair, point)))

@@ -55,9 +55,13 @@ def apply_audit_verdicts(spark: SparkSession, tables_dir: str, min_removed: int
     remove fewer or more rows than allowed, nothing changes. `write_audit` also writes the data.
     """
     t, _ = load(spark, tables_dir)
+    return _state_after(t, audit_false_positives(spark, tables_dir, min_removed, max_removed).filter("guard_ok"))
+
+
+def _state_after(t, audit: DataFrame) -> DataFrame:
     state = first_per_key(t.harvest_state, ["source", "key"],
                           [F.col("saved_at").desc_nulls_last(), F.col("matched_rows").desc_nulls_last()])
-    verdicts = audit_false_positives(spark, tables_dir, min_removed, max_removed).filter("guard_ok").select(
+    verdicts = audit.select(
         F.lit("portal").alias("source"), F.col("dataset_id").alias("key"), "rows_after", "verdict")
     rows = state.join(verdicts, ["source", "key"], "left").filter("not verdict <=> 'retype'")
     modified = F.col("verdict").eqNullSafe("modified")
@@ -74,7 +78,8 @@ def write_audit(spark: SparkSession, tables_dir: str, out_dir: str, state_root:
     Returns the written paths, or None if the audit is outside its limits; nothing is written then.
     """
     t, terr = load(spark, tables_dir)
-    verdicts = audit_false_positives(spark, tables_dir, min_removed, max_removed).filter("guard_ok").select("dataset_id", "verdict")
+    audit = audit_false_positives(spark, tables_dir, min_removed, max_removed).filter("guard_ok")
+    verdicts = audit.select("dataset_id", "verdict")
     if verdicts.isEmpty():
         return None
     files = audited_files(t).join(verdicts, "dataset_id")
@@ -86,5 +91,5 @@ def write_audit(spark: SparkSession, tables_dir: str, out_dir: str, state_root:
     others = F.map_filter("roles", lambda k, v: ~k.isin("code", "postal"))
     retyped = f"{out_dir.rstrip('/')}/roles"
     roles.withColumn("roles", F.map_concat(others, F.create_map(F.lit("postal"), postal))).write.mode("errorifexists").parquet(retyped)
-    state = apply_audit_verdicts(spark, tables_dir, min_removed, max_removed).withColumn("saved_at", F.current_timestamp())
+    state = _state_after(t, audit).withColumn("saved_at", F.current_timestamp())
     return {"rows": rows, "roles": retyped, "state": S.write_snapshot(state, state_root, run_id)}

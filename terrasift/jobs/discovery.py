@@ -123,7 +123,7 @@ def search_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
     zone_ok = filter_spatial_zones(spark, tables_dir).withColumn("_zone_ok", F.lit(True))
     seen = _seen_ids(t).withColumn("_seen", F.lit(True))
     hits = (t.portal_hits.select("query", "dataset_id", "total_reported")
-            .join(F.broadcast(zone_ok), "dataset_id", "left").join(seen, "dataset_id", "left"))
+            .join(zone_ok, "dataset_id", "left").join(seen, "dataset_id", "left"))
     is_seen = F.coalesce(F.col("_seen"), F.lit(False))
     kept = F.when(~is_seen & F.coalesce(F.col("_zone_ok"), F.lit(False)), F.col("dataset_id"))
     return hits.groupBy("query").agg(
@@ -192,13 +192,13 @@ SELECT dataset_id, resource_id, {_skip_sql('title')} AS skip FROM {_latest_resou
 
 def route_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """dictionary, pdf, skipped, data or other per resource; a dataset with no data
-    resource takes its first plain JSON resource as data."""
+    resource takes its first plain JSON resource as data, whatever its route was."""
     t, terr = load(spark, tables_dir)
     r = P.latest_resources(t.portal_hits)
     r = r.withColumn("route", P.route(F.col("title"), F.col("format"), F.col("url"), int(terr.department)))
     has_data = r.groupBy("dataset_id").agg(F.bool_or(F.col("route") == "data").alias("_has_data"))
     json_pick = first_per_key(
-        r.filter((F.col("route") == "other") & P.is_plain_json(F.col("format"), F.col("url"))),
+        r.filter(P.is_plain_json(F.col("format"), F.col("url"))),
         ["dataset_id"], [F.col("position"), F.col("resource_id")]).select(
         "dataset_id", F.col("resource_id").alias("_json_id"))
     r = r.join(has_data, "dataset_id").join(json_pick, "dataset_id", "left")
@@ -217,7 +217,7 @@ WITH r AS (
   FROM {_latest_resources_sql()}),
 pick AS (
   SELECT dataset_id, arg_min(resource_id, (position, resource_id)) AS jid FROM r
-  WHERE route = 'other' AND lower({Q.trim('format')}) = 'json' AND NOT ends_with(lower(url), 'geojson')
+  WHERE lower({Q.trim('format')}) = 'json' AND NOT ends_with(lower(url), 'geojson')
   GROUP BY dataset_id),
 has AS (SELECT dataset_id, bool_or(route = 'data') AS has_data FROM r GROUP BY dataset_id)
 SELECT dataset_id, resource_id,

@@ -15,6 +15,7 @@ from terrasift.jobs.common import load
 from terrasift.jobs.rows import _decimal_sql
 from terrasift.operators import cells as C
 from terrasift.plans.joins import sized_join
+from terrasift.plans.stored import stored
 from terrasift.plans.select import distinct_rows, first_per_key, global_rank
 
 DICTIONARY_KEY_HEADERS = ("colonne", "column", "champ", "field", "variable")
@@ -189,18 +190,19 @@ FILTER_FEATURES_SQL = _filter_features_sql()
 
 
 def union_ragged(spark: SparkSession, tables_dir: str, file_ids: Sequence[int] | None = None) -> DataFrame:
-    """Rows of the files of each dataset (only of `file_ids`, if given) as one table in long form.
+    """Rows of the listed files as one table in long form; by default those of each dataset, by file id.
 
-    Columns are the headers in order of first appearance (files by id, then header
+    Columns are the headers in order of first appearance (files as listed, then header
     position), minus export helper columns; a row lacking a column gets an empty
     value. Every input row is kept, repeats included.
     """
     t, _ = load(spark, tables_dir)
-    files = t.landed_files.select("file_id", "dataset_id")
+    files = t.landed_files.select("file_id", "dataset_id", F.col("file_id").alias("place"))
     if file_ids is not None:
-        files = files.filter(F.col("file_id").isin(*file_ids))
+        listed = spark.createDataFrame(list(enumerate(dict.fromkeys(file_ids))), "place bigint, file_id bigint")
+        files = t.landed_files.select("file_id", F.lit("").alias("dataset_id")).join(listed, "file_id")
     h = _headers(t).join(files, "file_id").filter(~F.col("header").isin(*RAGGED_DROPPED))
-    first = h.groupBy("dataset_id", "header").agg(F.min(F.struct("file_id", "pos")).alias("_first"))
+    first = h.groupBy("dataset_id", "header").agg(F.min(F.struct("place", "pos")).alias("_first"))
     cols = first.groupBy("dataset_id").agg(F.sort_array(F.collect_list(F.struct("_first", "header"))).alias("_c"))
     cols = cols.select("dataset_id", F.transform("_c", lambda x: x["header"]).alias("_cols"))
     rows = sized_join(t.cells, files.join(cols, "dataset_id"), "file_id", bound=t.file_count)
@@ -236,8 +238,19 @@ def sort_rows_mixed(spark: SparkSession, tables_dir: str, file_id: int | None =
         "row_no", C.cell(header).alias("value"))
     numeric = F.col("value").rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$")
     tier = F.when(F.col("value").isNull(), 2).when(numeric, 0).otherwise(1)
-    num = F.when(numeric, F.col("value").try_cast("double"))
     text = F.when(~numeric, F.collate(F.col("value"), "fr"))
-    keyed = rows.select("row_no", "value", tier.alias("_t"), num.alias("_n"), text.alias("_s"))
-    ranked = global_rank(keyed, [F.col("_t"), F.col("_n"), F.col("_s"), F.col("row_no")], "row_no")
-    return ranked.select("row_no", "value", "rank")
+    return global_rank(stored(rows, "column"), [tier, *[F.when(numeric, k) for k in _number_order(F.col("value"))], text, F.col("row_no")], "row_no")
+
+
+def _number_order(value: F.Column) -> list[F.Column]:
+    """Keys that order plain decimals of any length by value: sign, digits before the point, and all digits.
+
+    For negative numbers both turn round: lengths are negative and digits are exchanged,
+    with an end mark, as the longer one of two equal beginnings is the smaller number.
+    """
+    whole = F.regexp_extract(value, r"^[+-]?0*([0-9]*)", 1)
+    digits = F.concat(whole, F.regexp_extract(value, r"\.([0-9]*?)0*$", 1))
+    negative = value.startswith("-") & digits.rlike("[1-9]")
+    length = F.when(digits.rlike("[1-9]"), F.length(whole)).otherwise(0)
+    return [(~negative).cast("int"), F.when(negative, -length).otherwise(length),
+            F.when(negative, F.concat(F.translate(digits, "0123456789", "9876543210"), F.lit("~"))).when(digits.rlike("[1-9]"), digits).otherwise("")]

@@ -19,6 +19,7 @@ from terrasift.operators import cells as C
 from terrasift.operators import harvest as H
 from terrasift.plans.joins import sized_join
 from terrasift.plans.select import distinct_rows, first_per_key
+from terrasift.plans.stored import stored
 from terrasift.sources import landed as L
 
 
@@ -290,11 +291,10 @@ def audit_false_positives(spark: SparkSession, tables_dir: str, min_removed: int
                .otherwise("modified"))
     ds = ds.select("dataset_id", F.col("rows_before").cast("bigint"), F.col("rows_after").cast("bigint"),
                    removed.cast("bigint").alias("rows_removed"), verdict.alias("verdict"))
-    total = ds.agg(F.coalesce(F.sum(F.when(F.col("verdict") == "modified", F.col("rows_removed"))), F.lit(0))
-                   .alias("_sum")).withColumn("_one", F.lit(1))
-    return ds.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one").select(
-        "dataset_id", "rows_before", "rows_after", "rows_removed", "verdict",
-        F.col("_sum").between(min_removed, max_removed).alias("guard_ok"))
+    # Written once: one row per dataset, of which the total is one row.
+    ds = stored(ds, "audit")
+    total = ds.filter("verdict = 'modified'").agg(F.sum("rows_removed")).first()[0] or 0
+    return ds.withColumn("guard_ok", F.lit(min_removed <= total <= max_removed))
 
 
 def pick_best_member(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -406,7 +406,7 @@ def retype_code_role(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = H.harvest_files(t.landed_files, H.accepted_roles(t.triage_log))
     rows = H.file_rows(t.cells, files.filter(H.role("code").isNotNull()), t.file_count)
     natures = H.code_natures(rows, terr)
-    f = files.join(F.broadcast(natures), "file_id", "left")
+    f = sized_join(files, natures, "file_id", "left", bound=t.file_count)
     cp = H.role("code").isNotNull() & (F.coalesce(F.col("nature"), F.lit("")) == "cp")
     moved = F.map_filter(
         F.map_concat(F.map_filter("roles", lambda k, v: ~k.isin("code", "department", "postal")),

@@ -3,7 +3,7 @@ previews, inventories and encoding damage."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrasift.jobs import sql as Q
@@ -85,15 +85,14 @@ def scan_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def preview_rows(spark: SparkSession, tables_dir: str, n: int = 5, max_chars: int = 200) -> DataFrame:
     """The first `n` distinct rows of each file, cells cut to `max_chars`, with the file's total.
 
-    The per-file limit runs as a window with `row_number() <= n`, which Spark turns
+    The per-file limit runs as a window with `dense_rank() <= n`, which Spark turns
     into a group limit before the shuffle; totals are a partial aggregation.
     """
-    from terrasift.plans.select import first_per_key
-
     t, _ = load(spark, tables_dir)
-    rows = distinct_rows(t.cells)
-    totals = rows.groupBy("file_id").agg(F.count("*").alias("total"))
-    first = first_per_key(rows, ["file_id"], [F.col("row_no")], n=n)
+    totals = distinct_rows(t.cells.select("file_id", "row_no")).groupBy("file_id").agg(F.count("*").alias("total"))
+    # Copies share a rank, so the limit holds before they are removed.
+    place = F.dense_rank().over(Window.partitionBy("file_id").orderBy("row_no"))
+    first = distinct_rows(t.cells.withColumn("_place", place).filter(F.col("_place") <= n).drop("_place"))
     cut = F.transform_values("record", lambda k, v: F.substring(v, 1, max_chars))
     return first.join(totals, "file_id").select(
         "file_id", "row_no", cut.alias("record"), "total", (F.col("total") > n).alias("truncated"))
@@ -138,9 +137,9 @@ def audit_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     aggregation per file, then a join to the per-file manifest.
     """
     t, _ = load(spark, tables_dir)
-    rows = distinct_rows(t.cells)
     text = F.concat_ws("", F.array_join(F.map_keys("record"), ""), F.array_join(F.map_values("record"), ""))
-    per_file = rows.groupBy("file_id").agg(F.sum(F.regexp_count(text, F.lit("\ufffd"))).alias("bad"))
+    rows = distinct_rows(t.cells.select("file_id", "row_no", F.regexp_count(text, F.lit("\ufffd")).alias("bad")))
+    per_file = rows.groupBy("file_id").agg(F.sum("bad").alias("bad"))
     files = t.landed_files.select("file_id", "dataset_id").join(per_file, "file_id", "left")
     bad = F.coalesce(F.col("bad"), F.lit(0))
     return files.groupBy("dataset_id").agg(

@@ -26,7 +26,7 @@ def sink_csv(spark: SparkSession, tables_dir: str, dialect: str = "comma") -> Da
     """
     t, _ = load(spark, tables_dir)
     kept = HJ.harvest_territory_rows(spark, tables_dir)
-    return K.csv_lines(kept, t.file_headers, dialect)
+    return K.csv_lines(kept, t.file_headers, dialect, file_count=t.file_count)
 
 
 def sink_json(spark: SparkSession, tables_dir: str) -> DataFrame:

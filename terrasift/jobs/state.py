@@ -504,7 +504,8 @@ def next_state(spark: SparkSession, tables_dir: str) -> DataFrame:
         folder_name(F.col("dataset_id")).alias("folder"), "last_modified", "matched_rows",
         F.when(unchanged, F.coalesce(F.col("_old_pub"), F.lit(False))).otherwise(F.lit(False)).alias("published"),
         "resources")
-    carried = old.join(new.select(F.col("source"), F.col("key")), ["source", "key"], "left_anti").select(
+    renewed = files.select("dataset_id").distinct().join(failed, "dataset_id", "left_anti").select(F.lit("portal").alias("source"), F.col("dataset_id").alias("key"))
+    carried = old.join(renewed, ["source", "key"], "left_anti").select(
         "source", "key", "folder", "last_modified", "matched_rows", "published", "resources")
     return new.unionByName(carried)
 

@@ -194,8 +194,9 @@ def department_key() -> Column:
 def classify_codes(cells: DataFrame, terr: Territory, code_key: str = "code_insee",
                    town_key: str | None = "commune") -> DataFrame:
     """Every row with a code cell, labelled rm, hors_rm, amb_insee or amb_cp."""
-    rows = distinct_rows(cells.filter(has_key(code_key)))
-    rows = with_code_class(rows, cell(code_key), terr, cell(town_key) if town_key else None)
+    town = cell(town_key) if town_key else F.lit(None).cast("string")
+    rows = distinct_rows(cells.filter(has_key(code_key)).select("file_id", "row_no", cell(code_key).alias("_cell"), town.alias("_town")))
+    rows = with_code_class(rows, F.col("_cell"), terr, F.col("_town") if town_key else None)
     return rows.select("file_id", "row_no", F.col("_code").alias("code"), "code_class")
 
 

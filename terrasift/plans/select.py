@@ -47,6 +47,7 @@ RANKED_ROWS = 100_000
 MAX_RANGES = 1_000
 # Sampled keys between two range boundaries.
 _PER_RANGE = 20
+_LEAP = 32
 
 
 def global_rank(df: DataFrame, order: Sequence[Column], unique: str, name: str = "rank") -> DataFrame:
@@ -62,10 +63,13 @@ def global_rank(df: DataFrame, order: Sequence[Column], unique: str, name: str =
     keyed = df.withColumn("_key", F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order)]))
     every = max(1, total // (_PER_RANGE * ranges))
     sample = keyed.filter(F.pmod(F.xxhash64(unique), F.lit(every)) == 0).agg(F.sort_array(F.collect_list("_key")).alias("_all"))
-    bounds = sample.select(F.filter("_all", lambda _, i: i % _PER_RANGE == 0).alias("_bounds"))
-    # One row of some MAX_RANGES keys at most.
-    dealt = keyed.crossJoin(F.broadcast(bounds)).withColumn(
-        "_range", F.size(F.filter("_bounds", lambda b: b <= F.col("_key")))).drop("_bounds")
+    bounds = sample.select(F.filter("_all", lambda _, i: i % _PER_RANGE == 0).alias("_bounds")).select(
+        "_bounds", F.filter("_bounds", lambda _, i: i % _LEAP == _LEAP - 1).alias("_leaps"))
+    # One row of some MAX_RANGES keys at most. Every _LEAP-th boundary is compared first, then those up to the next one.
+    passed = F.size(F.filter("_leaps", lambda b: b <= F.col("_key"))) * _LEAP
+    near = F.slice("_bounds", F.col("_range") + 1, F.lit(_LEAP))
+    dealt = keyed.crossJoin(F.broadcast(bounds)).withColumn("_range", passed).withColumn(
+        "_range", F.col("_range") + F.size(F.filter(near, lambda b: b <= F.col("_key")))).drop("_bounds", "_leaps")
     before = Window.orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
     offsets = dealt.groupBy(F.col("_range").alias("_of")).agg(F.count("*").alias("_n")).select(
         "_of", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

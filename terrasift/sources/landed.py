@@ -24,9 +24,11 @@ BINARY_SIGNATURES = ("504B0304", "1F8B", "425A68", "50415231", "25504446")
 DICTIONARY_FIRST_HEADERS = ("colonne", "column", "champ", "field", "variable", "nom", "libelle")
 
 _UTF8_BOM = "EFBBBF"
-# A UTF-8 sequence cut at the end of a sample: a lone lead byte (C2 to F4), a 3/4-byte lead and
-# one continuation byte, or a 4-byte lead and two continuation bytes (hex, anchored at the end).
-_CUT_TAIL = r"(?:C[2-9A-F]|D[0-9A-F]|E[0-9A-F]|F[0-4]|(?:E[0-9A-F]|F[0-4])[89AB][0-9A-F]|F[0-4](?:[89AB][0-9A-F]){2})$"
+# A UTF-8 sequence cut at the end of a sample (hex, anchored at the end): a lone lead byte, or the
+# first two or three bytes of a character. After E0, ED, F0 and F4, not every second byte begins one.
+_FIRST_TWO_OF_FOUR = "F0[9AB][0-9A-F]|F[1-3][89AB][0-9A-F]|F48[0-9A-F]"
+_CUT_TAIL = (r"(?:C[2-9A-F]|D[0-9A-F]|E[0-9A-F]|F[0-4]|E0[AB][0-9A-F]|E[1-9A-CEF][89AB][0-9A-F]|ED[89][0-9A-F]"
+             f"|(?:{_FIRST_TWO_OF_FOUR})(?:[89AB][0-9A-F])?)$")
 
 
 def encoding_of(prefix: Column) -> Column:

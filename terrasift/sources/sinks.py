@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from terrasift.plans.joins import sized_join
+
 # The two CSV dialects written: comma, and semicolon (written with a BOM by tools that want one).
 DIALECTS = {"comma": ",", "semicolon": ";"}
 
@@ -31,7 +33,7 @@ def header_orders(file_headers: DataFrame) -> DataFrame:
 
 
 def csv_lines(kept: DataFrame, file_headers: DataFrame, dialect: str = "comma",
-              rows_per_part: int = 1_000_000) -> DataFrame:
+              rows_per_part: int = 1_000_000, file_count: int | None = None) -> DataFrame:
     """CSV text lines of kept rows (`resource_id, file_id, part, line_no, line`).
 
     Cells follow the file's header order. A file's rows are cut into parts of at most
@@ -40,12 +42,12 @@ def csv_lines(kept: DataFrame, file_headers: DataFrame, dialect: str = "comma",
     """
     sep = DIALECTS[dialect]
     heads = header_orders(file_headers)
-    rows = kept.join(F.broadcast(heads), "file_id")
+    rows = sized_join(kept, heads, "file_id", bound=file_count)
     line = F.array_join(F.transform("headers", lambda h: csv_field(F.try_element_at(F.col("record"), h), sep)), sep)
     part = (F.col("row_no") / F.lit(rows_per_part)).cast("long")
     body = rows.select("resource_id", "file_id", part.alias("part"), F.col("row_no").alias("line_no"),
                        line.alias("line"))
-    parts = body.select("resource_id", "file_id", "part").distinct().join(F.broadcast(heads), "file_id")
+    parts = body.select("resource_id", "file_id", "part").distinct().join(heads, "file_id")
     head = parts.select("resource_id", "file_id", "part", F.lit(-1).cast("bigint").alias("line_no"),
                         F.array_join(F.transform("headers", lambda h: csv_field(h, sep)), sep).alias("line"))
     return head.unionByName(body)
@@ -72,10 +74,10 @@ def geojson_collections(features: DataFrame, layer: str = "file_id", chunk_size:
     """FeatureCollections (`layer, chunk, text`) from feature rows.
 
     `features` has the layer column, `row_no`, `properties` (map) and `geometry` (GeoJSON
-    text, kept as is). Features are grouped in chunks of at most `chunk_size`, in row
+    text, kept as is; null if it is no valid JSON, so that one cell never spoils a collection). Features are grouped in chunks of at most `chunk_size`, in row
     order, so a huge layer becomes several collections instead of one task's memory.
     """
-    geom = F.coalesce(F.col("geometry"), F.lit("null"))
+    geom = F.coalesce(F.when(F.try_parse_json("geometry").isNotNull(), F.col("geometry")), F.lit("null"))
     feature = F.concat(F.lit('{"type":"Feature","properties":'), F.to_json(F.col("properties")),
                        F.lit(',"geometry":'), geom, F.lit("}"))
     f = features.select(F.col(layer).alias("layer"), (F.col("row_no") / F.lit(chunk_size)).cast("long").alias("chunk"),

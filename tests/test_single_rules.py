@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 from pyspark.sql import functions as F
 
@@ -12,7 +13,9 @@ from terrasift.functions.text import email_slug
 from terrasift.operators.state import folder_index
 from terrasift.plans import select
 from terrasift.sources.landed import encoding_of, split_header_line
+from terrasift.jobs import files
 from terrasift.jobs.common import load
+from terrasift.sources import sinks
 
 
 def values(spark, rows, column):
@@ -35,8 +38,39 @@ def test_global_rank_of_nothing(spark):
 
 
 def test_bytes_that_start_no_character_are_not_cut(spark):
-    found = values(spark, [bytearray(b"caf\xff"), bytearray(b"caf\xc0"), bytearray(b"caf\xc3"), bytearray(b"")], encoding_of(F.col("v")))
-    assert found == ["cp1252", "cp1252", "utf-8", "utf-8"]
+    tails = [b"\xff", b"\xc0", b"\xe0\x80", b"\xed\xa0", b"\xf0\x80", b"\xf4\x90\x80", b"\xf5", b"\xc3", b"\xe0\xa0", b"\xed\x9f", b"\xe2\x82", b"\xf0\x9f\x98", b"\xf4\x8f"]
+    found = values(spark, [*[bytearray(b"caf" + t) for t in tails], bytearray(b"")], encoding_of(F.col("v")))
+    assert found == ["cp1252"] * 7 + ["utf-8"] * 7
+
+
+def test_numbers_of_any_length_are_sorted_by_value(spark, tmp_path):
+    # In order; numbers of one value follow by row.
+    column = ["-9007199254740993", "-9007199254740992.5", "-10", "-9.55", "-9.5", "-0.01", "-0", "0.0", "+.5", "0.50", "1.", "9", "010.1", "9007199254740992",
+              "9007199254740993", "e", "é", "f", None]
+    rows = [(1, n, {"v": v}) for n, v in enumerate(column)]
+    spark.createDataFrame(rows[::-1], "file_id long, row_no long, record map<string,string>").write.parquet(str(tmp_path / "cells.parquet"))
+    spark.createDataFrame([(1, 0, "v")], "file_id long, pos int, header string").write.parquet(str(tmp_path / "file_headers.parquet"))
+    os.symlink(os.path.join(os.environ["TEST_DATA_DIR"], "odd", "communes.parquet"), tmp_path / "communes.parquet")
+    found = files.sort_rows_mixed(spark, str(tmp_path), 1, "v").orderBy("rank").collect()
+    assert [r.value for r in found] == column
+
+
+def test_listed_files_give_the_order_of_columns(spark, tmp_path):
+    spark.createDataFrame([(1, "a"), (2, "b"), (3, "a")], "file_id long, dataset_id string").write.parquet(str(tmp_path / "landed_files.parquet"))
+    spark.createDataFrame([(1, 0, "x"), (1, 1, "y"), (2, 0, "z"), (2, 1, "y"), (3, 0, "w")], "file_id long, pos int, header string").write.parquet(str(tmp_path / "file_headers.parquet"))
+    spark.createDataFrame([(1, 0, {"x": "1"}), (2, 0, {"z": "2", "y": None}), (3, 0, {})], "file_id long, row_no long, record map<string,string>").write.parquet(str(tmp_path / "cells.parquet"))
+    os.symlink(os.path.join(os.environ["TEST_DATA_DIR"], "odd", "communes.parquet"), tmp_path / "communes.parquet")
+    found = files.union_ragged(spark, str(tmp_path), [2, 1]).orderBy("file_id", "col_pos").collect()
+    assert [(r.file_id, r.column, r.value) for r in found] == [(1, "z", ""), (1, "y", ""), (1, "x", "1"), (2, "z", "2"), (2, "y", ""), (2, "x", "")]
+
+
+def test_one_bad_geometry_spoils_no_collection(spark):
+    cells = ['{"type":"Point","coordinates":[1,2]}', '{"type":"Point","coordinates":[1,', "POINT(+0.1 48.)", None]
+    rows = spark.createDataFrame([(1, i, {"n": str(i)}, c) for i, c in enumerate(cells)], "file_id long, row_no long, properties map<string,string>, g string")
+    for geometry in (F.col("g"), to_geojson(F.col("g"))):
+        [made] = sinks.geojson_collections(rows.withColumn("geometry", geometry)).collect()
+        assert [f["properties"]["n"] for f in json.loads(made.text)["features"]] == ["0", "1", "2", "3"]
+    assert json.loads(made.text)["features"][2]["geometry"]["coordinates"] == [0.1, 48]
 
 
 def test_mark_before_a_quoted_header(spark):
@@ -58,6 +92,8 @@ def test_collections_of_geometries(spark, odd_dir):
 def test_geometry_text_becomes_geojson(spark):
     cells = {
         "POINT (1.5 48)": ("Point", [1.5, 48]),
+        "POINT (-.5 007.50)": ("Point", [-0.5, 7.5]),
+        "LINESTRING(1e+2 -0, 00 1.0)": ("LineString", [[100, 0], [0, 1]]),
         "48.5;-0.2": ("Point", [-0.2, 48.5]),
         " 48.5, 1 ": ("Point", [1, 48.5]),
         "[-0.2, 48.5]": ("Point", [-0.2, 48.5]),
@@ -72,6 +108,9 @@ def test_geometry_text_becomes_geojson(spark):
     for cell, found in zip(cells, values(spark, list(cells), to_geojson(F.col("v")))):
         read = json.loads(found) if found else None
         assert (read and (read["type"], read["coordinates"])) == cells[cell], cell
+    collections = ["GEOMETRYCOLLECTION(POINT(1 2),LINESTRING(0 0,1 1))", "GEOMETRYCOLLECTION(POINT(1 2),POINT(x))", "GEOMETRYCOLLECTION EMPTY"]
+    first, *others = values(spark, collections, to_geojson(F.col("v")))
+    assert [g["coordinates"] for g in json.loads(first)["geometries"]] == [[1, 2], [[0, 0], [1, 1]]] and others == [None, None]
 
 
 def test_folder_index_looks_at_all_given_states(spark):
