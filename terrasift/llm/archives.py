@@ -31,6 +31,8 @@ from terrasift.llm.stored import new_folder, stored
 RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.jsonl"
 #: Compressed bytes after which a task begins the next package.
 PACKAGE_BYTES = 64 << 20
+#: Bytes of a package that one task reads at least.
+READ_BYTES = 8 << 20
 _ID = "urn:terrasift:page:"
 
 
@@ -124,7 +126,8 @@ def with_first_copy(pages: DataFrame) -> DataFrame:
     """
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn("sha", F.sha1("html"))
     known = rows.select("page_id", "sha").distinct()
-    first = known.groupBy("sha").agg(F.min("page_id").alias("first")).select(F.col("sha").alias("of"), "first")
+    # Only payloads with copies, written so that Spark can split the join of a very common one.
+    first = stored(known.groupBy("sha").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).filter("n > 1").select(F.col("sha").alias("of"), "first"), "first-copies")
     later = known.join(first, known["sha"] == first["of"]).filter("first is not null and not first <=> page_id").select(
         F.col("page_id").alias("later"), F.col("sha").alias("copied"), F.col("first").alias("refers_to"))
     return rows.join(later, rows["page_id"].eqNullSafe(later["later"]) & (rows["sha"] == later["copied"]), "left").select("page_id", "url", "html", "refers_to")
@@ -149,7 +152,7 @@ def write_packages(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
             name = f"{uuid.uuid4().hex}.wacz"
             with target.open_output_stream(f"{base}/{name}") as out:
                 out.write(package.getbuffer())
-            return pa.RecordBatch.from_arrays([pa.array([f"{folder}/{name}"]), pa.array([len(index)])], ["package", "records"])
+            return pa.RecordBatch.from_arrays([pa.array([f"{folder}/{name}"]), pa.array([len(index)]), pa.array([data.tell()])], ["package", "records", "bytes"])
 
         for part in slices(batches, "html"):
             for page_id, url, html, refers_to in zip(*[part.column(c).to_pylist() for c in ("page_id", "url", "html", "refers_to")]):
@@ -162,11 +165,11 @@ def write_packages(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
         if index:
             yield close()
 
-    return stored(with_first_copy(pages).mapInArrow(run, "package string, records long"), "packages")
+    return stored(with_first_copy(pages).mapInArrow(run, "package string, records long, bytes long"), "packages")
 
 
 def read_packages(packages: DataFrame) -> DataFrame:
-    """All records of the packages (column `package`: URIs), each read by its own byte range."""
+    """All records of the packages (columns `package`: URIs, and `bytes`), each read by its own byte range."""
     def locate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
             for uri in part.column("package").to_pylist():
@@ -203,7 +206,9 @@ def read_packages(packages: DataFrame) -> DataFrame:
             file.close()
 
     places = packages.select("package").repartition("package").mapInArrow(locate, "package string, start long, size long")
-    ranges = places.repartition("package", F.floor(F.col("start") / (8 << 20))).sortWithinPartitions("package", "start")
+    # The table of places is small, but what it points to isn't: the archives' bytes decide the number of tasks.
+    tasks = (packages.agg(F.sum("bytes")).first()[0] or 0) // READ_BYTES + 1
+    ranges = places.repartition(tasks, "package", F.floor(F.col("start") / READ_BYTES)).sortWithinPartitions("package", "start")
     return ranges.mapInArrow(read, schema)
 
 

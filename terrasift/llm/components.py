@@ -11,11 +11,11 @@ from terrasift.llm.stored import stored
 def _hang_on_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
     """Hang each node's neighbours (all, or only the larger ones) on the smallest node it sees.
 
-    The smallest neighbour comes from a partial aggregation, and the join that brings it
-    back may be split for skew, so a node with very many neighbours stays no task's burden.
+    The smallest neighbour comes from a partial aggregation, written before the join that brings
+    it back: Spark can then split that join, so a node with very many neighbours stays no task's burden.
     """
     both = edges if not larger_only else edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("k"), F.least("a", "m").alias("m"))
+    least = stored(both.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("k"), F.least("a", "m").alias("m")), "smallest")
     joined = both.join(least, both.a == least.k)
     if larger_only:
         return joined.filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))

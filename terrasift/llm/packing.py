@@ -151,7 +151,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add `sequence_id` and `offset` to pieces that have a `length` of 1 to `capacity`.
 
     Ranks among pieces of one length are taken in shares of bounded size, so one frequent
-    length is no single task's work. Repeated rows are packed one by one.
+    length is no single task's work. Repeated rows are packed one by one; so are rows without a doc_id.
     """
     pieces = stored(pieces, "pieces")
     shares = max(1, pieces.count() // RANKED_TOGETHER)
@@ -159,14 +159,15 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     counts = dealt.groupBy("length", "_share").agg(F.count("*").alias("n"))
     lengths = {r.length: r.n for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     runs = pieces.sparkSession.createDataFrame(plan(lengths, capacity), "of long, low long, high long, first long, each long, at long")
+    runs = runs.select(F.struct("*").alias("_run"))
     before = Window.partitionBy("length").orderBy("_share").rowsBetween(Window.unboundedPreceding, -1)
     ahead = counts.select(F.col("length").alias("_length"), F.col("_share").alias("_of"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_ahead"))
     own = F.row_number().over(Window.partitionBy("length", "_share").orderBy("doc_id", "piece")) - 1
     ranked = dealt.withColumn("_own", own).join(ahead, (F.col("length") == F.col("_length")) & (F.col("_share") == F.col("_of"))).withColumn("_rank", F.col("_own") + F.col("_ahead"))
     # The plan has a few runs for each possible length, whatever the number of documents.
-    placed = ranked.join(F.broadcast(runs), (F.col("length") == F.col("of")) & (F.col("_rank") >= F.col("low")) & (F.col("_rank") < F.col("high")))
-    index = F.col("_rank") - F.col("low")
-    return placed.select(*pieces.columns, (F.col("first") + F.floor(index / F.col("each"))).cast("long").alias("sequence_id"), (F.col("at") + index % F.col("each") * F.col("length")).alias("offset"))
+    placed = ranked.join(F.broadcast(runs), (F.col("length") == F.col("_run.of")) & (F.col("_rank") >= F.col("_run.low")) & (F.col("_rank") < F.col("_run.high")))
+    index = F.col("_rank") - F.col("_run.low")
+    return placed.select(*pieces.columns, (F.col("_run.first") + F.floor(index / F.col("_run.each"))).cast("long").alias("sequence_id"), (F.col("_run.at") + index % F.col("_run.each") * F.col("length")).alias("offset"))
 
 
 def pack_documents(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:

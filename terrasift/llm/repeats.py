@@ -122,14 +122,16 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     kind = keyed.schema["doc_id"].dataType.simpleString()
     kept = stored(keyed.mapInArrow(_suffixes, f"doc_id {kind}, place long, head long, around long"), "suffixes")
     bounds = [F.min("doc_id").alias("low"), F.max("doc_id").alias("high")]
-    shared = kept.groupBy("head").agg(*bounds).filter("low < high").select(F.col("head").alias("shared"))
+    # What joins common heads and stretches back is written first: Spark can then split these joins.
+    shared = stored(kept.groupBy("head").agg(*bounds).filter("low < high").select(F.col("head").alias("shared")), "shared-heads")
     met = stored(kept.join(shared, kept["head"] == shared["shared"]).select("doc_id", "place", "around"), "shared-suffixes")
 
     # One document tells for all in which a suffix has the same surroundings.
     asked = met.groupBy("around").agg(*bounds).groupBy(F.col("low").alias("of")).agg(F.collect_list(F.struct("around", "low", "high")).alias("wanted"))
     texts_asked = keyed.join(asked, keyed["doc_id"] == asked["of"]).select("text", "wanted")
     single = stored(texts_asked.mapInArrow(_extended, f"around long, step long, full long, low {kind}, high {kind}"), "stretches")
-    found = single.groupBy("full").agg(F.min("low").alias("first_id"), F.max("high").alias("last_id")).filter("first_id < last_id").select(F.col("full").alias("same"), "first_id")
+    found = stored(single.groupBy("full").agg(F.min("low").alias("first_id"), F.max("high").alias("last_id")).filter("first_id < last_id").select(
+        F.col("full").alias("same"), "first_id"), "shared-stretches")
     hits = single.join(found, single["full"] == found["same"]).select("around", "step", "first_id")
     # Stretches that follow each other keep their distance from their rank.
     run = F.col("step") - F.dense_rank().over(Window.partitionBy("around", "first_id").orderBy("step"))

@@ -132,7 +132,9 @@ def near_links(distinct: DataFrame, most: int = MAX_DISTANCE, block: int = BLOCK
         raise ValueError("balls of one bit around both halves find pairs of up to five differing bits")
     low, high = F.expr(f"fp & {(1 << HALF) - 1}L"), F.expr(f"shiftrightunsigned(fp, {HALF})")
     flips = F.array(F.lit(0).cast("long"), *[F.lit(1 << i).cast("long") for i in range(HALF)])
-    balls = distinct.select("fp", F.explode(F.concat(
+    # Dealt out first, as each fingerprint becomes 66 rows.
+    dealt_out = distinct.select("fp").repartition(int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    balls = dealt_out.select("fp", F.explode(F.concat(
         F.transform(flips, lambda x: low.bitwiseXOR(x)), F.transform(flips, lambda x: high.bitwiseXOR(x) + F.lit(1 << HALF)))).alias("bucket"))
     full = balls.groupBy("bucket").agg(F.count("*").alias("n")).filter(F.col("n") > block).select(
         F.col("bucket").alias("full"), F.ceil(F.col("n") / block).cast("int").alias("blocks"))
@@ -156,7 +158,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     distinct = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct")
     roots = connected_components(near_links(distinct.select("fp"), most))
     grouped = distinct.join(roots, distinct.fp == roots.node, "left").select("fp", "first_id", F.coalesce("root", "fp").alias("root"))
-    first = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    # Written, so that Spark can split the join of a very large group.
+    first = stored(grouped.groupBy("root").agg(F.min("first_id").alias("component_id")), "group-names")
     named = grouped.join(first, "root").select(F.col("fp").alias("member"), "component_id")
     return prints.join(named, prints.fp == named.member).select("doc_id", "fp", "component_id")
 

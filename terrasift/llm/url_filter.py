@@ -1,8 +1,9 @@
 """URL rules by hashed expressions.
 
 Each URL is expanded into its host suffixes joined with its path prefixes; a rule applies
-where its own host and path equal one of them. Expressions meet rules by a short hash
-prefix, the full digest is confirmed, and of several rules the longest decides.
+where its own host and path equal one of them. Expressions and rules are joined by a short
+hash prefix alone; among the few rules of one prefix the full digest is then confirmed, and
+of several rules that apply the longest decides.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terrasift.llm.stored import stored
+
 #: host, path, verdict. A rule covers its host, all subdomains, and paths that start with its path.
 RULES = (
     ("com", "/", "allow"),
@@ -59,9 +62,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = DEFAULT, id_co
         return urls.select("*", F.lit(None).cast("string").alias("rule"), F.lit(default).alias("verdict"))
     asked = urls.select("host", "path").distinct().select("host", "path", F.explode(expressions(F.col("host"), F.col("path"), *shapes)).alias("expression"))
     hashed = asked.withColumn("digest", F.sha2("expression", 256)).withColumn("short", F.substring("digest", 1, HASH_PREFIX))
-    listed = rules.withColumn("full", F.sha2("rule", 256)).withColumn("key", F.substring("full", 1, HASH_PREFIX))
-    hits = hashed.join(listed, (F.col("short") == F.col("key")) & (F.col("digest") == F.col("full")))
+    # Different rules seldom share a prefix, so the lists are short.
+    listed = rules.withColumn("full", F.sha2("rule", 256)).groupBy(F.substring("full", 1, HASH_PREFIX).alias("key")).agg(
+        F.collect_list(F.struct("full", "rule", "length", "ruling")).alias("listed"))
+    near = hashed.join(listed, F.col("short") == F.col("key")).select("host", "path", "digest", F.explode("listed").alias("found"))
+    hits = near.filter("digest = found.full").select("host", "path", "found.*")
+    # Written, so that Spark can split the join of a very common host and path.
     best = hits.groupBy(F.col("host").alias("of_host"), F.col("path").alias("of_path")).agg(F.max(F.struct(F.length("rule").alias("size"), F.length("rule") - F.col("length"), "rule", "ruling")).alias("best"))
+    best = stored(best, "rulings")
     found = urls.join(best, (F.col("host") == F.col("of_host")) & (F.col("path") == F.col("of_path")), "left")
     return found.select("page_id", "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.ruling", F.lit(default)).alias("verdict"))
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
 
+import numpy as np
 import pytest
 
 from terrasift.llm.mixing import fit_rates, mix, resample
@@ -72,6 +74,35 @@ def test_targets_are_met_where_texts_hardly_tell_domains_apart(spark):
         assert sum(r.tokens * r.rate * r.membership[i] for r in found) / whole == pytest.approx(weight, abs=0.001)
 
 
+def direct_fit(memberships, tokens, targets, steps=20_000):
+    """Domain tokens of the rates that leave the least squared gaps, by accelerated gradient steps over all documents."""
+    sizes = memberships.T @ tokens
+    parts = memberships * np.sqrt(tokens)[:, None] / np.sqrt(sizes)
+    wanted, length = targets / np.sqrt(sizes), np.linalg.eigvalsh(parts.T @ parts)[-1]
+    now = ahead = np.sqrt(tokens)
+    speed = 1.0
+    for _ in range(steps):
+        new = np.maximum(0, ahead - parts @ (parts.T @ ahead - wanted) / length)
+        faster = (1 + math.sqrt(1 + 4 * speed ** 2)) / 2
+        now, ahead, speed = new, new + (speed - 1) / faster * (new - now), faster
+    return parts.T @ now * np.sqrt(sizes)
+
+
+@pytest.mark.parametrize("weights", [(0.5, 0.3, 0.2), (0.8, 0.1, 0.1)])
+def test_rates_fit_as_well_as_a_direct_solver(spark, weights):
+    """The second targets are out of reach for these documents."""
+    rng = np.random.default_rng(3)
+    memberships, tokens = rng.dirichlet([10, 10, 10], 500), rng.integers(5, 500, 500)
+    rows = [(i, int(n), m.tolist()) for i, (n, m) in enumerate(zip(tokens, memberships))]
+    found = fit_rates(spark.createDataFrame(rows, "doc_id long, tokens long, membership array<double>"), "abc", dict(zip("abc", weights))).orderBy("doc_id").collect()
+    reached = memberships.T @ (tokens * np.array([r.rate for r in found]))
+    targets = np.array(weights) * tokens.sum()
+    best = direct_fit(memberships, tokens.astype(float), targets)
+    sizes = memberships.T @ tokens
+    gap = lambda sums: float(((sums - targets) ** 2 / sizes).sum() / tokens.sum())
+    assert gap(reached) <= gap(best) + 1e-4
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, text string, lang string, tokens int"
     rows = [(1, None, "a", 0), (2, "", None, 0), (None, "x y", None, 0), (3, "x " * 50_000, "b", 0), (3, "x " * 50_000, "b", 0)]

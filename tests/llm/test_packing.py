@@ -67,3 +67,12 @@ def test_as_few_sequences_as_plain_best_fit(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert packing.pack(packing.tokenize(spark.createDataFrame([], "doc_id long, text string"), PATH)).collect() == []
+
+
+def test_extra_columns_and_missing_ids(spark):
+    # Made-up columns with names that the plan of sequences uses too.
+    rows = [(None, 0, 60, 1, 2, 3), (None, 0, 60, 1, 2, 3), (1, 0, 40, 1, 2, 3)]
+    pieces = spark.createDataFrame(rows, "doc_id long, piece int, length long, low int, first int, of int")
+    found = packing.pack(pieces, 100).collect()
+    assert sorted((r.doc_id or 0, r.length, r.low, r.first, r.of) for r in found) == [(0, 60, 1, 2, 3), (0, 60, 1, 2, 3), (1, 40, 1, 2, 3)]
+    assert len({r.sequence_id for r in found}) == 2 and len({(r.sequence_id, r.offset) for r in found}) == 3

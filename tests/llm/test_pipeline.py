@@ -29,7 +29,13 @@ def test_one_row_of_each_group_stays(spark):
     # Made-up texts: repeated rows, copies without an ID, and two texts under one ID.
     one, two, three, four = (" ".join(f"{name}{i}" for i in range(40)) for name in "abcd")
     rows = [(1, one), (1, one), (2, one), (None, two), (None, two), (3, three), (5, three), (5, four), (None, four)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs = spark.createDataFrame([(*r, 77) for r in rows], "doc_id long, text string, row int")
     kept = corpus_pipeline.keep_one_of_each(spark, docs, "")
     assert kept.columns == docs.columns
-    assert sorted(map(tuple, kept.collect()), key=lambda r: r[1]) == [(1, one), (None, two), (3, three), (5, four)]
+    assert sorted(map(tuple, kept.collect()), key=lambda r: r[1]) == [(1, one, 77), (None, two, 77), (3, three, 77), (5, four, 77)]
+
+
+def test_no_documents(spark, sf_small, tmp_path):
+    for name in ("documents", "labels"):
+        spark.read.parquet(f"{sf_small}/{name}.parquet").limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 
+from terrasift.llm import url_filter
 from terrasift.llm.url_filter import RULES, judge_urls
 
 
@@ -29,3 +30,11 @@ def test_verdicts(spark):
     assert sorted(map(repr, map(tuple, found))) == sorted(repr((i // 2, *plain(u, rules))) for i, u in enumerate(urls))
     assert judge_urls(pages.limit(0), listed).collect() == []
     assert {r.verdict for r in judge_urls(pages, listed.limit(0)).collect()} == {"allow"}
+
+
+def test_rules_that_share_a_hash_prefix(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "HASH_PREFIX", 1)
+    rules = spark.createDataFrame([(f"h{i}.org", "/", "block") for i in range(60)], "host string, path string, verdict string")
+    pages = spark.createDataFrame([(i, f"https://h{i}.org/x") for i in range(90)], "page_id long, url string")
+    assert {r.page_id: (r.rule, r.verdict) for r in judge_urls(pages, rules).collect()} == {
+        i: (f"h{i}.org/", "block") if i < 60 else (None, "allow") for i in range(90)}
