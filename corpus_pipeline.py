@@ -25,11 +25,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One row of each group of near duplicates: with the smallest doc_id, or without one if no row has any."""
     # Written once, as numbers of rows may differ between two runs of a plan.
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("_row").alias("row"))
-    groups = simhash.near_duplicates(rows.select(key.alias("key"), "text"), "key")
-    copies = groups.filter("doc_id.row <> component_id.row").select(F.col("doc_id.row").alias("_copy"))
-    return rows.join(copies, rows["_row"] == copies["_copy"], "left_anti").select(*docs.columns)
+    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered")
+    key = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "row")
+    groups = simhash.near_duplicates(rows.select(key.alias("key"), "doc.text"), "key")
+    copies = groups.filter("doc_id.row <> component_id.row").select(F.col("doc_id.row").alias("copy"))
+    return rows.join(copies, rows["row"] == copies["copy"], "left_anti").select("doc.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

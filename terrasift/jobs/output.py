@@ -45,17 +45,6 @@ def sink_geojson(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.geojson_collections(feats.withColumn("geometry", to_geojson(F.col("_g"))), layer="file_id")
 
 
-def scan_service_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current layer table of every service: its latest fetch, one row per layer, metadata
-    URLs without repeats."""
-    t, _ = load(spark, tables_dir)
-    latest = t.service_layers.groupBy("service_url").agg(F.max("fetched_at").alias("fetched_at"))
-    lay = t.service_layers.join(latest, ["service_url", "fetched_at"])
-    lay = first_per_key(lay, ["service_url", "layer_name"], [F.col("layer_row_id")])
-    return lay.select("service_url", "service_type", "service_title", "layer_name", "layer_title", "bbox",
-                      F.array_distinct("metadata_urls").alias("metadata_urls"), "fetched_at")
-
-
 def harvest_services(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The geo harvest plan: every selected layer with the file it is written to, fetched
     unless its service is unchanged since the previous capabilities fetch."""

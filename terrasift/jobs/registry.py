@@ -27,6 +27,12 @@ def _selected(services: DataFrame) -> DataFrame:
     return concerning_layers(layers).select("resource_id", "layer_name", "layer_title", "west", "south", "east", "north", "reason")
 
 
+def scan_service_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every layer of every map service, from its latest capability document."""
+    t, _ = load(spark, tables_dir)
+    return latest_documents(t.service_documents).select("resource_id", "dataset_id", "service_type", "fetched_at", F.inline("layers"))
+
+
 def register_map_services(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The layers of all map services that concern the territory. `report_services` tells what became of each service."""
     t, _ = load(spark, tables_dir)
