@@ -15,7 +15,6 @@ from terrasift.jobs.services import select_layers
 from terrasift.jobs.state import changed_layer_sets
 from terrasift.functions.geometry import to_geojson
 from terrasift.operators import cells as C
-from terrasift.plans.select import first_per_key
 from terrasift.sources import sinks as K
 
 
