@@ -30,7 +30,7 @@ from terrasift.llm.stored import stored
 CAPACITY = 4096
 END_ID = 1
 #: Distinct words whose IDs a worker remembers.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 500_000
 #: Documents of one length that one task ranks.
 RANKED_TOGETHER = 100_000
 
