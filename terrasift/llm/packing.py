@@ -30,7 +30,7 @@ from terrasift.llm.stored import stored
 CAPACITY = 4096
 END_ID = 1
 #: Distinct words whose IDs a worker remembers.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 800_000
 #: Documents of one length that one task ranks.
 RANKED_TOGETHER = 100_000
 
@@ -42,9 +42,10 @@ class WordTokenizer:
     those of encoding the whole text.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered_words: int = REMEMBERED_WORDS):
         from tokenizers import Tokenizer
 
+        self._most = remembered_words
         self._tokenizer = Tokenizer.from_file(path)
         self._forget()
 
@@ -54,7 +55,7 @@ class WordTokenizer:
         self._ids, self._ends = np.empty(0, "<u4"), np.zeros(1, np.int64)
 
     def encode(self, values: Sequence[str]) -> list[np.ndarray]:
-        if len(self._numbers) > REMEMBERED_WORDS:
+        if len(self._numbers) > self._most:
             self._forget()
         split = [v.encode().split() for v in values]
         number = self._numbers.__getitem__
@@ -79,14 +80,15 @@ class WordTokenizer:
 
 
 @cache
-def _tokenizer(path: str) -> WordTokenizer:
+def _tokenizer(path: str, remembered_words: int) -> WordTokenizer:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return WordTokenizer(path)
+    return WordTokenizer(path, remembered_words)
 
 
-def tokenize(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def tokenize(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, id_column: str = "doc_id", text_column: str = "text", remembered_words: int = REMEMBERED_WORDS) -> DataFrame:
     """Pieces of at most `capacity` tokens: doc_id, piece, start, length, ids_crc32.
 
+    Workers that remember fewer words need less memory and more time; the result is the same.
     Each document ends with END_ID, so a null or empty text has one token.
     """
     keyed = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
@@ -95,7 +97,7 @@ def tokenize(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, id_colum
         end = np.array([END_ID], "<u4")
         for part in slices(batches, "text"):
             rows = []
-            for i, ids in enumerate(_tokenizer(tokenizer).encode(texts(part.column("text")))):
+            for i, ids in enumerate(_tokenizer(tokenizer, remembered_words).encode(texts(part.column("text")))):
                 ids = np.append(ids, end)
                 for piece, at in enumerate(range(0, len(ids), capacity)):
                     own = ids[at:at + capacity]
