@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from terrasift.llm import line_quality, mixing, packing, repeats, simhash
 from terrasift.llm.stored import stored
 
+#: Fewer than packing alone remembers: the same workers have served the other stages.
+REMEMBERED_WORDS = 500_000
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the line model doesn't reject."""
@@ -44,7 +47,8 @@ def mix_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Places of all documents in training sequences."""
-    return packing.pack(packing.tokenize(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack(packing.tokenize(docs, path, remembered_words=REMEMBERED_WORDS))
 
 
 STAGES = [
