@@ -152,8 +152,10 @@ def to_geojson(value: Column) -> Column:
     Null where no valid geometry can be read; so is a WKT collection if one of its members can't.
     """
     t = F.coalesce(strip_ws(value), F.lit(""))
-    members = F.transform(F.regexp_extract_all(F.regexp_extract(t, _WKT_COLLECTION, 1), F.lit(_WKT_MEMBER), 0), _wkt_geometry)
-    collection = F.when((F.size(members) > 0) & ~F.exists(members, lambda m: m.isNull()), F.concat(
+    inside = F.regexp_extract(t, _WKT_COLLECTION, 1)
+    members = F.transform(F.regexp_extract_all(inside, F.lit(_WKT_MEMBER), 0), _wkt_geometry)
+    whole = F.regexp_replace(inside, _WKT_MEMBER, "").rlike(r"^[,\s]*$")
+    collection = F.when(whole & (F.size(members) > 0) & ~F.exists(members, lambda m: m.isNull()), F.concat(
         F.lit('{"type":"GeometryCollection","geometries":['), F.array_join(members, ","), F.lit("]}")))
     parts = F.split(F.translate(t, ";", ","), ",")
     lat, lon = (_parse_float(F.try_element_at(parts, F.lit(i))) for i in (1, 2))
