@@ -2,9 +2,9 @@
 
 A naive Bayes classifier, learned from rows whose domain is known, gives every document a
 probability for each domain. Rates of at least zero are then fitted to the documents so
-that the expected tokens of every domain match their targets: least squares by Newton steps,
-in which Spark adds up the domains' tokens and only these few sums reach the driver. All of
-it is DataFrame expressions.
+that the expected tokens of every domain match their targets: least squares by projected
+gradient steps, in which Spark updates the rates and adds up the domains' tokens, and only
+these few sums reach the driver. All of it is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -29,11 +29,15 @@ SMOOTHING_WORDS = 1_000
 EVIDENCE_WORDS = 30
 #: Targets without given weights: domain sizes to this power, which lifts small domains.
 FLATTEN = 0.5
-#: What a rate's distance from 1 counts beside gaps to the targets: it only decides between equally good fits.
-CLOSENESS = 1e-6
 #: Shares of all tokens: the fit is that exact, and a larger gap that no rates can close is logged.
 PRECISION = 1e-5
 TOLERANCE = 1e-3
+#: The fit ends when this many steps together close less than this part of the squared gaps.
+PATIENCE = 20
+PROGRESS = 1e-3
+LONGEST_STEP = 1e5
+#: Steps between two writes of the rates, so that plans stay short.
+STEPS_TOGETHER = 10
 
 _log = logging.getLogger(__name__)
 
@@ -86,63 +90,75 @@ def memberships(docs: DataFrame, domains: Sequence[str], shares: Sequence[float]
     return powers.select("doc_id", "tokens", F.transform("powers", lambda x: x / F.aggregate("powers", F.lit(0.0), lambda a, b: a + b)).alias("membership"))
 
 
-def _rate(pulls: Sequence[float]) -> Column:
-    """A document's rate under these pulls of the domains, from its membership alone."""
+def _stepped(rated: DataFrame, pulls: Sequence[float]) -> DataFrame:
+    """The rates after one gradient step, cut at zero; `before` is the rate that a document had."""
     along = F.aggregate(F.zip_with(F.array(*[F.lit(float(x)) for x in pulls]), F.col("membership"), lambda g, p: g * p), F.lit(0.0), lambda a, b: a + b)
-    return F.greatest(F.lit(0.0), F.lit(1.0) - along)
+    return rated.withColumn("before", F.col("rate")).withColumn("rate", F.greatest(F.lit(0.0), F.col("rate") - along))
 
 
-def _add_up(members: DataFrame, pulls: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-    """Under these pulls: each domain's tokens, how they fall with each pull, and the sum of tokens times squared rates."""
-    n = len(pulls)
-    rated = members.select("tokens", "membership", _rate(pulls).alias("rate"))
-    shares = rated.select("*", F.posexplode("membership").alias("domain", "share")).withColumn("part", F.col("tokens") * F.col("share"))
-    rows = shares.groupBy("domain").agg(
-        F.sum(F.col("part") * F.col("rate")), F.sum(F.col("part") * F.col("rate") * F.col("rate")),
-        *[F.sum(F.when(F.col("rate") > 0, F.col("part") * F.col("membership")[i]).otherwise(0.0)) for i in range(n)]).collect()
-    sums = np.zeros((n, n + 2))
-    for row in rows:
-        sums[row[0]] = row[1:]
-    return sums[:, 0], sums[:, 2:], float(sums[:, 1].sum())
+def _add_up(rated: DataFrame, n: int) -> tuple[np.ndarray, float]:
+    """Each domain's expected tokens under the rates, and how far the last step moved them."""
+    taken = F.col("tokens") * F.col("rate")
+    moved = F.col("rate") - F.col("before")
+    *sums, way = rated.agg(*[F.sum(taken * F.col("membership")[i]) for i in range(n)], F.sum(F.col("tokens") * moved * moved)).first()
+    return np.array([x or 0.0 for x in sums]), way or 0.0
+
+
+def _products(members: DataFrame, n: int) -> np.ndarray:
+    """Tokens times the products of memberships in two domains, summed over all documents."""
+    shares = members.select("tokens", "membership", F.posexplode("membership").alias("domain", "share"))
+    part = F.col("tokens") * F.col("share")
+    found = np.zeros((n, n))
+    for row in shares.groupBy("domain").agg(*[F.sum(part * F.col("membership")[i]) for i in range(n)]).collect():
+        found[row[0]] = row[1:]
+    return found
 
 
 def fit_rates(members: DataFrame, domains: Sequence[str], weights: Mapping[str, float] | None = None) -> DataFrame:
     """Add `rate`: how often each document is taken so that domains get their weights.
 
     The total of tokens stays. Rates minimise the squared gaps between expected and target
-    tokens, each divided by the domain's size; among equally good rates, those nearest to 1
-    are taken. These have the form max(0, 1 - pulls * membership) with one pull per domain,
-    found by Newton steps on the convex dual problem. Gaps that no rates can close are
-    logged. Domains missing in `weights` get nothing.
+    tokens, each divided by the domain's size. They start at 1 and follow the projected
+    gradient: a step moves every document's rate along its memberships, and rates below zero
+    become zero. A step's length comes from how the gradient changed with the one before
+    (Barzilai and Borwein). Steps end when the gaps are closed or have stopped shrinking;
+    gaps that no rates can close are logged. Domains missing in `weights` get nothing.
     """
-    pulls = np.zeros(len(domains))
-    now, slopes, squares = _add_up(members, pulls)
+    n = len(domains)
+    rated = best = members.withColumn("rate", F.lit(1.0)).withColumn("before", F.lit(1.0))
+    now, _ = _add_up(rated, n)
     sizes, whole = now, float(now.sum())
     if not whole:
-        return members.withColumn("rate", F.lit(1.0))
+        return rated.drop("before")
     wanted = np.array([float(weights.get(d, 0)) if weights else size ** FLATTEN for d, size in zip(domains, sizes)])
     targets = wanted / (wanted.sum() or 1) * whole
     scale = np.maximum(sizes, whole * 1e-12)
-    value = lambda pulls, squares: CLOSENESS / 2 * (scale * pulls) @ pulls + targets @ pulls + squares / 2
-    while True:
-        uphill = CLOSENESS * scale * pulls + targets - now
-        root = np.sqrt(scale)
-        step = -np.linalg.solve(slopes / np.outer(root, root) + CLOSENESS * np.eye(len(root)), uphill / root) / root
-        fall, part = -uphill @ step, 1.0
-        if fall <= PRECISION ** 2 * whole:
-            break
-        while True:
-            tried = pulls + part * step
-            found = _add_up(members, tried)
-            if value(tried, found[2]) <= value(pulls, squares) - 1e-4 * part * fall or part < 1e-6:
-                break
-            part /= 2
-        if part < 1e-6:  # the sums are not exact enough to come nearer
+    gap = lambda sums: float(((sums - targets) ** 2 / scale).sum()) / whole
+    products = _products(members, n)
+    # With gaps divided by sizes, a step of length 1 never overshoots.
+    slope, length, steps = (now - targets) / scale, 1.0, 0
+    least, reached, since, mark = gap(now), now, 0, gap(now)
+    while least > PRECISION ** 2 and since < PATIENCE:
+        rated, steps = _stepped(rated, length * slope), steps + 1
+        if steps % STEPS_TOGETHER == 0:
+            rated = stored(rated, "rates")
+        found, way = _add_up(rated, n)
+        if not way:
             break
-        pulls, (now, slopes, squares) = tried, found
-    if np.abs(now - targets).sum() > TOLERANCE * whole:
-        _log.warning("No rates reach these targets; shares of tokens reached and wanted: %s", {d: (round(a / whole, 4), round(t / whole, 4)) for d, a, t in zip(domains, now, targets)})
-    return members.withColumn("rate", _rate(pulls))
+        turn = (found - targets) / scale - slope
+        along, across = float((found - now) @ turn), float(turn @ products @ turn)
+        length = LONGEST_STEP
+        if along > 0 and across > 0:
+            length = min(LONGEST_STEP, max(1.0, along / across if steps % 2 else way / along))
+        now, slope = found, slope + turn
+        if gap(now) < least:
+            best, least, reached = rated, gap(now), now
+        since += 1
+        if least < mark * (1 - PROGRESS):
+            mark, since = least, 0
+    if np.abs(reached - targets).sum() > TOLERANCE * whole:
+        _log.warning("No rates reach these targets; shares of tokens reached and wanted: %s", {d: (round(a / whole, 4), round(t / whole, 4)) for d, a, t in zip(domains, reached, targets)})
+    return best.drop("before")
 
 
 def copies(rate: str = "rate", id_column: str = "doc_id") -> Column:
