@@ -2,8 +2,9 @@
 
 A suffix is kept only where the hash of its first 26 words is the smallest among 25
 neighbouring places. Any two equal passages of 50 words select the same suffix, though only
-one word in thirteen starts one. Spark groups the suffixes by the hashes of their heads; heads
-found in one document only are dropped. Each suffix stands for the 50-word stretches, 25 at most, that
+one word in thirteen starts one. Spark sorts the suffixes by the hashes of their words, first
+those of their heads, and each is compared with its neighbours: one whose head no neighbour
+in another document has is dropped. Each suffix stands for the 50-word stretches, 25 at most, that
 selected it. Suffixes whose surroundings are equal as far as these stretches reach are
 settled together; for one of each kind, the match is extended left and right by comparing
 the stretches themselves. Stretches that follow each other join to the longest repeated
@@ -17,6 +18,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -93,6 +95,24 @@ def _suffixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "place", "head", "around"])
 
 
+def _with_equal_neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From sorted suffixes, those whose head stands in several documents.
+
+    A batch is a slice of the order. Its first and its last head may go on in the next slice, so they
+    stay without a comparison; what they let through falls out when whole stretches are compared.
+    """
+    for batch in batches:
+        head, doc = batch.column("head").to_numpy(), batch.column("doc_id")
+        if not len(head):
+            continue
+        same = head[1:] == head[:-1]
+        met = same & pc.not_equal(doc[1:], doc[:-1]).to_numpy(zero_copy_only=False)
+        run = np.concatenate(([0], np.cumsum(~same)))
+        several = np.bincount(run[1:], met, run[-1] + 1) > 0
+        several[[0, -1]] = True
+        yield batch.select(["doc_id", "place", "around"]).filter(pa.array(several[run]))
+
+
 def _extended(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The single stretches of the suffixes that are wanted from each text."""
     for part in slices(batches, "text"):
@@ -122,13 +142,15 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     kind = keyed.schema["doc_id"].dataType.simpleString()
     kept = stored(keyed.mapInArrow(_suffixes, f"doc_id {kind}, place long, head long, around long"), "suffixes")
     bounds = [F.min("doc_id").alias("low"), F.max("doc_id").alias("high")]
-    # What joins common heads and stretches back is written first: Spark can then split these joins.
-    shared = stored(kept.groupBy("head").agg(*bounds).filter("low < high").select(F.col("head").alias("shared")), "shared-heads")
-    met = stored(kept.join(shared, kept["head"] == shared["shared"]).select("doc_id", "place", "around"), "shared-suffixes")
+    order = ["head", "around", "doc_id", "place"]
+    # Ranges of all these columns: a very common head, or passage, spreads over many tasks.
+    ranked = kept.repartitionByRange(*order).sortWithinPartitions(*order)
+    met = stored(ranked.mapInArrow(_with_equal_neighbours, f"doc_id {kind}, place long, around long"), "shared-suffixes")
 
     # One document tells for all in which a suffix has the same surroundings.
     asked = met.groupBy("around").agg(*bounds).groupBy(F.col("low").alias("of")).agg(F.collect_list(F.struct("around", "low", "high")).alias("wanted"))
     texts_asked = keyed.join(asked, keyed["doc_id"] == asked["of"]).select("text", "wanted")
+    # What joins common stretches back is written first: Spark can then split this join.
     single = stored(texts_asked.mapInArrow(_extended, f"around long, step long, full long, low {kind}, high {kind}"), "stretches")
     found = stored(single.groupBy("full").agg(F.min("low").alias("first_id"), F.max("high").alias("last_id")).filter("first_id < last_id").select(
         F.col("full").alias("same"), "first_id"), "shared-stretches")

@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
-from terrasift.llm.repeats import PASSAGE, drop_repeats, repeated_passages
+import pyarrow as pa
+
+from terrasift.llm.repeats import PASSAGE, _with_equal_neighbours, drop_repeats, repeated_passages
 
 
 def plain(docs):
@@ -43,6 +45,16 @@ def test_passages_equal_all_stretches(spark):
     assert expected and found == {k: first < k[0] for k, first in expected.items()}
 
 
+def test_sorted_suffixes_are_compared_with_their_neighbours():
+    heads, docs = [1, 2, 3, 3, 4, 4, 4, 5, 6], [7, 7, 8, 8, 1, 1, 2, 3, 4]
+    columns = {"doc_id": docs, "place": list(range(9)), "head": heads, "around": heads}
+    kept = lambda *batches: [p for b in _with_equal_neighbours(batches) for p in b.column("place").to_pylist()]
+    whole = pa.RecordBatch.from_pydict(columns)
+    # The first and the last head may go on in other slices.
+    assert kept(whole) == [0, 4, 5, 6, 8]
+    assert kept(whole.slice(0, 6), whole.slice(6), whole.slice(0, 0)) == [0, 4, 5, 6, 8]
+
+
 def test_each_passage_stays_once(spark):
     docs = made_up_documents()[:-1]
     frame = spark.createDataFrame([(d, t, "x") for d, t in docs], "doc_id long, text string, _cuts string")
