@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from terrasift.jobs.roles import profile_trial_roles
 from terrasift.operators import roles as RO
+from tests.tables import write_tables
 
 
 def _detect(spark, files):
@@ -54,3 +56,17 @@ def test_more_explicit_header_wins(spark):
     # Two words speak for "code commune", one for "insee", whatever the column order.
     got = _detect(spark, {1: ["INSEE", "Code-Commune"]})
     assert got[1]["code"] == "Code-Commune"
+
+
+def test_trial_of_every_role(spark, tmp_path):
+    values = ["61001", " 61100 ", "61000", "SAINT_ORVE", "Saint-Orvé", "3 rue du Lac, 61100 Valmorin", "x610001", "246100417", "061", "61",
+              "123 456 789", "12345678900011", "610010101", "12,5", "", "  ", None]
+    cells = [(1, i, {"c": v}) for i, v in enumerate(values)]
+    tables = write_tables(spark, tmp_path, cells + cells[:3], sirens=["123456789"])
+    trial = profile_trial_roles(spark, tables)
+    got = {r.role: r.matched for r in trial.collect()}
+    # Of the codes, 61100 is a commune and a postal code of the territory.
+    assert got == {"code": 7, "postal": 2, "town": 2, "epci": 1, "address": 5, "company": 2, "department": 2}
+    assert {(r.total, r.nature) for r in trial.collect() if r.role == "code"} == {(len(values), "inconnue")}
+    # One normalisation of a value (it replaces separators, then accents) serves all roles.
+    assert trial._jdf.queryExecution().optimizedPlan().toString().count("translate(") == 2
