@@ -3,13 +3,14 @@ previews, inventories and encoding damage."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrasift.jobs import sql as Q
 from terrasift.jobs.common import load
 from terrasift.operators import harvest as H
-from terrasift.plans.select import distinct_rows
+from terrasift.plans.joins import sized_join
+from terrasift.plans.select import distinct_rows, first_per_key
 from terrasift.sources import landed as L
 
 
@@ -85,17 +86,24 @@ def scan_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def preview_rows(spark: SparkSession, tables_dir: str, n: int = 5, max_chars: int = 200) -> DataFrame:
     """The first `n` distinct rows of each file, cells cut to `max_chars`, with the file's total.
 
-    The per-file limit runs as a window with `dense_rank() <= n`, which Spark turns
-    into a group limit before the shuffle; totals are a partial aggregation.
+    Row numbers alone tell where a file's first rows end and how many it has: they are
+    gathered as bits, 64 neighbours in one long. Whole records are read once that is
+    known, so only those of first rows are ever sorted or shuffled.
     """
     t, _ = load(spark, tables_dir)
-    totals = distinct_rows(t.cells.select("file_id", "row_no")).groupBy("file_id").agg(F.count("*").alias("total"))
-    # Copies share a rank, so the limit holds before they are removed.
-    place = F.dense_rank().over(Window.partitionBy("file_id").orderBy("row_no"))
-    first = distinct_rows(t.cells.withColumn("_place", place).filter(F.col("_place") <= n).drop("_place"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("row_no").bitwiseAND(63).cast("int"))
+    words = t.cells.groupBy("file_id", F.shiftright("row_no", 6).alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    totals = words.groupBy("file_id").agg(F.sum(F.coalesce(F.bit_count("_bits"), F.lit(1))).alias("total"))
+    places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda i: F.getbit("_bits", i) == 1)
+    # A missing row number counts as one row, before all others.
+    numbers = F.coalesce(F.transform(places, lambda i: F.shiftleft("_word", 6) + i), F.array(F.lit(None).cast("bigint")))
+    first = F.slice(F.sort_array(F.flatten(F.collect_list("_numbers"))), 1, n)
+    ends = first_per_key(words, ["file_id"], [F.col("_word")], n).withColumn("_numbers", numbers).groupBy("file_id").agg(
+        F.array_max(first).alias("_end"))
+    rows = sized_join(t.cells, totals.join(ends, "file_id"), "file_id", bound=t.file_count)
+    kept = distinct_rows(rows.filter(F.col("row_no").isNull() | (F.col("row_no") <= F.col("_end"))))
     cut = F.transform_values("record", lambda k, v: F.substring(v, 1, max_chars))
-    return first.join(totals, "file_id").select(
-        "file_id", "row_no", cut.alias("record"), "total", (F.col("total") > n).alias("truncated"))
+    return kept.select("file_id", "row_no", cut.alias("record"), "total", (F.col("total") > n).alias("truncated"))
 
 
 PREVIEW_ROWS_SQL = f"""
